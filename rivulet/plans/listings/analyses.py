@@ -84,12 +84,13 @@ def host_locality(fact: DataFrame, dim_host: DataFrame, dim_suburb: DataFrame) -
     home = (current(dim_host).select("host_id", "host_neighbourhood")
             .join(current(dim_suburb).select(F.col("suburb_name").alias("_suburb"), "lga_name"),
                   F.col("host_neighbourhood") == F.col("_suburb"), "left")
-            .select("host_id", F.coalesce("lga_name", F.lit("OUTSIDE_NSW")).alias("_home")))
+            .select("host_id", F.col("lga_name").alias("_home")))
     areas = fact.select("host_id", "listing_id", AREA).distinct()
     per_host = (areas.join(home, "host_id", "left")
                 .groupBy("host_id")
                 .agg(F.count_distinct("listing_id").alias("_n"),
-                     F.max(F.when(F.col(AREA) == F.col("_home"), 1).otherwise(0)).alias("_match")))
+                     F.max(F.when(F.col(AREA) == F.coalesce("_home", F.lit("OUTSIDE_NSW")), 1)
+                           .otherwise(0)).alias("_match")))
     classed = per_host.select(
         F.when(F.col("_n") > 1, "multiple").otherwise("one").alias("number_of_listings_of_host"),
         F.when(F.col("_match") == 1, "yes").otherwise("no").alias("has_listing_in_neighbourhood"))

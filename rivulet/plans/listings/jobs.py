@@ -29,15 +29,15 @@ def _warehouse(spark: SparkSession, data_dir: str, label: str) -> ListingsWareho
 
 
 def _with_dimensions(spark: SparkSession, data_dir: str, label: str,
-                     run_time: str | None = None) -> ListingsWarehouse:
+                     names: tuple[str, ...] = ListingsWarehouse.FACT_DIMENSIONS) -> ListingsWarehouse:
     wh = _warehouse(spark, data_dir, label)
-    wh.build_histories(run_time)
-    wh.build_dimensions()
+    wh.build_dimensions(None, names)
     return wh
 
 
-def _with_fact(spark: SparkSession, data_dir: str, label: str) -> ListingsWarehouse:
-    wh = _with_dimensions(spark, data_dir, label)
+def _with_fact(spark: SparkSession, data_dir: str, label: str,
+               extra: tuple[str, ...] = ()) -> ListingsWarehouse:
+    wh = _with_dimensions(spark, data_dir, label, (*ListingsWarehouse.FACT_DIMENSIONS, *extra))
     wh.build_fact_full()
     return wh
 
@@ -113,7 +113,7 @@ def property_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    wh = _with_dimensions(spark, data_dir, name)
+    wh = _with_dimensions(spark, data_dir, name, (name,))
     return wh.read("warehouse", name)
 
 
@@ -262,7 +262,7 @@ def mart_listing_neighbourhood_approx(spark: SparkSession, data_dir: str) -> Dat
 
 def analysis_best_worst_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best and rank-29 area by revenue per active listing, with demographics."""
-    wh = _with_fact(spark, data_dir, "analysis_best_worst_area")
+    wh = _with_fact(spark, data_dir, "analysis_best_worst_area", ("dim_lga", "dim_census_1", "dim_census_2"))
     return analyses.best_worst_area(wh.fact(), wh.read("warehouse", "dim_lga"),
                                     wh.read("warehouse", "dim_census_1"), wh.read("warehouse", "dim_census_2"))
 
@@ -281,7 +281,7 @@ def analysis_host_locality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_mortgage_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of single-listing hosts whose revenue covers a year of median mortgage."""
-    wh = _with_fact(spark, data_dir, "analysis_mortgage_cover")
+    wh = _with_fact(spark, data_dir, "analysis_mortgage_cover", ("dim_lga", "dim_census_2"))
     return analyses.mortgage_cover(wh.fact(), wh.read("warehouse", "dim_lga"), wh.read("warehouse", "dim_census_2"))
 
 
@@ -294,31 +294,31 @@ def host_listing_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven data tests after a full build, one row each."""
-    wh = _with_fact(spark, data_dir, "warehouse_data_tests")
+    wh = _with_fact(spark, data_dir, "warehouse_data_tests", ("dim_lga",))
     return wh.write(wh.data_tests(), "datamart", "data_tests")
 
 
 def check_host_stg_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host versions repeating a (host, update time) pair."""
-    wh = _with_dimensions(spark, data_dir, "check_host_stg_unique")
+    wh = _with_dimensions(spark, data_dir, "check_host_stg_unique", ("dim_host",))
     return quality.repeated_combinations(wh.read("warehouse", "dim_host"), ["host_id", "updated_at"])
 
 
 def check_property_stg_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property versions repeating a (listing, update time) pair."""
-    wh = _with_dimensions(spark, data_dir, "check_property_stg_unique")
+    wh = _with_dimensions(spark, data_dir, "check_property_stg_unique", ("dim_property",))
     return quality.repeated_combinations(wh.read("warehouse", "dim_property"), ["listing_id", "updated_at"])
 
 
 def check_dim_suburb_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suburb names repeated among current suburb versions."""
-    wh = _with_dimensions(spark, data_dir, "check_dim_suburb_unique")
+    wh = _with_dimensions(spark, data_dir, "check_dim_suburb_unique", ("dim_suburb",))
     return quality.repeated_values(model.current(wh.read("warehouse", "dim_suburb")), "suburb_name")
 
 
 def check_dim_lga_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area codes repeated among current area versions."""
-    wh = _with_dimensions(spark, data_dir, "check_dim_lga_unique")
+    wh = _with_dimensions(spark, data_dir, "check_dim_lga_unique", ("dim_lga",))
     return quality.repeated_values(model.current(wh.read("warehouse", "dim_lga")), "lga_code")
 
 

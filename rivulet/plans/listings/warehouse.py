@@ -67,26 +67,39 @@ class ListingsWarehouse:
     def listings(self, run_time: str | None = None) -> DataFrame:
         return model.restrict_to_run(self.read("raw", "listings"), run_time)
 
-    def build_histories(self, run_time: str | None = None) -> None:
-        """All six histories in one pass each (equal to replaying the daily runs)."""
-        listings = self.listings(run_time)
-        self.write(model.host_history(listings), "snapshots", "host_snapshot")
-        self.write(model.property_history(listings), "snapshots", "property_snapshot")
-        self.write(model.lga_code_history(self.read("raw", "nsw_lga_code")), "snapshots", "lga_snapshot")
-        self.write(model.lga_suburb_history(self.read("raw", "nsw_lga_suburb")), "snapshots", "suburb_snapshot")
-        self.write(model.census_g01_history(self.read("raw", "census_lga_g01")), "snapshots", "census_1_snapshot")
-        self.write(model.census_g02_history(self.read("raw", "census_lga_g02")), "snapshots", "census_2_snapshot")
-
-    def build_dimensions(self) -> None:
-        def snap(name: str) -> DataFrame:
-            return self.read("snapshots", name)
-
-        self.write(model.dim_host(snap("host_snapshot")), "warehouse", "dim_host")
-        self.write(model.dim_property(snap("property_snapshot")), "warehouse", "dim_property")
-        self.write(model.dim_lga(snap("lga_snapshot")), "warehouse", "dim_lga")
-        self.write(model.dim_suburb(snap("suburb_snapshot")), "warehouse", "dim_suburb")
-        self.write(model.dim_census_age(snap("census_1_snapshot")), "warehouse", "dim_census_1")
-        self.write(model.dim_census_medians(snap("census_2_snapshot")), "warehouse", "dim_census_2")
+    # Each history: (raw input, history builder); each dimension: (history, builder).
+    HISTORIES = {
+        "host_snapshot": ("listings", model.host_history),
+        "property_snapshot": ("listings", model.property_history),
+        "lga_snapshot": ("nsw_lga_code", model.lga_code_history),
+        "suburb_snapshot": ("nsw_lga_suburb", model.lga_suburb_history),
+        "census_1_snapshot": ("census_lga_g01", model.census_g01_history),
+        "census_2_snapshot": ("census_lga_g02", model.census_g02_history),
+    }
+    DIMENSIONS = {
+        "dim_host": ("host_snapshot", model.dim_host),
+        "dim_property": ("property_snapshot", model.dim_property),
+        "dim_lga": ("lga_snapshot", model.dim_lga),
+        "dim_suburb": ("suburb_snapshot", model.dim_suburb),
+        "dim_census_1": ("census_1_snapshot", model.dim_census_age),
+        "dim_census_2": ("census_2_snapshot", model.dim_census_medians),
+    }
+    FACT_DIMENSIONS = ("dim_host", "dim_property", "dim_suburb")
+
+    def build_histories(self, run_time: str | None = None, names: Iterable[str] | None = None) -> None:
+        """Histories in one pass each (equal to replaying the daily runs in date order)."""
+        for name in (names or self.HISTORIES):
+            source, builder = self.HISTORIES[name]
+            raw = self.listings(run_time) if source == "listings" else self.read("raw", source)
+            self.write(builder(raw), "snapshots", name)
+
+    def build_dimensions(self, run_time: str | None = None, names: Iterable[str] | None = None) -> None:
+        """The named dimensions (default all), building their histories first."""
+        names = list(names or self.DIMENSIONS)
+        self.build_histories(run_time, [self.DIMENSIONS[n][0] for n in names])
+        for name in names:
+            history, builder = self.DIMENSIONS[name]
+            self.write(builder(self.read("snapshots", history)), "warehouse", name)
 
     def facts_of(self, listings: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         """Facts of the given listings rows against the stored dimensions."""
@@ -165,8 +178,7 @@ class ListingsWarehouse:
         if not run_time:
             raise ValueError("run_time is required")
         self.load_raw(raw)
-        self.build_histories(run_time)
-        self.build_dimensions()
+        self.build_dimensions(run_time)
         self.build_fact_full(run_time)
         self.build_marts()
         self.write(self.data_tests(run_time), "datamart", "data_tests")
