@@ -131,18 +131,23 @@ def mart_host_neighbourhood(fact: DataFrame) -> DataFrame:
                       .alias("avg_estimated_revenue_per_host"))
 
 
-def approx_listing_mart(fact: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
+def approx_listing_mart(fact: DataFrame, lg_config_k: int = 12, accuracy: int = 10000) -> DataFrame:
     """Sketch-based monthly figures per listing area for dashboards over huge facts.
 
-    HyperLogLog++ distinct counts (mergeable, fixed-size state per group)
-    and a Greenwald-Khanna median; no exact distinct or sort state is kept.
+    HyperLogLog distinct counts (mergeable, a few kilobytes per group, exact
+    coupon mode for small groups, about 1.6% standard error beyond) and a
+    Greenwald-Khanna median with rank error 1/accuracy; no exact distinct or
+    sort state is kept.
     """
     a = activity(fact, LISTING_AREA_KEYS)
     g = [*LISTING_AREA_KEYS, "month_year"]
+
+    def hll(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("bigint")
+
     return a.groupBy(*g).agg(
-        F.approx_count_distinct("listing_id", rsd).alias("approx_distinct_listings"),
-        F.approx_count_distinct(F.when(F.col("active"), F.col("listing_id")), rsd)
-        .alias("approx_distinct_active_listings"),
-        F.approx_count_distinct("host_id", rsd).alias("approx_distinct_hosts"),
+        hll("listing_id").alias("approx_distinct_listings"),
+        hll(F.when(F.col("active"), F.col("listing_id"))).alias("approx_distinct_active_listings"),
+        hll("host_id").alias("approx_distinct_hosts"),
         F.percentile_approx("active_price", 0.5, accuracy).cast("double").alias("approx_median_active_price"),
     )

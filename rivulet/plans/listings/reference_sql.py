@@ -15,7 +15,9 @@ def _history(source: str, key: str, attrs: list[str], updated_at: str, carry: li
     order = ", ".join(f"{a} ASC NULLS LAST" for a in attrs)
     cols = ", ".join([key, *attrs, *carry])
     return f"""
-    SELECT {cols}, updated_at, updated_at AS valid_from,
+    SELECT {cols},
+           md5(concat_ws('|', CAST({key} AS VARCHAR), strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'))) AS scd_id,
+           updated_at, updated_at AS valid_from,
            lead(updated_at) OVER (PARTITION BY {key} ORDER BY updated_at) AS valid_to
     FROM (SELECT {cols}, {updated_at} AS updated_at,
                  row_number() OVER (PARTITION BY {key}, {updated_at} ORDER BY {order}) AS rn
@@ -24,7 +26,7 @@ def _history(source: str, key: str, attrs: list[str], updated_at: str, carry: li
 
 def _backdated(history: str, key: str, select: str) -> str:
     return f"""
-    SELECT {select}, updated_at,
+    SELECT {select}, scd_id, updated_at,
            CASE WHEN CAST(valid_from AS DATE) = (SELECT min(CAST(valid_from AS DATE)) FROM {history})
                  AND valid_from = min(valid_from) OVER (PARTITION BY {key})
                 THEN TIMESTAMP '1111-01-01 00:00:00' ELSE updated_at END AS valid_from,
@@ -48,6 +50,10 @@ _FLOATS = {"price", "availability_30", "number_of_reviews"} | {c for c in STAGIN
 
 HOST_HISTORY_SQL = _history("listings", "host_id", HOST_ATTRS, "CAST(scraped_date AS TIMESTAMP)")
 PROPERTY_HISTORY_SQL = _history("listings", "listing_id", PROPERTY_ATTRS, "CAST(scraped_date AS TIMESTAMP)")
+_DATED_HISTORY = {
+    "host_h": _history("listings_src", "host_id", HOST_ATTRS, "CAST(scraped_date AS TIMESTAMP)"),
+    "property_h": _history("listings_src", "listing_id", PROPERTY_ATTRS, "CAST(scraped_date AS TIMESTAMP)"),
+}
 LGA_CODE_HISTORY_SQL = _history("nsw_lga_code", "lga_code", ["lga_name"], "ingestion_timestamp",
                                 ["ingestion_timestamp"])
 LGA_SUBURB_HISTORY_SQL = _history("nsw_lga_suburb", "suburb_name", ["lga_name"], "ingestion_timestamp",
@@ -60,10 +66,11 @@ STAGING_SQL = "SELECT " + ", ".join(
     f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in _FLOATS else c for c in STAGING
 ) + " FROM listings"
 
-# Histories, dimensions and the point-in-time fact as common table expressions.
+# Histories, dimensions and the point-in-time fact as common table expressions
+# over ``listings_src`` (all listings rows, or those ingested by a run time).
 WAREHOUSE_CTES = f"""
-host_h AS ({HOST_HISTORY_SQL}),
-property_h AS ({PROPERTY_HISTORY_SQL}),
+host_h AS ({_DATED_HISTORY["host_h"]}),
+property_h AS ({_DATED_HISTORY["property_h"]}),
 lga_h AS ({LGA_CODE_HISTORY_SQL}),
 suburb_h AS ({LGA_SUBURB_HISTORY_SQL}),
 census1_h AS ({CENSUS_G01_HISTORY_SQL}),
@@ -80,7 +87,7 @@ dim_census_1 AS ({_backdated("census1_h", "lga_code_2016",
     "replace(lga_code_2016, 'LGA', '') AS lga_code, " + ", ".join(AGE_BANDS))}),
 dim_census_2 AS ({_backdated("census2_h", "lga_code_2016",
     "replace(lga_code_2016, 'LGA', '') AS lga_code, median_age_persons, median_mortgage_repay_monthly")}),
-staged AS ({STAGING_SQL}),
+staged AS ({STAGING_SQL.replace(" FROM listings", ", ingestion_timestamp AS _ingested FROM listings_src")}),
 fact AS (
     SELECT s.*, h.host_is_superhost, h.host_neighbourhood, p.room_type, p.property_type, p.accommodates,
            p.listing_neighbourhood_lga, sb.lga_name AS host_neighbourhood_lga
@@ -103,11 +110,12 @@ activity AS (
 )"""
 
 
-def _with(body: str) -> str:
-    return f"WITH {WAREHOUSE_CTES}\n{body}"
+def _with(body: str, run_time: str | None = None) -> str:
+    where = f" WHERE ingestion_timestamp <= TIMESTAMP '{run_time}'" if run_time else ""
+    return f"WITH listings_src AS (SELECT * FROM listings{where}),\n{WAREHOUSE_CTES}\n{body}"
 
 
-def _kpi_sql(keys: list[str], global_median: bool = False) -> str:
+def _kpi_sql(keys: list[str], global_median: bool = False, run_time: str | None = None) -> str:
     k = ", ".join(keys)
     median = ("(SELECT median(price) FROM activity WHERE active)" if global_median
               else "median(CASE WHEN active THEN price END)")
@@ -137,7 +145,7 @@ SELECT {k}, month_year,
            AS inactive_listings_percentage_change,
        stays AS total_number_of_stays,
        revenue / NULLIF(n_active, 0) AS avg_estimated_revenue_per_active_listing
-FROM g WINDOW w AS (PARTITION BY {k} ORDER BY month_year)""")
+FROM g WINDOW w AS (PARTITION BY {k} ORDER BY month_year)""", run_time)
 
 
 DIM_HOST_SQL = _with("SELECT * FROM dim_host")
@@ -146,8 +154,21 @@ DIM_LGA_SQL = _with("SELECT * FROM dim_lga")
 DIM_SUBURB_SQL = _with("SELECT * FROM dim_suburb")
 DIM_CENSUS_AGE_SQL = _with("SELECT * FROM dim_census_1")
 DIM_CENSUS_MEDIANS_SQL = _with("SELECT * FROM dim_census_2")
-FACT_LISTINGS_SQL = _with("SELECT * FROM fact")
+FACT_LISTINGS_SQL = _with("SELECT * EXCLUDE (_ingested) FROM fact")
+# Target built from rows ingested before 2021-09-10, then the look-back
+# dates 2021-09-08 .. 2021-09-11 refreshed from every row of those dates.
+FACT_AFTER_LOOKBACK_REFRESH_SQL = _with("""
+SELECT * EXCLUDE (_ingested) FROM fact
+WHERE scraped_date BETWEEN DATE '2021-09-08' AND DATE '2021-09-11'
+   OR _ingested < TIMESTAMP '2021-09-10 00:00:00'""")
+# Daily runs at 20:30 with a three-day look-back keep exactly the rows that
+# arrived by 20:30 three days after their scrape date.
+FACT_AFTER_DAILY_RUNS_SQL = _with("""
+SELECT * EXCLUDE (_ingested) FROM fact
+WHERE _ingested <= CAST(scraped_date AS TIMESTAMP) + INTERVAL 3 DAY + INTERVAL 20 HOUR + INTERVAL 30 MINUTE""")
 LISTING_AREA_KPIS_SQL = _kpi_sql(["listing_neighbourhood_lga"])
+# The area mart of a warehouse run at 2022-02-13 20:30 (rows ingested by then).
+DAILY_RUN_AREA_KPIS_SQL = _kpi_sql(["listing_neighbourhood_lga"], run_time="2022-02-13 20:30:00")
 PROPERTY_TYPE_KPIS_SQL = _kpi_sql(["property_type", "room_type", "accommodates"])
 PROPERTY_TYPE_KPIS_GLOBAL_MEDIAN_SQL = _kpi_sql(["property_type", "room_type", "accommodates"], True)
 HOST_AREA_REVENUE_SQL = _with("""
@@ -228,3 +249,38 @@ FROM listings GROUP BY host_id"""
 
 NEGATIVE_LISTING_PRICE_SQL = """
 SELECT listing_id, sum(price) AS total_price FROM listings GROUP BY listing_id HAVING sum(price) < 0"""
+
+HOST_VERSION_REPEATS_SQL = _with("""
+SELECT host_id, updated_at, count(*) AS n FROM dim_host GROUP BY ALL HAVING count(*) > 1""")
+PROPERTY_VERSION_REPEATS_SQL = _with("""
+SELECT listing_id, updated_at, count(*) AS n FROM dim_property GROUP BY ALL HAVING count(*) > 1""")
+CURRENT_SUBURB_REPEATS_SQL = _with("""
+SELECT suburb_name, count(*) AS n FROM dim_suburb WHERE valid_to IS NULL AND suburb_name IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1""")
+CURRENT_LGA_REPEATS_SQL = _with("""
+SELECT lga_code, count(*) AS n FROM dim_lga WHERE valid_to IS NULL AND lga_code IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1""")
+FACT_ROWCOUNT_MISMATCH_SQL = _with("""
+SELECT * FROM (SELECT (SELECT count(*) FROM fact) AS fact_count, (SELECT count(*) FROM staged) AS staging_count)
+WHERE fact_count <> staging_count""")
+FACT_PRICE_SUM_MISMATCH_SQL = _with("""
+SELECT * FROM (SELECT (SELECT sum(price) FROM fact) AS fact_sum, (SELECT sum(price) FROM listings) AS raw_sum)
+WHERE abs(fact_sum - raw_sum) > greatest(abs(fact_sum), abs(raw_sum)) * 1e-9""")
+WAREHOUSE_DATA_TESTS_SQL = _with("""
+, r AS (
+  SELECT 'host_unique' AS test_name, (SELECT count(*) FROM (
+      SELECT 1 FROM dim_host GROUP BY host_id, updated_at HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'property_unique', (SELECT count(*) FROM (
+      SELECT 1 FROM dim_property GROUP BY listing_id, updated_at HAVING count(*) > 1))
+  UNION ALL SELECT 'suburb_unique', (SELECT count(*) FROM (
+      SELECT 1 FROM dim_suburb WHERE valid_to IS NULL AND suburb_name IS NOT NULL
+      GROUP BY suburb_name HAVING count(*) > 1))
+  UNION ALL SELECT 'lga_unique', (SELECT count(*) FROM (
+      SELECT 1 FROM dim_lga WHERE valid_to IS NULL AND lga_code IS NOT NULL GROUP BY lga_code HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_rowcount', CASE WHEN (SELECT count(*) FROM fact) <> (SELECT count(*) FROM staged)
+                                         THEN 1 ELSE 0 END
+  UNION ALL SELECT 'fact_price_sum', CASE WHEN (SELECT sum(price) FROM fact) <> (SELECT sum(price) FROM listings)
+                                          THEN 1 ELSE 0 END
+  UNION ALL SELECT 'price_non_negative', (SELECT count(*) FROM (
+      SELECT 1 FROM listings GROUP BY listing_id HAVING sum(price) < 0)))
+SELECT test_name, violations, violations = 0 AS passed FROM r""")
