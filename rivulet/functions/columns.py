@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 # Open end of a validity interval, and the start given to backdated versions.
-TS_FAR_FUTURE = F.lit("9999-01-01 00:00:00").cast("timestamp_ntz")
-TS_FAR_PAST = F.lit("1111-01-01 00:00:00").cast("timestamp_ntz")
+FAR_FUTURE = "9999-01-01 00:00:00"
+FAR_PAST = "1111-01-01 00:00:00"
+
+
+def ts_far_future() -> Column:
+    return F.lit(FAR_FUTURE).cast("timestamp_ntz")
+
+
+def ts_far_past() -> Column:
+    return F.lit(FAR_PAST).cast("timestamp_ntz")
 
 # Two capital letters directly after the first "youtube-trending/" in a path.
 TRENDING_COUNTRY_PATTERN = r"youtube-trending/([A-Z]{2})"

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions import TS_FAR_FUTURE
+from rivulet.functions import ts_far_future
 
 
 def match_versions(probes: DataFrame, versions: DataFrame, probe_keys: Sequence[str],
@@ -44,7 +44,7 @@ def match_versions(probes: DataFrame, versions: DataFrame, probe_keys: Sequence[
          .distinct()
          .withColumn("_b", F.trunc(F.to_date("_at"), "month")))
     bounds = p.agg(F.min("_at").alias("_lo"), F.max("_at").alias("_hi"))
-    vt = F.coalesce(F.col("_vt"), TS_FAR_FUTURE)
+    vt = F.coalesce(F.col("_vt"), ts_far_future())
     v = (versions.select(*[F.col(c).alias(k) for c, k in zip(version_keys, kk)],
                          F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
                          *[F.col(src).alias(dst) for src, dst in attrs.items()])

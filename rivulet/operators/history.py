@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions import TS_FAR_PAST
+from rivulet.functions import ts_far_past
 
 HISTORY_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
@@ -135,5 +135,5 @@ def backdate_first_versions(history: DataFrame, keys: Sequence[str]) -> DataFram
               .withColumn("_key_first", F.min("valid_from").over(w)))
     backdate = ((F.to_date("valid_from") == F.col("_first_day"))
                 & (F.col("valid_from") == F.col("_key_first")))
-    return (marked.withColumn("valid_from", F.when(backdate, TS_FAR_PAST).otherwise(F.col("updated_at")))
+    return (marked.withColumn("valid_from", F.when(backdate, ts_far_past()).otherwise(F.col("updated_at")))
             .drop("_first_day", "_key_first"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import quality
-from rivulet.plans.listings import analyses, marts, model
+from rivulet.plans.listings import analyses, loads, marts, model
 from rivulet.plans.listings.warehouse import RAW_TABLES, ListingsWarehouse, look_back_dates
 from rivulet.session import run_dir
 from rivulet.sinks.tables import insert_overwrite_partitions, path_exists, replace_table, write_table
@@ -351,3 +351,37 @@ def run_warehouse(spark: SparkSession, data_dir: str, root: str, run_time: str)
 def listings_warehouse_daily_run(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """A whole warehouse run on an empty root; returns the listing-area mart."""
     return run_warehouse(spark, data_dir, run_dir(spark, "listings_warehouse"), run_time)
+
+
+# ---------------------------------------------------------------- loads
+
+# Run time stamped on refined listing records.
+REFINE_RUN_TIME = "2022-02-15 00:00:00"
+
+
+def listings_refine_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing records with NaN as NULL and the run's ingestion time, written as the landing dataset."""
+    refined = loads.refine_and_stamp(read_table(spark, data_dir, "listings"), REFINE_RUN_TIME)
+    path = f"{run_dir(spark, 'listings_refine_stamp')}/landing/listings"
+    write_table(refined, path)
+    return spark.read.parquet(path)
+
+
+def ingestion_days(listings: DataFrame) -> list[str]:
+    """Calendar days of ingestion in ascending order (bounded by the calendar)."""
+    day = F.to_date("ingestion_timestamp")
+    return [r[0].isoformat() for r in listings.select(day.alias("d")).distinct().orderBy("d").collect() if r[0]]
+
+
+def upsert_by_ingestion_day(spark: SparkSession, listings: DataFrame, target: str) -> DataFrame:
+    """Merge the rows of each ingestion day, in order, into the deduplicated target."""
+    day = F.to_date("ingestion_timestamp")
+    for d in ingestion_days(listings):
+        loads.merge_batch(spark, target, listings.filter(day == F.lit(d).cast("date")))
+    return spark.read.parquet(target).select(*model.LISTING_COLUMNS)
+
+
+def listings_upsert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listing and scrape date after merging daily deliveries, latest winning."""
+    target = f"{run_dir(spark, 'listings_upsert_dedup')}/raw/listings_dedup"
+    return upsert_by_ingestion_day(spark, read_table(spark, data_dir, "listings"), target)

@@ -284,3 +284,31 @@ WAREHOUSE_DATA_TESTS_SQL = _with("""
   UNION ALL SELECT 'price_non_negative', (SELECT count(*) FROM (
       SELECT 1 FROM listings GROUP BY listing_id HAVING sum(price) < 0)))
 SELECT test_name, violations, violations = 0 AS passed FROM r""")
+
+REFINED_LISTINGS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in {
+        "accommodates", "price", "availability_30", "number_of_reviews", "review_scores_rating",
+        "review_scores_accuracy", "review_scores_cleanliness", "review_scores_checkin",
+        "review_scores_communication", "review_scores_value"}
+    else ("TIMESTAMP '2022-02-15 00:00:00' AS ingestion_timestamp" if c == "ingestion_timestamp" else c)
+    for c in ["listing_id", "scrape_id", "scraped_date", "host_id", "host_name", "host_since",
+              "host_is_superhost", "host_neighbourhood", "listing_neighbourhood", "property_type",
+              "room_type", "accommodates", "price", "has_availability", "availability_30",
+              "number_of_reviews", "review_scores_rating", "review_scores_accuracy",
+              "review_scores_cleanliness", "review_scores_checkin", "review_scores_communication",
+              "review_scores_value", "ingestion_timestamp"]) + " FROM listings"
+
+LATEST_DELIVERY_PER_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id, scraped_date
+      ORDER BY ingestion_timestamp DESC NULLS LAST, price DESC NULLS LAST, availability_30 DESC NULLS LAST,
+               scrape_id, host_id, host_name, host_since, host_is_superhost, host_neighbourhood,
+               listing_neighbourhood, property_type, room_type, accommodates, has_availability,
+               number_of_reviews, review_scores_rating, review_scores_accuracy, review_scores_cleanliness,
+               review_scores_checkin, review_scores_communication, review_scores_value) AS rn
+  FROM listings) WHERE rn = 1"""
+
+LISTINGS_ROWS_SQL = "SELECT * FROM listings"
+
+# The fact of a warehouse run at 2022-02-13 20:30 (rows ingested by then).
+DAILY_RUN_FACT_SQL = _with("SELECT * EXCLUDE (_ingested) FROM fact", "2022-02-13 20:30:00")

@@ -62,3 +62,11 @@ SELECT video_id, count(DISTINCT country) AS countries, count(DISTINCT tdate) AS
 FROM ({_KEYED}) GROUP BY video_id"""
 
 TRENDING_RECORDS_SQL = f"SELECT file_path, {_FIELDS} FROM trending_videos"
+
+TRENDING_RECORDS_WITH_COUNTRY_SQL = f"SELECT file_path, {_FIELDS}, NULLIF({_COUNTRY}, '') AS country FROM trending_videos"
+
+# Records with a country landed under source=<CC>_youtube_trending_data at 2024-03-31 06:00.
+LANDED_BY_COUNTRY_SQL = f"""
+SELECT country || '_youtube_trending_data' AS source, '2024' AS year, '03' AS month, '31' AS day, '06' AS hour,
+       {_FIELDS}
+FROM (SELECT *, NULLIF({_COUNTRY}, '') AS country FROM trending_videos) WHERE country IS NOT NULL"""
