@@ -8,15 +8,17 @@ Written naively as an equi-join on the key with a range residual, every
 left row of a key is compared with every version of that key, and one hot
 key puts that whole product in a single task.  Instead:
 
-1. the distinct ``(key, time)`` probes are taken from the left side (a
-   partial aggregate: a key with millions of rows on one day becomes one
-   probe);
-2. versions are replicated into the calendar months they cover (clamped to
-   the probes' time range) so the range join is an equi-join on
+1. versions are replicated into the calendar months they cover (clamped to
+   the left side's time range) so the range join is an equi-join on
    ``(key, month)`` with a residual that only sees one month of versions;
-3. the left side is joined back on ``(key, time)`` equality, which adaptive
-   execution broadcasts when the match table is small at run time and
-   otherwise splits skewed partitions.
+2. for a skewed key (:func:`attach_as_of`) the distinct ``(key, time)``
+   probes are matched first (a partial aggregate: a key with millions of
+   rows on one day becomes one probe) and the left side is joined back on
+   ``(key, time)`` equality, which adaptive execution broadcasts when the
+   match table is small at run time and otherwise splits skewed partitions;
+3. for a key without skew (:func:`range_join_as_of`) the left rows join the
+   bucketed versions directly, with the range as a residual of a left
+   outer join.
 """
 
 from __future__ import annotations
@@ -29,6 +31,36 @@ from pyspark.sql import functions as F
 from rivulet.functions import ts_far_future
 
 
+def _bucketed_versions(versions: DataFrame, version_keys: Sequence[str], kk: list[str], bounds: DataFrame,
+                       attrs: dict[str, str], valid_from: str, valid_to: str) -> DataFrame:
+    vt = F.coalesce(F.col("_vt"), ts_far_future())
+    return (versions.select(*[F.col(c).alias(k) for c, k in zip(version_keys, kk)],
+                            F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
+                            *[F.col(src).alias(dst) for src, dst in attrs.items()])
+            .crossJoin(F.broadcast(bounds))
+            .where((F.col("_vf") <= F.col("_hi")) & (vt > F.col("_lo")))
+            .withColumn("_b", F.explode(F.sequence(
+                F.trunc(F.to_date(F.greatest("_vf", "_lo")), "month"),
+                F.trunc(F.to_date(F.least(vt, F.col("_hi"))), "month"),
+                F.expr("INTERVAL 1 MONTH"))))
+            .drop("_lo", "_hi"))
+
+
+def range_join_as_of(left: DataFrame, versions: DataFrame, left_keys: Sequence[str],
+                     version_keys: Sequence[str], at: str, attrs: dict[str, str],
+                     valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Left rows with the version valid at ``left[at]``, joined directly (for keys without skew)."""
+    kk = [f"_k{i}" for i in range(len(left_keys))]
+    bounds = left.agg(F.min(at).alias("_lo"), F.max(at).alias("_hi"))
+    v = _bucketed_versions(versions, version_keys, kk, bounds, attrs, valid_from, valid_to)
+    keyed = left.withColumn("_b", F.trunc(F.to_date(at), "month"))
+    vt = F.coalesce(F.col("_vt"), ts_far_future())
+    cond = [F.col(c) == F.col(k) for c, k in zip(left_keys, kk)]
+    cond += [F.col("_b") == F.col("_vb"), F.col("_vf") <= F.col(at), F.col(at) < vt]
+    joined = keyed.join(v.withColumnRenamed("_b", "_vb"), cond, "left")
+    return joined.select(*left.columns, *attrs.values())
+
+
 def match_versions(probes: DataFrame, versions: DataFrame, probe_keys: Sequence[str],
                    version_keys: Sequence[str], at: str, attrs: dict[str, str],
                    valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
@@ -44,17 +76,8 @@ def match_versions(probes: DataFrame, versions: DataFrame, probe_keys: Sequence[
          .distinct()
          .withColumn("_b", F.trunc(F.to_date("_at"), "month")))
     bounds = p.agg(F.min("_at").alias("_lo"), F.max("_at").alias("_hi"))
+    v = _bucketed_versions(versions, version_keys, kk, bounds, attrs, valid_from, valid_to)
     vt = F.coalesce(F.col("_vt"), ts_far_future())
-    v = (versions.select(*[F.col(c).alias(k) for c, k in zip(version_keys, kk)],
-                         F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
-                         *[F.col(src).alias(dst) for src, dst in attrs.items()])
-         .crossJoin(F.broadcast(bounds))
-         .where((F.col("_vf") <= F.col("_hi")) & (vt > F.col("_lo")))
-         .withColumn("_b", F.explode(F.sequence(
-             F.trunc(F.to_date(F.greatest("_vf", "_lo")), "month"),
-             F.trunc(F.to_date(F.least(vt, F.col("_hi"))), "month"),
-             F.expr("INTERVAL 1 MONTH"))))
-         .drop("_lo", "_hi"))
     m = p.join(v, [*kk, "_b"], "inner").where((F.col("_vf") <= F.col("_at")) & (F.col("_at") < vt))
     return m.select(*[F.col(k).alias(c) for k, c in zip(kk, probe_keys)], F.col("_at").alias(at),
                     *[F.col(dst) for dst in attrs.values()])

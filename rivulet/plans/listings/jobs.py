@@ -74,6 +74,12 @@ def census_g02_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.write(model.census_g02_history(wh.read("raw", "census_lga_g02")), "snapshots", "census_2_snapshot")
 
 
+def census_g01_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of census age-band counts per area, versioned by ingestion time."""
+    wh = _warehouse(spark, data_dir, "census_g01_snapshot")
+    return wh.write(model.census_g01_history(wh.read("raw", "census_lga_g01")), "snapshots", "census_1_snapshot")
+
+
 def _replay_dates(listings: DataFrame) -> list[str]:
     """Every scrape date ascending, then September 2021 again, then the first date again.
 

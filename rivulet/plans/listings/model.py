@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import as_midnight, nan_to_null, parse_dmy_date, strip_text, upper_trim
-from rivulet.operators.asof import attach_as_of
+from rivulet.operators.asof import attach_as_of, range_join_as_of
 from rivulet.operators.history import backdate_first_versions, history_backfill, history_step
 
 LISTING_COLUMNS = (
@@ -173,23 +173,25 @@ def build_fact(staged: DataFrame, host: DataFrame, prop: DataFrame, suburb: Data
                carry: tuple[str, ...] = ()) -> DataFrame:
     """Every staged row with the host, property and host-area attributes valid at its scrape date.
 
-    The three as-of lookups run on the distinct ``(listing, host, date)``
-    probes, which are far fewer than the facts and carry no hot key; the
-    facts are then joined once on that triple, so the large side is
-    shuffled a single time and its hottest host is spread over its many
-    listings.  Unmatched facts keep NULL attributes; none is dropped.
+    Host attributes and the host's area are resolved on the distinct
+    ``(host, day)`` pairs, a table of hosts x scrape days: the busiest host
+    becomes one row per day there.  Property attributes join the facts
+    directly with a month-bucketed range join, since listing ids carry no
+    skew.  The facts are then shuffled twice (by listing, by host); the
+    second join is broadcast by adaptive execution when the host-day table
+    is small and otherwise has its skewed partitions split.  Unmatched facts
+    keep NULL attributes; none is dropped.
     """
     facts = staged.withColumn("_t", as_midnight("scraped_date"))
-    probes = facts.select("listing_id", "host_id", "_t").distinct()
-    m = attach_as_of(probes, host, ["host_id"], ["host_id"], "_t",
+    host_days = facts.select("host_id", "_t").where(F.col("host_id").isNotNull()).distinct()
+    h = attach_as_of(host_days, host, ["host_id"], ["host_id"], "_t",
                      {"host_is_superhost": "host_is_superhost", "host_neighbourhood": "host_neighbourhood"})
-    m = attach_as_of(m, prop, ["listing_id"], ["listing_id"], "_t",
-                     {"room_type": "room_type", "property_type": "property_type",
-                      "accommodates": "accommodates", "listing_neighbourhood_lga": "listing_neighbourhood_lga"})
-    m = attach_as_of(m, suburb, ["host_neighbourhood"], ["suburb_name"], "_t",
+    h = attach_as_of(h, suburb, ["host_neighbourhood"], ["suburb_name"], "_t",
                      {"lga_name": "host_neighbourhood_lga"})
-    m = m.select(F.col("listing_id").alias("_l"), F.col("host_id").alias("_h"), F.col("_t").alias("_mt"),
-                 *FACT_ATTRS)
-    joined = facts.join(m, (F.col("listing_id") == F.col("_l")) & (F.col("host_id") == F.col("_h"))
-                        & (F.col("_t") == F.col("_mt")), "left")
+    h = h.select(F.col("host_id").alias("_h"), F.col("_t").alias("_ht"), "host_is_superhost",
+                 "host_neighbourhood", "host_neighbourhood_lga")
+    f = range_join_as_of(facts, prop, ["listing_id"], ["listing_id"], "_t",
+                         {"room_type": "room_type", "property_type": "property_type",
+                          "accommodates": "accommodates", "listing_neighbourhood_lga": "listing_neighbourhood_lga"})
+    joined = f.join(h, (F.col("host_id") == F.col("_h")) & (F.col("_t") == F.col("_ht")), "left")
     return joined.select(*FACT_COLUMNS, *carry)

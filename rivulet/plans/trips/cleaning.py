@@ -34,9 +34,15 @@ def _ts(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def epoch_seconds(c: str) -> Column:
+    """Whole seconds since 1970-01-01 of a wall-clock timestamp, independent of the session time zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
+    return F.floor(micros / 1_000_000)
+
+
 def with_measures(df: DataFrame, pickup: str, dropoff: str, year: Column | int) -> DataFrame:
     """Duration (whole epoch seconds of each end), distance in km, the year and speed."""
-    seconds = F.unix_seconds(F.col(dropoff).cast("timestamp")) - F.unix_seconds(F.col(pickup).cast("timestamp"))
+    seconds = epoch_seconds(dropoff) - epoch_seconds(pickup)
     hours = seconds / 3600.0
     km = F.col("trip_distance") * MILES_TO_KM
     return df.withColumns({
