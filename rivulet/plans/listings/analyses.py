@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import ratio_percent, safe_divide
+from rivulet.operators.joins import broadcast_if_small
 from rivulet.plans.listings.marts import activity
 from rivulet.plans.listings.model import AGE_BANDS, current
 
@@ -106,7 +107,7 @@ def mortgage_cover(fact: DataFrame, dim_lga: DataFrame, dim_census_medians: Data
               .filter(F.col("_n") == 1).select("host_id"))
     a = activity(fact, [AREA]).join(single, "host_id", "left_semi")
     lga = current(dim_lga).select(F.col("lga_name").alias("_lga_name"), "lga_code")
-    units = (a.join(lga, F.col(AREA) == F.col("_lga_name"), "left")
+    units = (a.join(broadcast_if_small(lga), F.col(AREA) == F.col("_lga_name"), "left")
              .groupBy("host_id", "lga_code")
              .agg(F.sum(F.col("stays") * F.col("price")).alias("_rev")))
     med = current(dim_census_medians).select(F.col("lga_code").alias("_code"),

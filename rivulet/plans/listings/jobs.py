@@ -80,6 +80,21 @@ def census_g01_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.write(model.census_g01_history(wh.read("raw", "census_lga_g01")), "snapshots", "census_1_snapshot")
 
 
+def lookup_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histories of the four lookups written together; per history its versions, keys and open rows."""
+    wh = _warehouse(spark, data_dir, "lookup_snapshots")
+    names = ("lga_snapshot", "suburb_snapshot", "census_1_snapshot", "census_2_snapshot")
+    wh.build_histories(None, names)
+    report = None
+    for name in names:
+        h = wh.read("snapshots", name)
+        row = h.agg(F.count(F.lit(1)).alias("versions"),
+                    F.count(F.when(F.col("valid_to").isNull(), 1)).alias("open_versions"))
+        row = row.select(F.lit(name).alias("history"), "versions", "open_versions")
+        report = row if report is None else report.unionByName(row)
+    return report
+
+
 def _replay_dates(listings: DataFrame) -> list[str]:
     """Every scrape date ascending, then September 2021 again, then the first date again.
 
@@ -236,26 +251,29 @@ def fact_listings_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_listing_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs per listing area, published in the datamart layer."""
     wh = _with_fact(spark, data_dir, "mart_listing_neighbourhood")
-    return wh.write(marts.mart_listing_neighbourhood(wh.fact()), "datamart", "dm_listing_neighbourhood")
+    mart = marts.publish_order(marts.mart_listing_neighbourhood(wh.fact()), marts.LISTING_AREA_KEYS)
+    return wh.write(mart, "datamart", "dm_listing_neighbourhood")
 
 
 def mart_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs per property type, room type and capacity."""
     wh = _with_fact(spark, data_dir, "mart_property_type")
-    return wh.write(marts.mart_property_type(wh.fact()), "datamart", "dm_property_type")
+    mart = marts.publish_order(marts.mart_property_type(wh.fact()), marts.PROPERTY_KEYS)
+    return wh.write(mart, "datamart", "dm_property_type")
 
 
 def mart_property_type_global_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property-type mart with one median over the whole fact on every row."""
     wh = _with_fact(spark, data_dir, "mart_property_type_global_median")
-    return wh.write(marts.mart_property_type(wh.fact(), global_median=True),
-                    "datamart", "dm_property_type_global_median")
+    mart = marts.publish_order(marts.mart_property_type(wh.fact(), global_median=True), marts.PROPERTY_KEYS)
+    return wh.write(mart, "datamart", "dm_property_type_global_median")
 
 
 def mart_host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly distinct hosts and estimated revenue per host area."""
     wh = _with_fact(spark, data_dir, "mart_host_neighbourhood")
-    return wh.write(marts.mart_host_neighbourhood(wh.fact()), "datamart", "dm_host_neighbourhood")
+    mart = marts.publish_order(marts.mart_host_neighbourhood(wh.fact()), marts.HOST_AREA_KEYS)
+    return wh.write(mart, "datamart", "dm_host_neighbourhood")
 
 
 def mart_listing_neighbourhood_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,3 +151,8 @@ def approx_listing_mart(fact: DataFrame, lg_config_k: int = 12, accuracy: int =
         hll("host_id").alias("approx_distinct_hosts"),
         F.percentile_approx("active_price", 0.5, accuracy).cast("double").alias("approx_median_active_price"),
     )
+
+
+def publish_order(mart: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Marts are published sorted by their keys and month, ascending with NULLs last."""
+    return mart.orderBy(*[F.col(k).asc_nulls_last() for k in (*keys, "month_year")])

@@ -139,9 +139,12 @@ class ListingsWarehouse:
 
     def build_marts(self) -> None:
         fact = self.fact()
-        self.write(marts.mart_listing_neighbourhood(fact), "datamart", "dm_listing_neighbourhood")
-        self.write(marts.mart_property_type(fact), "datamart", "dm_property_type")
-        self.write(marts.mart_host_neighbourhood(fact), "datamart", "dm_host_neighbourhood")
+        self.write(marts.publish_order(marts.mart_listing_neighbourhood(fact), marts.LISTING_AREA_KEYS),
+                   "datamart", "dm_listing_neighbourhood")
+        self.write(marts.publish_order(marts.mart_property_type(fact), marts.PROPERTY_KEYS),
+                   "datamart", "dm_property_type")
+        self.write(marts.publish_order(marts.mart_host_neighbourhood(fact), marts.HOST_AREA_KEYS),
+                   "datamart", "dm_host_neighbourhood")
 
     # ------------------------------------------------------------ tests
     def data_tests(self, run_time: str | None = None) -> DataFrame:

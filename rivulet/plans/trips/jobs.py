@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.plans.trips import cleaning, model, reports
 from rivulet.session import run_dir
@@ -56,3 +57,48 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaning.clean(read_table(spark, data_dir, "yellow_trips"), "yellow")
     pickup, _ = cleaning.time_columns("yellow")
     return model.train_and_evaluate(cleaned, pickup, f"{run_dir(spark, 'trip_duration_model')}/model")
+
+
+def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips of 2021 and 2022 with the five derived measures, before any rule."""
+    pickup, dropoff = cleaning.time_columns("green")
+    raw = read_table(spark, data_dir, "green_trips")
+    scoped = raw.filter(cleaning.pickup_year_bounds(pickup, cleaning.DEFAULT_YEARS))
+    return cleaning.with_measures(scoped, pickup, dropoff, F.year(pickup))
+
+
+def passing_rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
+    """Green trips of 2021 and 2022 that pass one plausibility rule (NULL fails)."""
+    pickup, dropoff = cleaning.time_columns("green")
+    measured = trip_metrics(spark, data_dir)
+    return measured.filter(cleaning.rule_conditions(pickup, dropoff)[rule])
+
+
+def filter_trip_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose drop-off is strictly after the pick-up."""
+    return passing_rule(spark, data_dir, "order")
+
+
+def filter_trip_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose drop-off lies from the pick-up year through 1 January of the next."""
+    return passing_rule(spark, data_dir, "year")
+
+
+def filter_trip_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with 0 < km/h <= 100."""
+    return passing_rule(spark, data_dir, "speed")
+
+
+def filter_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of 2 to 180 minutes."""
+    return passing_rule(spark, data_dir, "duration")
+
+
+def filter_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of 0.3 to 100 km."""
+    return passing_rule(spark, data_dir, "distance")
+
+
+def filter_trip_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with no passenger count or 0 to 6 passengers."""
+    return passing_rule(spark, data_dir, "passengers")

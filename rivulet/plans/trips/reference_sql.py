@@ -64,3 +64,17 @@ SELECT colour, CAST(pickup AS DATE) AS pickup_date, PULocationID, count(*) AS tr
        sum(trip_distance_km) AS total_distance_km, avg(duration_minute) AS avg_duration_minute,
        avg(speed_kph) AS avg_speed_kph, sum(fare_amount) AS total_fare
 FROM c GROUP BY ALL"""
+
+GREEN_TRIP_MEASURES_SQL = f"SELECT * EXCLUDE (secs, _p, _d) FROM ({_measured('green_trips', 'lpep')})"
+
+
+def _passing(rule: str) -> str:
+    return f"SELECT * {_DROP} FROM ({_rules(_measured('green_trips', 'lpep'))}) WHERE ok_{rule}"
+
+
+GREEN_TRIPS_PASSING_ORDER_SQL = _passing("order")
+GREEN_TRIPS_PASSING_YEAR_SQL = _passing("year")
+GREEN_TRIPS_PASSING_SPEED_SQL = _passing("speed")
+GREEN_TRIPS_PASSING_DURATION_SQL = _passing("duration")
+GREEN_TRIPS_PASSING_DISTANCE_SQL = _passing("distance")
+GREEN_TRIPS_PASSING_PASSENGERS_SQL = _passing("passengers")

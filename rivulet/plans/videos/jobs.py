@@ -92,3 +92,8 @@ def trending_csv_chunks(spark: SparkSession, data_dir: str, max_rows: int = 100)
     sink_files.write_csv_chunks(records, path, max_rows)
     return (spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "\\N")
             .schema(text_schema(records.columns)).csv(path))
+
+
+def category_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: its flattened categories packed as a JSON array of objects."""
+    return model.category_documents(_categories(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from rivulet.functions import category_country, day_window, trending_country
+from rivulet.operators.joins import broadcast_if_small
 
 TRENDING_FIELDS = (
     "video_id", "title", "publishedat", "channelid", "channeltitle", "categoryid", "trending_date",
@@ -70,14 +71,14 @@ def flatten_categories(documents: DataFrame) -> DataFrame:
 def attach_category(records: DataFrame, categories: DataFrame) -> DataFrame:
     """Left join on country and category id where NULL matches NULL and ''.
 
-    The category lookup has one small document per country, so its size is
-    bounded by countries x categories and it is broadcast.
+    The category lookup holds one small document per country; it is
+    broadcast once its size is checked.
     """
     cats = categories.select(F.coalesce("country", F.lit("")).alias("_cc"),
                              F.coalesce("categoryid", F.lit("")).alias("_ci"), "category_title")
     keyed = records.withColumns({"_cc": F.coalesce("country", F.lit("")),
                                  "_ci": F.coalesce("categoryid", F.lit(""))})
-    return keyed.join(F.broadcast(cats), ["_cc", "_ci"], "left").drop("_cc", "_ci")
+    return keyed.join(broadcast_if_small(cats), ["_cc", "_ci"], "left").drop("_cc", "_ci")
 
 
 def final_table(ingested: DataFrame, categories: DataFrame) -> DataFrame:
@@ -155,3 +156,13 @@ def distinct_videos_approx(records: DataFrame, lg_config_k: int = 12) -> DataFra
                  F.hll_sketch_estimate(F.hll_sketch_agg("channelid", lg_config_k)).alias("approx_channels"))
             .select("country", F.col("tdate").alias("trending_date"), "records",
                     F.col("approx_videos").cast("bigint"), F.col("approx_channels").cast("bigint")))
+
+
+def category_documents(categories: DataFrame) -> DataFrame:
+    """Category rows packed back into one JSON array of objects per country.
+
+    The lookup holds a bounded number of categories per country, so each
+    collected list is small.
+    """
+    items = F.sort_array(F.collect_list(F.struct("categoryid", "category_title")))
+    return categories.groupBy("country").agg(F.to_json(items).alias("items"), F.count(F.lit(1)).alias("n_items"))

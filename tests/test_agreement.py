@@ -76,3 +76,48 @@ def test_approx_counts_close_to_exact(spark, data_root):
         assert a.records == n
         for est, true in ((a.approx_videos, v), (a.approx_channels, ch)):
             assert est == true if true < 100 else abs(est - true) <= 0.05 * true
+
+
+def _rank_ok(value, values, q, tol):
+    """``value`` occurs in the sorted ``values`` within ``tol`` ranks of rank ``q * n``."""
+    values = sorted(values)
+    n = len(values)
+    positions = [i + 1 for i, v in enumerate(values) if v == value]
+    slack = max(1.0, tol * n)
+    return positions and any(abs(p - q * n) <= slack for p in positions)
+
+
+def test_duration_quantiles_within_rank_error(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = {r.PULocationID: r for r in trips.trip_duration_quantiles_approx(spark, data_dir).collect()}
+    from compare import duck
+    rows = duck(data_dir).execute(
+        f"SELECT PULocationID, list(duration_minute) FROM ({tsql.CLEAN_YELLOW_TRIPS_SQL}) GROUP BY 1").fetchall()
+    assert len(rows) == len(got)
+    for zone, values in rows:
+        r = got[zone]
+        assert r.trips == len(values)
+        assert _rank_ok(r.p50_duration_minute, values, 0.5, 0.01)
+        assert _rank_ok(r.p90_duration_minute, values, 0.9, 0.01)
+
+
+def test_approx_listing_mart_within_bounds(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = {(r.listing_neighbourhood_lga, r.month_year): r
+           for r in listings.mart_listing_neighbourhood_approx(spark, data_dir).collect()}
+    from compare import duck
+    rows = duck(data_dir).execute(lsql._with("""
+        SELECT listing_neighbourhood_lga, month_year, count(DISTINCT listing_id),
+               count(DISTINCT CASE WHEN active THEN listing_id END), count(DISTINCT host_id),
+               list(price) FILTER (WHERE active AND price IS NOT NULL)
+        FROM activity GROUP BY ALL""")).fetchall()
+    assert len(rows) == len(got)
+    for area, month, n_l, n_a, n_h, prices in rows:
+        r = got[(area, month)]
+        for est, true in ((r.approx_distinct_listings, n_l), (r.approx_distinct_active_listings, n_a),
+                          (r.approx_distinct_hosts, n_h)):
+            assert est == true if true < 100 else abs(est - true) <= 0.05 * true
+        if prices:
+            assert _rank_ok(r.approx_median_active_price, prices, 0.5, 0.01)
+        else:
+            assert r.approx_median_active_price is None
