@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import as_midnight, nan_to_null, parse_dmy_date, strip_text, upper_trim
-from rivulet.operators.asof import attach_as_of, range_join_as_of
+from rivulet.operators.asof import attach_as_of, lookup_as_of, range_join_as_of
 from rivulet.operators.history import backdate_first_versions, history_backfill, history_step
 
 LISTING_COLUMNS = (
@@ -175,7 +175,8 @@ def build_fact(staged: DataFrame, host: DataFrame, prop: DataFrame, suburb: Data
 
     Host attributes and the host's area are resolved on the distinct
     ``(host, day)`` pairs, a table of hosts x scrape days: the busiest host
-    becomes one row per day there.  Property attributes join the facts
+    becomes one row per day there.  The suburb lookup is small and is
+    broadcast after a size check.  Property attributes join the facts
     directly with a month-bucketed range join, since listing ids carry no
     skew.  The facts are then shuffled twice (by listing, by host); the
     second join is broadcast by adaptive execution when the host-day table
@@ -186,7 +187,7 @@ def build_fact(staged: DataFrame, host: DataFrame, prop: DataFrame, suburb: Data
     host_days = facts.select("host_id", "_t").where(F.col("host_id").isNotNull()).distinct()
     h = attach_as_of(host_days, host, ["host_id"], ["host_id"], "_t",
                      {"host_is_superhost": "host_is_superhost", "host_neighbourhood": "host_neighbourhood"})
-    h = attach_as_of(h, suburb, ["host_neighbourhood"], ["suburb_name"], "_t",
+    h = lookup_as_of(h, suburb, ["host_neighbourhood"], ["suburb_name"], "_t",
                      {"lga_name": "host_neighbourhood_lga"})
     h = h.select(F.col("host_id").alias("_h"), F.col("_t").alias("_ht"), "host_is_superhost",
                  "host_neighbourhood", "host_neighbourhood_lga")

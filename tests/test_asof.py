@@ -1,7 +1,7 @@
 import datetime as dt
 import random
 
-from rivulet.operators.asof import attach_as_of, range_join_as_of
+from rivulet.operators.asof import attach_as_of, lookup_as_of, range_join_as_of
 
 VERSIONS = "k bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, attr string"
 FACTS = "id bigint, k bigint, t timestamp_ntz"
@@ -62,3 +62,22 @@ def test_direct_range_join_against_brute_force(spark):
                            ["k"], ["k"], "t", {"attr": "attr"})
     assert sorted(((r.id, r.attr) for r in got.collect()), key=lambda x: (x[0], x[1] or "")) == \
         brute_force(facts, versions)
+
+
+def test_lookup_join_and_its_fallback_agree_with_brute_force(spark):
+    rnd = random.Random(11)
+    versions = []
+    for k in range(8):
+        start = dt.datetime(1111, 1, 1)
+        for i, d in enumerate(sorted(rnd.sample(range(0, 300), 2))):
+            end = dt.datetime(2020, 1, 1) + dt.timedelta(days=d)
+            versions.append((k, start, end, f"{k}-{i}"))
+            start = end
+        versions.append((k, start, None, f"{k}-open"))
+    facts = [(i, rnd.choice([0, 1, 2, 3, 9, None]),
+              dt.datetime(2019, 12, 1) + dt.timedelta(days=rnd.randrange(400))) for i in range(150)]
+    want = brute_force(facts, versions)
+    f, v = spark.createDataFrame(facts, FACTS), spark.createDataFrame(versions, VERSIONS)
+    for limit in (1000, 3):
+        got = lookup_as_of(f, v, ["k"], ["k"], "t", {"attr": "attr"}, max_rows=limit)
+        assert sorted(((r.id, r.attr) for r in got.collect()), key=lambda x: (x[0], x[1] or "")) == want
