@@ -73,25 +73,24 @@ def best_listing_type(fact: DataFrame, top: int = 5) -> DataFrame:
                     F.col("number_of_stays_ranking").cast("int")))
 
 
-def listing_count_class(fact: DataFrame) -> DataFrame:
-    """Per host: 'multiple' when it has more than one distinct listing, else 'one'."""
-    return (fact.groupBy("host_id").agg(F.count_distinct("listing_id").alias("_n"))
-            .select("host_id", F.when(F.col("_n") > 1, "multiple").otherwise("one")
-                    .alias("number_of_listings_of_host")))
-
-
 def host_locality(fact: DataFrame, dim_host: DataFrame, dim_suburb: DataFrame) -> DataFrame:
-    """Share of one- and multi-listing hosts with a listing in the area where they live now."""
+    """Share of one- and multi-listing hosts with a listing in the area where they live now.
+
+    The fact is first reduced to distinct (host, area) pairs and to a
+    listing count per host, so the busiest host is a handful of rows before
+    it meets the per-host home area.
+    """
     home = (current(dim_host).select("host_id", "host_neighbourhood")
             .join(current(dim_suburb).select(F.col("suburb_name").alias("_suburb"), "lga_name"),
                   F.col("host_neighbourhood") == F.col("_suburb"), "left")
             .select("host_id", F.col("lga_name").alias("_home")))
-    areas = fact.select("host_id", "listing_id", AREA).distinct()
-    per_host = (areas.join(home, "host_id", "left")
-                .groupBy("host_id")
-                .agg(F.count_distinct("listing_id").alias("_n"),
-                     F.max(F.when(F.col(AREA) == F.coalesce("_home", F.lit("OUTSIDE_NSW")), 1)
-                           .otherwise(0)).alias("_match")))
+    listings_per_host = fact.groupBy("host_id").agg(F.count_distinct("listing_id").alias("_n"))
+    areas = fact.select("host_id", AREA).distinct()
+    matched = (areas.join(home, "host_id", "left")
+               .groupBy("host_id")
+               .agg(F.max(F.when(F.col(AREA) == F.coalesce("_home", F.lit("OUTSIDE_NSW")), 1)
+                          .otherwise(0)).alias("_match")))
+    per_host = listings_per_host.join(matched, "host_id", "inner")
     classed = per_host.select(
         F.when(F.col("_n") > 1, "multiple").otherwise("one").alias("number_of_listings_of_host"),
         F.when(F.col("_match") == 1, "yes").otherwise("no").alias("has_listing_in_neighbourhood"))

@@ -311,10 +311,13 @@ LATEST_DELIVERY_PER_KEY_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY listing_id, scraped_date
       ORDER BY ingestion_timestamp DESC NULLS LAST, price DESC NULLS LAST, availability_30 DESC NULLS LAST,
-               scrape_id, host_id, host_name, host_since, host_is_superhost, host_neighbourhood,
-               listing_neighbourhood, property_type, room_type, accommodates, has_availability,
-               number_of_reviews, review_scores_rating, review_scores_accuracy, review_scores_cleanliness,
-               review_scores_checkin, review_scores_communication, review_scores_value) AS rn
+               scrape_id DESC NULLS LAST, host_id DESC NULLS LAST, host_name DESC NULLS LAST,
+               host_since DESC NULLS LAST, host_is_superhost DESC NULLS LAST, host_neighbourhood DESC NULLS LAST,
+               listing_neighbourhood DESC NULLS LAST, property_type DESC NULLS LAST, room_type DESC NULLS LAST,
+               accommodates DESC NULLS LAST, has_availability DESC NULLS LAST, number_of_reviews DESC NULLS LAST,
+               review_scores_rating DESC NULLS LAST, review_scores_accuracy DESC NULLS LAST,
+               review_scores_cleanliness DESC NULLS LAST, review_scores_checkin DESC NULLS LAST,
+               review_scores_communication DESC NULLS LAST, review_scores_value DESC NULLS LAST) AS rn
   FROM listings) WHERE rn = 1"""
 
 LISTINGS_ROWS_SQL = "SELECT * FROM listings"

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rivulet.operators.joins import broadcast_if_small
+
 # Options for CSV as landed by the scrapers: one header line, RFC 4180
 # quoting ("" inside quotes), fields that may span lines, short and long
 # rows tolerated, values kept with their spaces.
@@ -69,7 +71,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, **opt
         is_header = cond if is_header is None else is_header & cond
     headers = raw.where(is_header).select("_path", *[F.lower(F.col(c)).alias(f"_h{i}") for i, c in enumerate(pos)])
     rows = raw.where(~F.coalesce(is_header, F.lit(False)))
-    joined = rows.join(headers, "_path", "inner")
+    joined = rows.join(broadcast_if_small(headers), "_path", "inner")
     cols = []
     for f in schema.fields:
         value = F.coalesce(*[F.when(F.col(f"_h{i}") == f.name.lower(), F.col(c)) for i, c in enumerate(pos)])
