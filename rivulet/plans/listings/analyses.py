@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import ratio_percent, safe_divide
 from rivulet.operators.joins import broadcast_if_small
+from rivulet.functions import month_start, nan_to_null
 from rivulet.plans.listings.marts import activity
 from rivulet.plans.listings.model import AGE_BANDS, current
 
@@ -138,3 +139,26 @@ def host_portfolio(listings: DataFrame) -> DataFrame:
                       F.coalesce("area_count", F.lit(0)).cast("bigint").alias("area_count"),
                       "first_scraped_date", "last_scraped_date",
                       F.col("row_count").cast("bigint"))
+
+
+def price_outliers(listings: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Listing rows whose price is missing, not positive, or ``factor`` times the area-month median.
+
+    The median is exact per (area, month) over positive prices (its state is
+    a value-to-count map); the per-group medians are joined back to the
+    rows, a table of areas x months.
+    """
+    month = month_start("scraped_date")
+    price = nan_to_null("price")
+    rows = listings.select("listing_id", "scraped_date", "listing_neighbourhood", price.alias("price"),
+                           month.alias("_month"))
+    medians = (rows.where(F.col("price") > 0).groupBy("listing_neighbourhood", "_month")
+               .agg(F.median("price").alias("area_month_median")))
+    keyed = rows.join(medians, ["listing_neighbourhood", "_month"], "left")
+    ratio = F.try_divide(F.col("price"), F.col("area_month_median"))
+    reason = (F.when(F.col("price").isNull(), "missing")
+              .when(F.col("price") <= 0, "not_positive")
+              .when(ratio >= factor, "too_high"))
+    return (keyed.select("listing_id", "scraped_date", "listing_neighbourhood", "price", "area_month_median",
+                         ratio.alias("ratio_to_median"), reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))

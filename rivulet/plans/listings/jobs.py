@@ -309,6 +309,11 @@ def analysis_mortgage_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.mortgage_cover(wh.fact(), wh.read("warehouse", "dim_lga"), wh.read("warehouse", "dim_census_2"))
 
 
+def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows with a missing, non-positive or tenfold-median price, for cleaning before the fact."""
+    return analyses.price_outliers(read_table(spark, data_dir, "listings"))
+
+
 def host_listing_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: listings, class, areas, first and last scrape date, rows."""
     return analyses.host_portfolio(read_table(spark, data_dir, "listings"))

@@ -324,3 +324,17 @@ LISTINGS_ROWS_SQL = "SELECT * FROM listings"
 
 # The fact of a warehouse run at 2022-02-13 20:30 (rows ingested by then).
 DAILY_RUN_FACT_SQL = _with("SELECT * EXCLUDE (_ingested) FROM fact", "2022-02-13 20:30:00")
+
+LISTING_PRICE_OUTLIERS_SQL = """
+WITH r AS (SELECT listing_id, scraped_date, listing_neighbourhood,
+                  CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+                  CAST(date_trunc('month', scraped_date) AS DATE) AS m FROM listings),
+     med AS (SELECT listing_neighbourhood, m, median(price) AS area_month_median FROM r WHERE price > 0
+             GROUP BY ALL),
+     j AS (SELECT r.*, med.area_month_median, r.price / NULLIF(med.area_month_median, 0) AS ratio_to_median
+           FROM r LEFT JOIN med ON r.listing_neighbourhood IS NOT DISTINCT FROM med.listing_neighbourhood
+                                AND r.m = med.m)
+SELECT listing_id, scraped_date, listing_neighbourhood, price, area_month_median, ratio_to_median,
+       CASE WHEN price IS NULL THEN 'missing' WHEN price <= 0 THEN 'not_positive'
+            WHEN ratio_to_median >= 10 THEN 'too_high' END AS reason
+FROM j WHERE price IS NULL OR price <= 0 OR ratio_to_median >= 10"""

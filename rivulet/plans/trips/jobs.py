@@ -46,6 +46,11 @@ def trip_zone_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zone_daily_summary(_trips(spark, data_dir))
 
 
+def trip_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips, fares and trip share per payment type and colour, from cleaned trips."""
+    return reports.payment_mix(_trips(spark, data_dir))
+
+
 def trip_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile duration per pick-up zone (yellow)."""
     cleaned = cleaning.clean(read_table(spark, data_dir, "yellow_trips"), "yellow")

@@ -78,3 +78,15 @@ GREEN_TRIPS_PASSING_SPEED_SQL = _passing("speed")
 GREEN_TRIPS_PASSING_DURATION_SQL = _passing("duration")
 GREEN_TRIPS_PASSING_DISTANCE_SQL = _passing("distance")
 GREEN_TRIPS_PASSING_PASSENGERS_SQL = _passing("passengers")
+
+TRIP_PAYMENT_MIX_SQL = f"""
+WITH c AS (
+  SELECT 'yellow' AS colour, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month,
+         CAST(payment_type AS BIGINT) AS payment_type, fare_amount, total_amount FROM ({CLEAN_YELLOW_TRIPS_SQL})
+  UNION ALL
+  SELECT 'green', CAST(date_trunc('month', lpep_pickup_datetime) AS DATE), CAST(payment_type AS BIGINT),
+         fare_amount, total_amount FROM ({CLEAN_GREEN_TRIPS_SQL}))
+SELECT colour, month, payment_type, count(*) AS trips, sum(fare_amount) AS total_fare,
+       sum(total_amount) AS total_amount,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY colour, month) AS share_of_trips
+FROM c GROUP BY colour, month, payment_type"""

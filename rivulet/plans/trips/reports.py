@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.plans.trips.cleaning import (
@@ -93,3 +93,19 @@ def duration_quantiles(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
                  F.percentile_approx("duration_minute", [0.5, 0.9], accuracy).alias("_q"))
             .select("PULocationID", "trips", F.col("_q")[0].cast("double").alias("p50_duration_minute"),
                     F.col("_q")[1].cast("double").alias("p90_duration_minute")))
+
+
+def payment_mix(trips: dict[str, DataFrame], years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Per colour, pick-up month and payment type: trips, fares and the share of the month's trips."""
+    out = None
+    for colour, df in trips.items():
+        pickup, _ = time_columns(colour)
+        c = clean(df, colour, years).select(
+            F.lit(colour).alias("colour"), F.trunc(F.to_date(pickup), "month").alias("month"),
+            F.col("payment_type").cast("bigint").alias("payment_type"), "fare_amount", "total_amount")
+        out = c if out is None else out.unionByName(c)
+    g = (out.groupBy("colour", "month", "payment_type")
+         .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").cast("double").alias("total_fare"),
+              F.sum("total_amount").cast("double").alias("total_amount")))
+    share = F.col("trips") * 100.0 / F.sum("trips").over(Window.partitionBy("colour", "month"))
+    return g.withColumn("share_of_trips", share.cast("double"))
