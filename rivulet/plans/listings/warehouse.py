@@ -10,6 +10,7 @@ again: nothing is appended, partial partitions are replaced.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from rivulet.sinks.tables import (
     write_table,
 )
 
+log = logging.getLogger(__name__)
+
 RAW_TABLES = ("listings", "census_lga_g01", "census_lga_g02", "nsw_lga_code", "nsw_lga_suburb")
 FACT_TABLE = "facts_listings"
 FACT_PARTITION = "scraped_date"
@@ -184,5 +187,7 @@ class ListingsWarehouse:
         self.build_dimensions(run_time)
         self.build_fact_full(run_time)
         self.build_marts()
-        self.write(self.data_tests(run_time), "datamart", "data_tests")
+        report = self.write(self.data_tests(run_time), "datamart", "data_tests")
+        for r in report.where(~F.col("passed")).collect():
+            log.warning("data test %s failed with %d violations", r.test_name, r.violations)
         return self.read("datamart", "dm_listing_neighbourhood")

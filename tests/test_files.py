@@ -80,3 +80,17 @@ def test_review_chunks_gzip_and_rerun_replaces(spark, scratch):
         assert len(records) - 1 <= 100
         total += len(records) - 1
     assert total == 230
+
+
+def test_json_chunks_are_disjoint_and_capped(spark, scratch):
+    from rivulet.sinks.files import write_json_chunks
+    df = spark.range(23).select(F.col("id"), F.when(F.col("id") == 3, None).otherwise(F.lit("t")).alias("title"))
+    write_json_chunks(df.coalesce(2), os.path.join(scratch, "j"), 5)
+    counts, ids = [], []
+    for f in glob.glob(os.path.join(scratch, "j", "*.json")):
+        lines = open(f).read().splitlines()
+        counts.append(len(lines))
+        ids += [int(line.split(",")[0].split(":")[1]) for line in lines]
+    assert max(counts) <= 5 and sorted(ids) == list(range(23))
+    back = {r.id: r.title for r in spark.read.schema("id bigint, title string").json(os.path.join(scratch, "j")).collect()}
+    assert back[3] is None and back[4] == "t"
