@@ -16,7 +16,9 @@ from rivulet.operators import quality
 from rivulet.plans.listings import analyses, loads, marts, model
 from rivulet.plans.listings.warehouse import RAW_TABLES, ListingsWarehouse, look_back_dates
 from rivulet.session import run_dir
-from rivulet.sinks.tables import insert_overwrite_partitions, path_exists, replace_table, write_table
+from rivulet.functions import as_midnight
+from rivulet.sinks.history_store import HistoryStore
+from rivulet.sinks.tables import insert_overwrite_partitions, write_table
 from rivulet.sources import read_table
 
 # Default run time of a full warehouse run.
@@ -106,29 +108,31 @@ def _replay_dates(listings: DataFrame) -> list[str]:
     return dates + september + dates[:1]
 
 
-def replay_history(spark: SparkSession, listings: DataFrame, path: str, step, run_dates: list[str]) -> DataFrame:
-    """Daily snapshot runs: each reads the stored history and writes the folded result."""
+def replay_history(spark: SparkSession, listings: DataFrame, store: HistoryStore, run_dates: list[str]) -> DataFrame:
+    """Daily snapshot runs: each reads the stored history and folds the scrape rows of its date."""
     known = {r[0].isoformat() for r in listings.select("scraped_date").distinct().collect() if r[0]}
     for d in run_dates:
         if d not in known:
             continue  # no scrape rows for this date: the run leaves the history unchanged
-        previous = spark.read.parquet(path) if path_exists(spark, path) else None
-        replace_table(spark, step(previous, listings, d), path)
-    return spark.read.parquet(path)
+        batch = listings.filter(F.col("scraped_date") == F.lit(d).cast("date"))
+        store.fold(batch, as_midnight("scraped_date"))
+    return store.read()
 
 
 def host_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host history built run by run, with reruns and an out-of-order run."""
     listings = read_table(spark, data_dir, "listings")
-    path = f"{run_dir(spark, 'host_history_replay')}/snapshots/host_snapshot"
-    return replay_history(spark, listings, path, model.host_history_step, _replay_dates(listings))
+    store = HistoryStore(spark, f"{run_dir(spark, 'host_history_replay')}/snapshots/host_snapshot",
+                         ["host_id"], model.HOST_ATTRS)
+    return replay_history(spark, listings, store, _replay_dates(listings))
 
 
 def property_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing property history built run by run, with reruns and an out-of-order run."""
     listings = read_table(spark, data_dir, "listings")
-    path = f"{run_dir(spark, 'property_history_replay')}/snapshots/property_snapshot"
-    return replay_history(spark, listings, path, model.property_history_step, _replay_dates(listings))
+    store = HistoryStore(spark, f"{run_dir(spark, 'property_history_replay')}/snapshots/property_snapshot",
+                         ["listing_id"], model.PROPERTY_ATTRS)
+    return replay_history(spark, listings, store, _replay_dates(listings))
 
 
 # ---------------------------------------------------------------- dimensions

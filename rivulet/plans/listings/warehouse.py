@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,16 @@ FACT_TABLE = "facts_listings"
 FACT_PARTITION = "scraped_date"
 
 
+def _concurrently(tasks: list) -> None:
+    """Run independent Spark actions from driver threads; the first failure is raised."""
+    if len(tasks) == 1:
+        tasks[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 def look_back_dates(run_time: str, days: int = 3) -> list[str]:
     """Dates from ``run_time - days`` to the run date inclusive (``days + 1`` dates)."""
     d = dt.datetime.fromisoformat(run_time).date()
@@ -89,20 +100,25 @@ class ListingsWarehouse:
     }
     FACT_DIMENSIONS = ("dim_host", "dim_property", "dim_suburb")
 
+    def build_history(self, name: str, run_time: str | None = None) -> None:
+        """One history in one pass (equal to replaying the daily runs in date order)."""
+        source, builder = self.HISTORIES[name]
+        raw = self.listings(run_time) if source == "listings" else self.read("raw", source)
+        self.write(builder(raw), "snapshots", name)
+
     def build_histories(self, run_time: str | None = None, names: Iterable[str] | None = None) -> None:
-        """Histories in one pass each (equal to replaying the daily runs in date order)."""
-        for name in (names or self.HISTORIES):
-            source, builder = self.HISTORIES[name]
-            raw = self.listings(run_time) if source == "listings" else self.read("raw", source)
-            self.write(builder(raw), "snapshots", name)
+        """The named histories (default all), as concurrent Spark jobs."""
+        _concurrently([lambda n=n: self.build_history(n, run_time) for n in (names or self.HISTORIES)])
+
+    def build_dimension(self, name: str, run_time: str | None = None) -> None:
+        """One dimension, after writing the history it is built from."""
+        history, builder = self.DIMENSIONS[name]
+        self.build_history(history, run_time)
+        self.write(builder(self.read("snapshots", history)), "warehouse", name)
 
     def build_dimensions(self, run_time: str | None = None, names: Iterable[str] | None = None) -> None:
-        """The named dimensions (default all), building their histories first."""
-        names = list(names or self.DIMENSIONS)
-        self.build_histories(run_time, [self.DIMENSIONS[n][0] for n in names])
-        for name in names:
-            history, builder = self.DIMENSIONS[name]
-            self.write(builder(self.read("snapshots", history)), "warehouse", name)
+        """The named dimensions (default all); independent chains run as concurrent Spark jobs."""
+        _concurrently([lambda n=n: self.build_dimension(n, run_time) for n in (names or self.DIMENSIONS)])
 
     def facts_of(self, listings: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         """Facts of the given listings rows against the stored dimensions."""
@@ -141,13 +157,16 @@ class ListingsWarehouse:
         return partition_values(self.spark, self.path("warehouse", FACT_TABLE), FACT_PARTITION)
 
     def build_marts(self) -> None:
+        """The three marts, written concurrently from the stored fact."""
         fact = self.fact()
-        self.write(marts.publish_order(marts.mart_listing_neighbourhood(fact), marts.LISTING_AREA_KEYS),
-                   "datamart", "dm_listing_neighbourhood")
-        self.write(marts.publish_order(marts.mart_property_type(fact), marts.PROPERTY_KEYS),
-                   "datamart", "dm_property_type")
-        self.write(marts.publish_order(marts.mart_host_neighbourhood(fact), marts.HOST_AREA_KEYS),
-                   "datamart", "dm_host_neighbourhood")
+        _concurrently([
+            lambda: self.write(marts.publish_order(marts.mart_listing_neighbourhood(fact), marts.LISTING_AREA_KEYS),
+                               "datamart", "dm_listing_neighbourhood"),
+            lambda: self.write(marts.publish_order(marts.mart_property_type(fact), marts.PROPERTY_KEYS),
+                               "datamart", "dm_property_type"),
+            lambda: self.write(marts.publish_order(marts.mart_host_neighbourhood(fact), marts.HOST_AREA_KEYS),
+                               "datamart", "dm_host_neighbourhood"),
+        ])
 
     # ------------------------------------------------------------ tests
     def data_tests(self, run_time: str | None = None) -> DataFrame:

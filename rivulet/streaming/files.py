@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.functions import trending_country
+from rivulet.functions import as_midnight, trending_country
 from rivulet.plans.listings import model as listings_model
 from rivulet.plans.trips import cleaning
-from rivulet.sinks.tables import path_exists, replace_table
+from rivulet.sinks.history_store import HistoryStore
 from rivulet.sources.files import CSV_READ_OPTIONS, text_schema
 
 
@@ -61,26 +61,26 @@ def stream_landed_trending(spark: SparkSession, landing_root: str, table: str, c
     _run(query)
 
 
-def fold_into_host_history(spark: SparkSession, batch: DataFrame, history_path: str) -> None:
+def fold_into_host_history(batch: DataFrame, store: HistoryStore) -> None:
     """Fold a batch of listing rows into the stored host history, one scrape date at a time.
 
     Dates are folded in ascending order; an equal or earlier date changes
     nothing, so replaying a batch after a failure is harmless.
     """
-    dates = [r[0].isoformat() for r in batch.select("scraped_date").distinct().orderBy("scraped_date").collect()
-             if r[0]]
+    dates = [r[0] for r in batch.select("scraped_date").distinct().orderBy("scraped_date").collect() if r[0]]
     for d in dates:
-        previous = spark.read.parquet(history_path) if path_exists(spark, history_path) else None
-        replace_table(spark, listings_model.host_history_step(previous, batch, d), history_path)
+        store.fold(batch.filter(F.col("scraped_date") == F.lit(d)), as_midnight("scraped_date"))
 
 
 def stream_host_history(spark: SparkSession, source_dir: str, schema: StructType | str,
-                        history_path: str, checkpoint: str) -> None:
-    """Fold newly landed listing files into the host history as they arrive."""
+                        history_path: str, checkpoint: str) -> DataFrame:
+    """Fold newly landed listing files into the host history as they arrive; returns the history."""
+    store = HistoryStore(spark, history_path, ["host_id"], listings_model.HOST_ATTRS)
+
     def fold(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
         try:
-            fold_into_host_history(spark, batch, history_path)
+            fold_into_host_history(batch, store)
         finally:
             batch.unpersist()
 
@@ -88,3 +88,4 @@ def stream_host_history(spark: SparkSession, source_dir: str, schema: StructType
              .foreachBatch(fold).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
+    return store.read()
