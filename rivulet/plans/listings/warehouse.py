@@ -74,9 +74,9 @@ class ListingsWarehouse:
     # ------------------------------------------------------------ layers
     def load_raw(self, tables: dict[str, DataFrame]) -> None:
         """Replace each raw table with the given rows."""
-        for name, df in tables.items():
+        for name in tables:
             self.sources.pop(name, None)
-            self.write(df, "raw", name)
+        _concurrently([lambda n=n, df=df: self.write(df, "raw", n) for n, df in tables.items()])
 
     def listings(self, run_time: str | None = None) -> DataFrame:
         return model.restrict_to_run(self.read("raw", "listings"), run_time)
