@@ -68,8 +68,11 @@ class ListingsWarehouse:
         return self.spark.read.parquet(self.path(layer, name))
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
+        """Replace a table of a layer and publish it as the session view ``<layer>_<name>``."""
         write_table(df, self.path(layer, name), tuple(partition_by))
-        return self.read(layer, name)
+        table = self.read(layer, name)
+        table.createOrReplaceTempView(f"{layer}_{name}")
+        return table
 
     # ------------------------------------------------------------ layers
     def load_raw(self, tables: dict[str, DataFrame]) -> None:
