@@ -10,6 +10,7 @@ from rivulet.functions.columns import (
     nan_to_null,
     nan_to_null_all,
     parse_dmy_date,
+    relative_path,
     strip_text,
     trending_country,
     ts_far_future,
@@ -19,6 +20,6 @@ from rivulet.functions.columns import (
 
 __all__ = [
     "FAR_FUTURE", "FAR_PAST", "ts_far_future", "ts_far_past", "as_midnight", "category_country", "day_window",
-    "month_start", "nan_to_null", "nan_to_null_all", "parse_dmy_date", "strip_text",
+    "month_start", "nan_to_null", "nan_to_null_all", "parse_dmy_date", "relative_path", "strip_text",
     "trending_country", "upper_trim",
 ]

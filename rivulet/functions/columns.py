@@ -95,3 +95,11 @@ def nan_to_null_all(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
+
+
+def relative_path(path: str | Column, root: str) -> Column:
+    """An object path made relative to ``root`` (scheme and root prefix removed)."""
+    import re
+
+    bare = re.escape(root.rstrip("/").split(":", 1)[-1])
+    return F.regexp_extract(_c(path), f"{bare}/(.*)$", 1)

@@ -10,13 +10,11 @@ landed and stops, which suits scheduled runs.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.functions import as_midnight, trending_country
+from rivulet.functions import as_midnight, relative_path, trending_country
 from rivulet.plans.listings import model as listings_model
 from rivulet.plans.trips import cleaning
 from rivulet.sinks.history_store import HistoryStore
@@ -51,10 +49,9 @@ def stream_landed_trending(spark: SparkSession, landing_root: str, table: str, c
 
     ``file_path`` is the object's path relative to ``landing_root``.
     """
-    root = re.escape(landing_root.rstrip("/").split(":", 1)[-1])
     records = (spark.readStream.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true")
                .option("pathGlobFilter", "*.csv").schema(text_schema(fields)).csv(landing_root))
-    rel = F.regexp_extract(F.col("_metadata.file_path"), f"{root}/(.*)$", 1)
+    rel = relative_path(F.col("_metadata.file_path"), landing_root)
     out = records.select(rel.alias("file_path"), *fields).withColumn("country", trending_country("file_path"))
     query = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start(table))

@@ -94,3 +94,26 @@ def test_json_chunks_are_disjoint_and_capped(spark, scratch):
     assert max(counts) <= 5 and sorted(ids) == list(range(23))
     back = {r.id: r.title for r in spark.read.schema("id bigint, title string").json(os.path.join(scratch, "j")).collect()}
     assert back[3] is None and back[4] == "t"
+
+
+def test_ingest_landed_objects_by_position(spark, scratch):
+    from rivulet.plans.videos.landing import ingest_landed
+    header = ("video_id,title,publishedat,channelid,channeltitle,categoryid,trending_date,view_count,"
+              "likes,dislikes,comment_count,comments_disabled\n")
+    # made-up trending records; the second object sits under a folder without a country code
+    objects = {
+        "youtube-trending/CA_youtube_trending_data/year=2024/month=03/day=14/hour=09/CA.csv":
+            header + 'v1,"Hi, ""there""",p,c,ct,1,2024-03-14T00:00:00Z,5,1,0,2,False\n'
+                     'v2,"multi\nline",p,c,ct,2,2024-03-01T00:00:00Z,7,1,0\n',
+        "youtube-trending/archive_youtube_trending_data/year=2024/month=03/day=15/hour=01/GB.csv":
+            header + "v3,t,p,c,ct,,2024-03-15T00:00:00Z,9,1,0,1,True\n",
+    }
+    for rel, text in objects.items():
+        path = os.path.join(scratch, "landing", rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        open(path, "w").write(text)
+    out = ingest_landed(spark, os.path.join(scratch, "landing"), os.path.join(scratch, "t"), "2024-03-15", 7)
+    got = {r.video_id: r for r in out.collect()}
+    assert set(got) == {"v1", "v3"}
+    assert got["v1"].title == 'Hi, "there"' and got["v1"].country == "CA"
+    assert got["v3"].country is None and got["v3"].categoryid is None
