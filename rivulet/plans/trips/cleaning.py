@@ -13,7 +13,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -68,23 +68,35 @@ def rule_conditions(pickup: str, dropoff: str) -> dict[str, Column]:
     }
 
 
-def pickup_year_bounds(pickup: str, years: Sequence[int]) -> Column:
-    """Pick-up within the requested years, as plain bounds the scan can use."""
+def _year_runs(years: Sequence[int]) -> list[tuple[int, int]]:
+    """Contiguous runs of years, e.g. 2021, 2022, 2024 -> (2021, 2022), (2024, 2024)."""
+    runs: list[tuple[int, int]] = []
+    for y in sorted(set(years)):
+        if runs and y == runs[-1][1] + 1:
+            runs[-1] = (runs[-1][0], y)
+        else:
+            runs.append((y, y))
+    return runs
+
+
+def _bounds(column: str, years: Sequence[int], end_day: int) -> Column:
     cond = None
-    for y in years:
-        c = (F.col(pickup) >= _ts(f"{y}-01-01 00:00:00")) & (F.col(pickup) < _ts(f"{y + 1}-01-01 00:00:00"))
+    for first, last in _year_runs(years):
+        c = ((F.col(column) >= _ts(f"{first}-01-01 00:00:00"))
+             & (F.col(column) < _ts(f"{last + 1}-01-{end_day:02d} 00:00:00")))
         cond = c if cond is None else cond | c
     return cond
 
 
+def pickup_year_bounds(pickup: str, years: Sequence[int]) -> Column:
+    """Pick-up within the requested years, as plain range bounds the Parquet scan can use."""
+    return _bounds(pickup, years, 1)
+
+
 def clean(df: DataFrame, colour: str, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Kept trips of the given years with all input columns plus the five measures."""
     pickup, dropoff = time_columns(colour)
-    dropoff_bounds = None
-    for y in years:
-        c = (F.col(dropoff) >= _ts(f"{y}-01-01 00:00:00")) & (F.col(dropoff) < _ts(f"{y + 1}-01-02 00:00:00"))
-        dropoff_bounds = c if dropoff_bounds is None else dropoff_bounds | c
-    scoped = df.filter(pickup_year_bounds(pickup, years) & dropoff_bounds)
+    scoped = df.filter(pickup_year_bounds(pickup, years) & _bounds(dropoff, years, 2))
     measured = with_measures(scoped, pickup, dropoff, F.year(pickup))
     keep = None
     for cond in rule_conditions(pickup, dropoff).values():
@@ -105,14 +117,14 @@ def clean_and_write(df: DataFrame, colour: str, output_root: str,
 
     The datasets are ``<colour>_taxi/year=<Y>`` folders written with dynamic
     partition overwrite, so each year is replaced on its own and other
-    years stay.  The input row count is observed during the same scan.
+    years stay.  The input row count comes from a separate count, which
+    Parquet answers from file footers, so the cleaning scan keeps its
+    pushed-down year bounds.
     """
-    obs = Observation(f"{colour}_input")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("input_rows"))
+    rows = df.count()
     path = f"{output_root.rstrip('/')}/{colour}_taxi"
-    (clean(observed, colour, years).write.mode("overwrite")
+    (clean(df, colour, years).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
-    rows = int(obs.get["input_rows"])
     log.info("cleaned %s trips: %d input rows", colour, rows)
     return CleaningRun(colour, rows, path)
 
