@@ -400,17 +400,22 @@ def listings_refine_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ingestion_days(listings: DataFrame) -> list[str]:
-    """Calendar days of ingestion in ascending order (bounded by the calendar)."""
-    day = F.to_date("ingestion_timestamp")
-    return [r[0].isoformat() for r in listings.select(day.alias("d")).distinct().orderBy("d").collect() if r[0]]
+def ingestion_days(listings: DataFrame) -> list[tuple[str, list]]:
+    """Calendar days of ingestion in ascending order, each with the scrape dates it delivers.
+
+    One aggregate; its size is bounded by the calendar (days x scrape dates).
+    """
+    day = F.to_date("ingestion_timestamp").alias("d")
+    per_day = (listings.select(day, "scraped_date").where(F.col("d").isNotNull())
+               .groupBy("d").agg(F.collect_set("scraped_date").alias("dates")).orderBy("d").collect())
+    return [(r.d.isoformat(), list(r.dates)) for r in per_day]
 
 
 def upsert_by_ingestion_day(spark: SparkSession, listings: DataFrame, target: str) -> DataFrame:
     """Merge the rows of each ingestion day, in order, into the deduplicated target."""
     day = F.to_date("ingestion_timestamp")
-    for d in ingestion_days(listings):
-        loads.merge_batch(spark, target, listings.filter(day == F.lit(d).cast("date")))
+    for d, dates in ingestion_days(listings):
+        loads.merge_batch(spark, target, listings.filter(day == F.lit(d).cast("date")), touched=dates)
     return spark.read.parquet(target).select(*model.LISTING_COLUMNS)
 
 
