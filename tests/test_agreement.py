@@ -121,3 +121,19 @@ def test_approx_listing_mart_within_bounds(spark, data_root):
             assert _rank_ok(r.approx_median_active_price, prices, 0.5, 0.01)
         else:
             assert r.approx_median_active_price is None
+
+
+@pytest.mark.parametrize("job,key", [(listings.dim_host, "host_id"), (listings.dim_property, "listing_id"),
+                                     (listings.dim_suburb, "suburb_name")])
+def test_dimension_versions_never_overlap(spark, data_root, job, key):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    dim = job(spark, os.path.join(data_root, "odd"))
+    w = Window.partitionBy(key).orderBy("valid_from")
+    nxt = F.lead("valid_from").over(w)
+    bad = dim.withColumn("_next", nxt).where(
+        (F.col("_next").isNotNull() & (F.col("valid_to") != F.col("_next")))
+        | (F.col("_next").isNull() & F.col("valid_to").isNotNull())
+        | (F.col("valid_from") >= F.coalesce("valid_to", F.lit("9999-01-01").cast("timestamp_ntz"))))
+    assert bad.count() == 0
+    assert dim.where(F.col("valid_to").isNull()).groupBy(key).count().where("count > 1").count() == 0
