@@ -61,11 +61,10 @@ LGA_SUBURB_HISTORY_SQL = _history("nsw_lga_suburb", "suburb_name", ["lga_name"],
 CENSUS_G02_HISTORY_SQL = _history("census_lga_g02", "lga_code_2016", G02_ATTRS, "ingestion_timestamp",
                                   ["ingestion_timestamp"])
 CENSUS_G01_HISTORY_SQL = _history("census_lga_g01", "lga_code_2016", AGE_BANDS, "ingestion_timestamp")
-_G01_ALL = "* EXCLUDE (lga_code_2016, ingestion_timestamp)"
-CENSUS_G01_FULL_HISTORY_SQL = f"""
-SELECT * EXCLUDE (rn),
+CENSUS_G01_FULL_HISTORY_SQL = """
+SELECT * EXCLUDE (rn, updated_at),
        md5(concat_ws('|', CAST(lga_code_2016 AS VARCHAR), strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'))) AS scd_id,
-       updated_at AS valid_from,
+       updated_at, updated_at AS valid_from,
        lead(updated_at) OVER (PARTITION BY lga_code_2016 ORDER BY updated_at) AS valid_to
 FROM (SELECT *, ingestion_timestamp AS updated_at,
              row_number() OVER (PARTITION BY lga_code_2016, ingestion_timestamp) AS rn
