@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import as_midnight, nan_to_null, parse_dmy_date, strip_text, upper_trim
 from rivulet.operators.asof import attach_as_of, lookup_as_of, range_join_as_of
 from rivulet.operators.history import backdate_first_versions, history_backfill, history_step
+from rivulet.session import work_root
 
 LISTING_COLUMNS = (
     "listing_id", "scrape_id", "scraped_date", "host_id", "host_name", "host_since",
@@ -175,7 +176,8 @@ def build_fact(staged: DataFrame, host: DataFrame, prop: DataFrame, suburb: Data
 
     Host attributes and the host's area are resolved on the distinct
     ``(host, day)`` pairs, a table of hosts x scrape days: the busiest host
-    becomes one row per day there.  The suburb lookup is small and is
+    becomes one row per day there, and the table is checkpointed so the
+    facts are scanned for it once.  The suburb lookup is small and is
     broadcast after a size check.  Property attributes join the facts
     directly with a month-bucketed range join, since listing ids carry no
     skew.  The facts are then shuffled twice (by listing, by host); the
@@ -183,8 +185,10 @@ def build_fact(staged: DataFrame, host: DataFrame, prop: DataFrame, suburb: Data
     is small and otherwise has its skewed partitions split.  Unmatched facts
     keep NULL attributes; none is dropped.
     """
+    work_root(staged.sparkSession)
     facts = staged.withColumn("_t", as_midnight("scraped_date"))
-    host_days = facts.select("host_id", "_t").where(F.col("host_id").isNotNull()).distinct()
+    # Materialised once: the host matching reads it three times (probes, time bounds, join back).
+    host_days = facts.select("host_id", "_t").where(F.col("host_id").isNotNull()).distinct().checkpoint()
     h = attach_as_of(host_days, host, ["host_id"], ["host_id"], "_t",
                      {"host_is_superhost": "host_is_superhost", "host_neighbourhood": "host_neighbourhood"})
     h = lookup_as_of(h, suburb, ["host_neighbourhood"], ["suburb_name"], "_t",
