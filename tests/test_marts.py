@@ -58,3 +58,37 @@ def test_host_area_revenue_counts_inactive_hosts(spark):
     r = mart_host_neighbourhood(spark.createDataFrame(rows, FACT_SCHEMA)).collect()[0]
     assert r.distinct_host_count == 2 and r.estimated_revenue == 100.0
     assert r.avg_estimated_revenue_per_host == 50.0
+
+
+def _dim(spark, rows, schema):
+    return spark.createDataFrame(rows, schema + ", scd_id string, updated_at timestamp_ntz, "
+                                 "valid_from timestamp_ntz, valid_to timestamp_ntz")
+
+
+def test_tied_listing_types_both_reported(spark):
+    from rivulet.plans.listings.analyses import best_listing_type
+    d = dt.date(2021, 3, 1)
+    rows = [fact_row(d, 1, 1, 100.0, a30=10.0), fact_row(d, 2, 2, 100.0, a30=10.0)]
+    rows = [r[:16] + (("House",) if i == 0 else ("Unit",)) + r[17:] for i, r in enumerate(rows)]
+    got = best_listing_type(spark.createDataFrame(rows, FACT_SCHEMA)).collect()
+    assert sorted(r.property_type for r in got) == ["House", "Unit"]
+    assert {r.number_of_stays_ranking for r in got} == {1}
+
+
+def test_mortgage_cover_yes_no_and_missing_census(spark):
+    from rivulet.plans.listings.analyses import mortgage_cover
+    d = dt.date(2021, 3, 1)
+    # made-up hosts: A earns 20 x 100 x 12 months, B earns little, C lives where no census row exists
+    rows = []
+    for month in range(1, 13):
+        day = dt.date(2021, month, 1)
+        rows += [fact_row(day, 1, 1, 100.0, a30=10.0, area="A"), fact_row(day, 2, 2, 1.0, a30=29.0, area="A"),
+                 fact_row(day, 3, 3, 100.0, a30=10.0, area="C")]
+    t = dt.datetime(2021, 1, 1)
+    lga = _dim(spark, [("1", "A", "x", t, t, None), ("3", "C", "y", t, t, None)], "lga_code string, lga_name string")
+    med = _dim(spark, [("1", 40.0, 1000.0, "z", t, t, None)],
+               "lga_code string, median_age_persons double, median_mortgage_repay_monthly double")
+    got = sorted((r.has_median_mortgage_repay_annualised_covered, round(r.percent, 6))
+                 for r in mortgage_cover(spark.createDataFrame(rows, FACT_SCHEMA), lga, med).collect())
+    third = round(100 / 3, 6)
+    assert got == [("no", third), ("no", third), ("yes", third)]
