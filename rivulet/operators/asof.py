@@ -44,7 +44,8 @@ def _bucketed_versions(versions: DataFrame, version_keys: Sequence[str], kk: lis
                             F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
                             *[F.col(src).alias(dst) for src, dst in attrs.items()])
             .crossJoin(F.broadcast(bounds))
-            .where((F.col("_vf") <= F.col("_hi")) & (vt > F.col("_lo")))
+            # Empty or inverted intervals can never match (and would make an invalid sequence).
+            .where((F.col("_vf") <= F.col("_hi")) & (vt > F.col("_lo")) & (F.col("_vf") < vt))
             .withColumn("_b", F.explode(F.sequence(
                 F.trunc(F.to_date(F.greatest("_vf", "_lo")), "month"),
                 F.trunc(F.to_date(F.least(vt, F.col("_hi"))), "month"),

@@ -81,3 +81,12 @@ def test_lookup_join_and_its_fallback_agree_with_brute_force(spark):
     for limit in (1000, 3):
         got = lookup_as_of(f, v, ["k"], ["k"], "t", {"attr": "attr"}, max_rows=limit)
         assert sorted(((r.id, r.attr) for r in got.collect()), key=lambda x: (x[0], x[1] or "")) == want
+
+
+def test_empty_and_inverted_versions_are_ignored(spark):
+    versions = [(1, ts(3, 1), ts(2, 1), "inverted"), (1, ts(2, 1), ts(2, 1), "empty"), (1, ts(1, 1), None, "ok")]
+    facts = [(1, 1, ts(2, 1)), (2, 1, ts(2, 15))]
+    f, v = spark.createDataFrame(facts, FACTS), spark.createDataFrame(versions, VERSIONS)
+    for fn in (attach_as_of, range_join_as_of):
+        got = fn(f, v, ["k"], ["k"], "t", {"attr": "attr"})
+        assert sorted((r.id, r.attr) for r in got.collect()) == [(1, "ok"), (2, "ok")]
