@@ -49,14 +49,17 @@ def build_session(master: str | None = None, app_name: str = "rivulet",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset a new
-    folder is made and registered, which is only right for local runs.
+    Reads ``spark.checkpoint.dir`` from the session.  When it is unset, a
+    local session (tests, a laptop) gets a new folder of its own; a cluster
+    session must name shared storage, so it is refused.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, object store) for cluster runs")
         root = tempfile.mkdtemp(prefix="rivulet-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
