@@ -79,9 +79,15 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, **opt
     return joined.select(*cols)
 
 
-def read_json_documents(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """JSON files with the schema inferred by a distributed pass over every record."""
-    return spark.read.option("multiLine", str(multi_line).lower()).option("samplingRatio", "1.0").json(path)
+def read_json_documents(spark: SparkSession, path: str, multi_line: bool = False,
+                        recursive: bool = False) -> DataFrame:
+    """JSON files with the schema inferred by a distributed pass over every record.
+
+    ``multi_line`` reads one document per file; ``recursive`` descends into
+    sub-folders (partition folders are then not turned into columns).
+    """
+    return (spark.read.option("multiLine", str(multi_line).lower()).option("samplingRatio", "1.0")
+            .option("recursiveFileLookup", str(recursive).lower()).json(path))
 
 
 def schema_rows(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -60,6 +60,8 @@ def test_landing_replaces_only_the_run_partitions(spark, scratch):
     assert back.count() == 3
     assert {r.month for r in back.collect()} == {"03", "04"}
     assert run_partitions("2024-03-05 07:00:00", "day") == {"year": "2024", "month": "03", "day": "05"}
+    assert run_partitions("2024-03-05 07:08:09", "second")["second"] == "09"
+    assert run_partitions("2024-03-05 07:00:00", None) == {}
 
 
 def test_review_chunks_gzip_and_rerun_replaces(spark, scratch):
