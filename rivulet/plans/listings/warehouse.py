@@ -23,6 +23,8 @@ from rivulet.sinks.tables import (
     delete_insert_partitions,
     insert_overwrite_partitions,
     partition_values,
+    path_exists,
+    replace_table,
     write_table,
 )
 
@@ -195,7 +197,44 @@ class ListingsWarehouse:
             report = row if report is None else report.unionByName(row)
         return report.withColumn("passed", F.col("violations") == 0)
 
-    # ------------------------------------------------------------ whole run
+    # ------------------------------------------------------------ whole runs
+    LOOKUP_HISTORIES = ("lga_snapshot", "suburb_snapshot", "census_1_snapshot", "census_2_snapshot")
+
+    def run_daily(self, raw: dict[str, DataFrame], run_time: str, look_back: int = 3) -> DataFrame:
+        """A later daily run on a warehouse that :meth:`run` built; returns the area mart.
+
+        Only listings rows ingested by ``run_time`` take part.  The scrape rows
+        of the run date are folded into the host and property histories
+        (earlier dates are not revisited, as a daily snapshot does), the
+        lookup histories and all dimensions are rebuilt, the fact's look-back
+        partitions are replaced, and the marts and data tests are rebuilt.
+        Running the same day again leaves every table as it was.
+        """
+        if not run_time:
+            raise ValueError("run_time is required")
+        self.load_raw(raw)
+        listings = self.listings(run_time)
+        run_date = run_time[:10]
+        steps = {"host_snapshot": model.host_history_step, "property_snapshot": model.property_history_step}
+
+        def fold(name: str) -> None:
+            path = self.path("snapshots", name)
+            previous = self.read("snapshots", name) if path_exists(self.spark, path) else None
+            replace_table(self.spark, steps[name](previous, listings, run_date), path)
+
+        _concurrently([lambda n=n: fold(n) for n in steps]
+                      + [lambda n=n: self.build_history(n, run_time) for n in self.LOOKUP_HISTORIES])
+
+        def rebuild(name: str) -> None:
+            history, builder = self.DIMENSIONS[name]
+            self.write(builder(self.read("snapshots", history)), "warehouse", name)
+
+        _concurrently([lambda n=n: rebuild(n) for n in self.DIMENSIONS])
+        self.refresh_fact_insert_overwrite(run_time, look_back)
+        self.build_marts()
+        self.write(self.data_tests(run_time), "datamart", "data_tests")
+        return self.read("datamart", "dm_listing_neighbourhood")
+
     def run(self, raw: dict[str, DataFrame], run_time: str) -> DataFrame:
         """One warehouse run for ``run_time`` on this root; returns the area mart.
 

@@ -84,3 +84,27 @@ def test_rerun_after_a_stop_gives_the_same_tables(spark, scratch):
 
     assert rows_of(wh.fact()) == rows_of(clean.fact())
     assert wh.read("snapshots", "host_snapshot").count() == clean.read("snapshots", "host_snapshot").count()
+
+
+def test_daily_run_after_a_full_build_equals_a_full_build(spark, scratch):
+    data = inputs(spark, rows())
+    daily = ListingsWarehouse(spark, os.path.join(scratch, "daily"))
+    daily.run(data, "2021-04-14 20:30:00")
+    assert {r.scraped_date.day for r in daily.fact().collect()} == {1, 2}
+    daily.run_daily(data, RUN_DAY)
+    before = {n: _rows(daily.read(layer, n)) for layer, n in TABLES}
+    daily.run_daily(data, RUN_DAY)
+    assert {n: _rows(daily.read(layer, n)) for layer, n in TABLES} == before
+    full = ListingsWarehouse(spark, os.path.join(scratch, "full"))
+    full.run(data, RUN_DAY)
+    for layer, name in TABLES:
+        assert _rows(daily.read(layer, name)) == _rows(full.read(layer, name)), name
+
+
+RUN_DAY = "2021-04-15 20:30:00"
+TABLES = [("snapshots", "host_snapshot"), ("warehouse", "dim_property"), ("warehouse", "facts_listings"),
+          ("datamart", "dm_listing_neighbourhood"), ("datamart", "data_tests")]
+
+
+def _rows(df):
+    return sorted(repr(r) for r in df.select(*sorted(df.columns)).collect())
