@@ -71,7 +71,10 @@ def fold_into_host_history(batch: DataFrame, store: HistoryStore) -> None:
 
 def stream_host_history(spark: SparkSession, source_dir: str, schema: StructType | str,
                         history_path: str, checkpoint: str) -> DataFrame:
-    """Fold newly landed listing files into the host history as they arrive; returns the history."""
+    """Fold newly landed listing files (in any sub-folder, e.g. one per scrape date) into the host history.
+
+    Returns the history once every landed file is processed.
+    """
     store = HistoryStore(spark, history_path, ["host_id"], listings_model.HOST_ATTRS)
 
     def fold(batch: DataFrame, _batch_id: int) -> None:
@@ -81,8 +84,8 @@ def stream_host_history(spark: SparkSession, source_dir: str, schema: StructType
         finally:
             batch.unpersist()
 
-    query = (spark.readStream.schema(schema).parquet(source_dir).writeStream
-             .foreachBatch(fold).option("checkpointLocation", checkpoint)
+    query = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_dir)
+             .writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
     return store.read()
