@@ -48,35 +48,37 @@ def read_csv_declared(spark: SparkSession, path: str | Sequence[str], schema: St
     return spark.read.options(**opts).schema(schema).csv(paths)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, extra_columns: int | None = None,
+                       **options: str) -> DataFrame:
     """A folder of CSV files whose column order differs per file, aligned by header name.
 
-    Every file is read without header as positional text, tagged with its
-    path.  The header row of each file (the row whose values are exactly the
-    expected names, compared without case) gives that file's column order;
-    data rows are joined to it by path and each declared column takes the
-    value at its position, then is cast to its declared type.  One pass, no
-    per-file driver work; header-only files contribute no rows.
+    Every file is read without header as positional text (with room for
+    ``extra_columns`` undeclared columns, default as many as declared),
+    tagged with its path.  The header row of each file is the row holding
+    every declared name (compared without case); it gives each name's
+    position in that file.  Data rows are joined to their file's positions
+    and each declared column takes the cell at its position, cast to its
+    declared type.  One pass, no per-file driver work; header-only files
+    contribute no rows.
     """
-    names = [f.name for f in schema.fields]
-    width = len(names)
+    names = [f.name.lower() for f in schema.fields]
+    width = len(names) + (len(names) if extra_columns is None else extra_columns)
     pos = [f"_c{i}" for i in range(width)]
     raw = (spark.read.options(**{**CSV_READ_OPTIONS, "header": "false", **options})
            .schema(text_schema(pos)).csv(path)
-           .withColumn("_path", F.col("_metadata.file_path")))
-    lowered = [n.lower() for n in names]
+           .select(F.col("_metadata.file_path").alias("_path"), F.array(*pos).alias("_cells")))
+    lowered = F.transform("_cells", lambda c: F.lower(c))
     is_header = None
-    for c in pos:
-        cond = F.lower(F.col(c)).isin(lowered)
+    for n in names:
+        cond = F.array_contains(lowered, n)
         is_header = cond if is_header is None else is_header & cond
-    headers = raw.where(is_header).select("_path", *[F.lower(F.col(c)).alias(f"_h{i}") for i, c in enumerate(pos)])
-    rows = raw.where(~F.coalesce(is_header, F.lit(False)))
+    raw = raw.withColumn("_is_header", F.coalesce(is_header, F.lit(False)))
+    headers = raw.where("_is_header").select(
+        "_path", *[F.array_position(lowered, n).cast("int").alias(f"_p{i}") for i, n in enumerate(names)])
+    rows = raw.where(~F.col("_is_header")).select("_path", "_cells")
     joined = rows.join(broadcast_if_small(headers), "_path", "inner")
-    cols = []
-    for f in schema.fields:
-        value = F.coalesce(*[F.when(F.col(f"_h{i}") == f.name.lower(), F.col(c)) for i, c in enumerate(pos)])
-        cols.append(value.cast(f.dataType).alias(f.name))
-    return joined.select(*cols)
+    return joined.select(*[F.try_element_at("_cells", F.col(f"_p{i}")).cast(f.dataType).alias(f.name)
+                           for i, f in enumerate(schema.fields)])
 
 
 def read_json_documents(spark: SparkSession, path: str, multi_line: bool = False,

@@ -44,9 +44,10 @@ def test_csv_by_header_aligns_columns_and_skips_header_only_files(spark, scratch
     open(os.path.join(folder, "a.csv"), "w").write("ID,Name\n1,x\n2,y\n")
     open(os.path.join(folder, "b.csv"), "w").write("name,id\nz,3\n")
     open(os.path.join(folder, "c.csv"), "w").write("id,name\n")
+    open(os.path.join(folder, "d.csv"), "w").write("note,name,id\nhello,w,4\n")
     schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
     got = sorted(tuple(r) for r in read_csv_by_header(spark, folder, schema).collect())
-    assert got == [(1, "x"), (2, "y"), (3, "z")]
+    assert got == [(1, "x"), (2, "y"), (3, "z"), (4, "w")]
 
 
 def test_landing_replaces_only_the_run_partitions(spark, scratch):
