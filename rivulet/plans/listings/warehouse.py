@@ -231,8 +231,8 @@ class ListingsWarehouse:
 
         _concurrently([lambda n=n: rebuild(n) for n in self.DIMENSIONS])
         self.refresh_fact_insert_overwrite(run_time, look_back)
-        self.build_marts()
-        self.write(self.data_tests(run_time), "datamart", "data_tests")
+        _concurrently([self.build_marts,
+                       lambda: self.write(self.data_tests(run_time), "datamart", "data_tests")])
         return self.read("datamart", "dm_listing_neighbourhood")
 
     def run(self, raw: dict[str, DataFrame], run_time: str) -> DataFrame:
@@ -247,8 +247,10 @@ class ListingsWarehouse:
         self.load_raw(raw)
         self.build_dimensions(run_time)
         self.build_fact_full(run_time)
-        self.build_marts()
-        report = self.write(self.data_tests(run_time), "datamart", "data_tests")
+        tests: list[DataFrame] = []
+        _concurrently([self.build_marts,
+                       lambda: tests.append(self.write(self.data_tests(run_time), "datamart", "data_tests"))])
+        report = tests[0]
         for r in report.where(~F.col("passed")).collect():
             log.warning("data test %s failed with %d violations", r.test_name, r.violations)
         return self.read("datamart", "dm_listing_neighbourhood")
