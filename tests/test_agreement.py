@@ -32,6 +32,8 @@ CASES = [
     (listings.warehouse_data_tests, lsql.WAREHOUSE_DATA_TESTS_SQL),
     (listings.fact_listings_insert_overwrite, lsql.FACT_AFTER_LOOKBACK_REFRESH_SQL),
     (listings.listings_refine_stamp, lsql.REFINED_LISTINGS_SQL),
+    (listings.listing_price_outliers, lsql.LISTING_PRICE_OUTLIERS_SQL),
+    (trips.trip_payment_mix, tsql.TRIP_PAYMENT_MIX_SQL),
     (trips.clean_trips_yellow, tsql.CLEAN_YELLOW_TRIPS_SQL),
     (trips.clean_trips_green, tsql.CLEAN_GREEN_TRIPS_SQL),
     (trips.trip_rule_rejections, tsql.TRIP_RULE_REJECTIONS_SQL),
