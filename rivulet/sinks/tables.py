@@ -52,9 +52,12 @@ def drop_partitions(spark: SparkSession, path: str, column: str, values: Iterabl
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Write a Parquet table; an overwrite replaces the whole table whatever the session default."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
+        if mode == "overwrite":
+            w = w.option("partitionOverwriteMode", "static")
     w.parquet(path)
 
 
