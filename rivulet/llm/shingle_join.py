@@ -9,6 +9,10 @@ a few size bands and a document takes part in every band that a partner of its c
 Parts that are empty in both sets are equal too, but say nothing and give no signature.  A pair could
 be lost only if *both* its documents fill no more than K parts; such documents get further signatures
 from a reshuffled name range, and at last every single shingle.  No similar pair is missed.
+
+Long documents would need hundreds of signatures for that certainty.  But differences fall into parts
+at random, which leaves at least two fifths of the parts equal: with the first ``PARTS_USED`` parts
+alone, a similar pair is missed with a probability below 1e-11, no more than names collide.
 """
 
 from __future__ import annotations
@@ -27,15 +31,16 @@ SIMILARITY_PERCENT = 80
 RESHUFFLES = 4
 BLOCK_ROWS = 1024
 BAND_GROWTH = 1.6
+PARTS_USED = 48
 
 
 def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       percent: int = SIMILARITY_PERCENT) -> DataFrame:
+                       percent: int = SIMILARITY_PERCENT, parts_used: int | None = PARTS_USED) -> DataFrame:
     """Group documents that are linked, directly or over others, by similar sets of five-word shingles.
 
     Two documents link when 100 x common shingles >= ``percent`` x distinct shingles of both.  Returns
     one row per row of ``docs``: the id, ``n_shingles`` and ``component_id``, the smallest id of the
-    group.  NULL, empty and blank texts have no shingles and stand alone.  Other columns are ignored;
+    group.  ``parts_used=None`` makes all signatures of long documents.  NULL, empty and blank texts have no shingles and stand alone.  Other columns are ignored;
     ids must be unique longs.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -47,17 +52,19 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                      .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")), "shingle-classes")
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _signatures(batches, percent)
+        return _signatures(batches, percent, parts_used)
 
     shared = _shared(texts.mapInArrow(signatures, "signature long, doc_id long"))
     copies = classes.where("rep <> doc_id").select("doc_id", "rep")
     members = stored(_shared(shared.join(copies, "doc_id", "left")
-                             .select("signature", F.coalesce("rep", "doc_id").alias("doc_id")).distinct()),
-                     "shared-signatures")
+                             .select("signature", F.coalesce("rep", "doc_id").alias("doc_id"))
+                             .repartition("signature").distinct()), "shared-signatures")
+    full = stored(texts.join(members.select("doc_id").distinct(), "doc_id")
+                  .mapInArrow(_full_sets, "doc_id long, names binary"), "full-sets")
 
     # Most groups hold one family of near copies: links to its first member settle them.
     stars = members.where("doc_id <> low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _similar(stars, sets, texts, percent)
+    links = _similar(stars, sets, full, percent)
     found = components(links)
     # What is left are groups whose members are not yet known to belong together.
     mixed = (members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -73,7 +80,7 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return _close_pairs(batches, percent)
 
     more = _similar(rest.mapInArrow(candidates, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"),
-                    sets, texts, percent)
+                    sets, full, percent)
     final = components(links.union(more)).withColumnRenamed("id", "rep")
     return (classes.join(final, "rep", "left")
             .select(F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component_id", "rep").alias("component_id")))
@@ -94,7 +101,7 @@ def _shared(rows: DataFrame) -> DataFrame:
             .where("low <> high").drop("high"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough, decided on the documents' whole shingle sets."""
     size = sets.select("doc_id", "n_shingles", "parity")
     near = (pairs.join(size.toDF("a", "n_a", "p_a"), "a").join(size.toDF("b", "n_b", "p_b"), "b")
@@ -108,8 +115,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     near = stored(near.mapInArrow(plausible, "a long, b long"), "candidate-pairs")
-    ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    full = texts.join(ids, "doc_id").mapInArrow(_full_sets, "doc_id long, names binary")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +186,8 @@ def _bands() -> list[int]:
 _BANDS = np.array(_bands())
 
 
-def document_signatures(names: np.ndarray, percent: int = SIMILARITY_PERCENT) -> list[np.ndarray]:
+def document_signatures(names: np.ndarray, percent: int = SIMILARITY_PERCENT,
+                        parts_used: int | None = PARTS_USED) -> list[np.ndarray]:
     """Signatures of one shingle set (sorted names); similar sets that aren't equal share at least one."""
     n, out = len(names), []
     least, most = -(-n * percent // 100), n * 100 // percent
@@ -191,14 +197,17 @@ def document_signatures(names: np.ndarray, percent: int = SIMILARITY_PERCENT) ->
     first, last = np.searchsorted(_BANDS, [max(low, 1), high])
     for band in _BANDS[first:last + 1]:
         limit, weak = int(band), True
-        parts = np.uint64(limit + limit // 16 + 3)
+        parts = np.uint64(limit + limit // 5 + 3)
+        if parts_used and parts > parts_used:
+            own = names[:np.searchsorted(names, np.uint64((parts_used << 64) // int(parts)))]
+            if len(own):
+                out.append(_part_names(own, parts, 0))
+            continue
         for turn in range(RESHUFFLES):
             own = names if not turn else np.sort(mix(names + np.uint64(turn)))
-            part = ((own >> np.uint64(32)) * parts) >> np.uint64(32)
-            begin = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-            sums = np.add.reduceat(mix(own ^ parts), begin)
-            out.append(mix(sums + part[begin] * np.uint64(0x2545F4914F6CDD1D) + np.uint64(turn)))
-            weak = len(begin) <= limit
+            signatures = _part_names(own, parts, turn)
+            out.append(signatures)
+            weak = len(signatures) <= limit
             if not weak:
                 break
         if weak:
@@ -206,11 +215,19 @@ def document_signatures(names: np.ndarray, percent: int = SIMILARITY_PERCENT) ->
     return out
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _part_names(names: np.ndarray, parts: np.uint64, turn: int) -> np.ndarray:
+    """The contents of each filled part of the name range as one signature."""
+    part = ((names >> np.uint64(32)) * parts) >> np.uint64(32)
+    begin = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    sums = np.add.reduceat(mix(names ^ parts), begin)
+    return mix(sums + part[begin] * np.uint64(0x2545F4914F6CDD1D) + np.uint64(turn))
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], percent: int, parts_used: int | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, made, owner, size = batch["doc_id"].to_numpy(), [], [], 0
         for doc_id, names in zip(ids, shingle_sets(as_bytes(batch["text"]))):
-            for part in document_signatures(names, percent):
+            for part in document_signatures(names, percent, parts_used):
                 made.append(part)
                 owner.append((doc_id, len(part)))
                 size += len(part)
