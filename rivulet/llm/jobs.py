@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, language, line_spread, mixture, shingle_join, token_files
+from rivulet.llm import bpe, language, line_spread, mixture, repeats, shingle_join, token_files
 from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
 
@@ -56,3 +56,9 @@ def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFr
     """Documents after lines that at least ten sources share are removed from all but the first."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return line_spread.remove_spread_lines(docs)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte counts and a digest of every document without the passages that occur earlier."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
