@@ -26,6 +26,7 @@ from rivulet.llm.components import stored
 
 LENGTH = 100
 ANCHOR = LENGTH // 4
+SIDE = (LENGTH - ANCHOR) // 2
 PIECE = 1 << 19
 
 
@@ -38,16 +39,29 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ignored.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    named = texts.mapInArrow(_anchored, "anchor long, stretch long, doc_id long, start int, n int, known boolean")
+    named = texts.mapInArrow(_anchored, "anchor long, stretch long, doc_id long, start int, n int, sides int")
     by_anchor = Window.partitionBy("anchor")
-    shared = (named.withColumn("low", F.min("stretch").over(by_anchor)).withColumn("high", F.max("stretch").over(by_anchor))
-              .withColumn("members", F.count("*").over(by_anchor)).where("members > 1 OR known"))
+    known = F.col("sides").isNull()
+    shared = named.withColumn("members", F.count("*").over(by_anchor)).where((F.col("members") > 1) | known)
     place = Window.partitionBy("anchor", "stretch").orderBy("doc_id", "start")
-    ranked = stored(shared.withColumn("copy", F.col("known") | (F.row_number().over(place) > 1))
-                    .where("copy OR low <> high").select("doc_id", "start", "n", "copy"), "repeated-stretches")
-
-    open_ends = ranked.where("NOT copy").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("stretches"))
-    single = texts.join(open_ends, "doc_id").mapInArrow(_positions, "name long, doc_id long, start int")
+    ranked = (shared.withColumn("copy", known | (F.row_number().over(place) > 1))
+              .withColumn("lead", F.shiftright("n", 8)).withColumn("n", F.when(known, F.col("n")).otherwise(F.col("n") % 256)))
+    # First of their kind: strings that reach right (or left) of the anchor matter only where another
+    # stretch agrees with this one for 50 bytes on that side.
+    for side, name in ((F.col("sides") % 65536, "right"), (F.shiftright("sides", 16), "left")):
+        same = Window.partitionBy("anchor", "copy", side)
+        ranked = ranked.withColumn(name, ~F.col("copy") & (F.count("*").over(same) > 1))
+    ranked = stored(ranked.where("copy OR right OR left").select("doc_id", "start", "n", "lead", "copy", "right", "left"),
+                    "repeated-stretches")
+
+    # Strings that start more than SIDE bytes before the anchor reach left, the others right.
+    middle = F.greatest(F.lit(0), F.least("n", F.col("lead") - SIDE))
+    begin, end = F.when(F.col("left"), 0).otherwise(middle), F.when(F.col("right"), F.col("n")).otherwise(middle)
+    open_ends = (ranked.where("NOT copy").select("doc_id", (F.col("start") + begin).alias("start"), (end - begin).alias("n"))
+                 .where("n > 0").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("stretches")))
+    # A left join here as below, so that both read one shuffle of the texts.
+    single = (texts.join(open_ends, "doc_id", "left").select("doc_id", "text", "stretches")
+              .mapInArrow(_positions, "name long, doc_id long, start int"))
     later = (single.withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("doc_id", "start")))
              .where("place > 1").select("doc_id", "start", F.lit(1).alias("n")))
     repeated = (ranked.where("copy").select("doc_id", "start", "n").union(later)
@@ -87,7 +101,9 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of neighbouring 100-byte strings with one anchor: its name and that of the stretch.
 
-    A stretch that repeats an earlier one of its document is ``known`` to be a copy.
+    ``sides`` holds 16 bits each of the names of the 50 bytes from the anchor's start and up to its end,
+    and ``n`` the number of strings plus 256 times the anchor's distance.  A stretch that repeats an
+    earlier one of its document is known to be a copy: it has no ``sides``, and a plain ``n``.
     """
     for batch in batches:
         for group in _pieces(batch):
@@ -122,9 +138,14 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             length = np.add.reduceat(last - first, rows) if len(rows) else rows
             name = names[anchor[first]]
             name[known] = mix(stretch[known] + start[known].astype(np.uint64) + ids[known].astype(np.uint64))
+            at = anchor[first[rows]]
+            right = span_names(sums, at, np.minimum(at + 2 * ANCHOR, ends[piece[rows]])) & np.uint64(0xFFFF)
+            left = span_names(sums, np.maximum(at - ANCHOR, begins[piece[rows]]), at + ANCHOR) & np.uint64(0x7FFF)
+            sides = (right + (left << np.uint64(16))).astype(np.int32)
+            length += np.where(known[rows], 0, (at - first[rows]) * 256)
             yield pa.record_batch([signed(name[rows]), signed(stretch[rows]), ids[rows], start[rows].astype(np.int32),
-                                   length.astype(np.int32), pa.array(known[rows])],
-                                  ["anchor", "stretch", "doc_id", "start", "n", "known"])
+                                   length.astype(np.int32), pa.array(sides, mask=known[rows])],
+                                  ["anchor", "stretch", "doc_id", "start", "n", "sides"])
 
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
