@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, language, line_spread, mixture, repeats, shingle_join, token_files
+from rivulet.llm import bpe, language, line_spread, mixture, nearest, repeats, shingle_join, token_files, vector_links
 from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
 
@@ -62,3 +62,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte counts and a digest of every document without the passages that occur earlier."""
     left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest vectors of every vector whose id is divisible by 100, over all vectors."""
+    return nearest.nearest_vectors(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.9."""
+    return vector_links.linked_vectors(read_table(spark, data_dir, "embeddings"))
