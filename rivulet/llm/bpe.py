@@ -23,7 +23,7 @@ from rivulet.llm.arrays import byte_groups
 
 #: The split pattern of the vocabularies this module reads.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_CACHED = 1_000_000
+MAX_CACHED = 600_000
 
 
 def byte_characters() -> str:
@@ -116,9 +116,9 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(shared.value)
         lengths = token_lengths(shared.value) if offsets_col else None
-        for batch in batches:
-            texts, at = batch[text_col].to_pylist(), 0
-            for group in byte_groups(texts):
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
+            at = 0
+            for group in byte_groups(batch[text_col].to_pylist()):
                 ids = [np.frombuffer(encode(t or ""), "<u4").view(np.int32) for t in group]
                 bounds = np.cumsum([0] + [len(i) for i in ids], dtype=np.int32)
                 new = [pa.ListArray.from_arrays(bounds, np.concatenate(ids))]
