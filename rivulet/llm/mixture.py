@@ -16,7 +16,7 @@ from rivulet.llm.components import stored
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_PASSES = 3
 BLOCK_WORDS = 16
-SHARD_DOCS = 20_000
+SHARD_DOCS = 2_000
 
 
 def source_targets(sources: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
