@@ -23,7 +23,7 @@ from rivulet.llm.arrays import byte_groups
 
 #: The split pattern of the vocabularies this module reads.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_CACHED = 600_000
+MAX_CACHED = 500_000
 
 
 def byte_characters() -> str:

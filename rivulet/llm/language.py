@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.arrays import byte_groups
+from rivulet.llm.arrays import GROUP_BYTES, byte_groups
 
 #: First code point of each script range, in order; a range ends where the next one begins.
 SCRIPT_RANGES = [
@@ -124,9 +124,13 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, scores, allowed = shared.value
         known: dict[str, np.ndarray] = {}
-        for batch in batches:
-            predicted = label_texts(batch[text_col].to_pylist(), languages, scores, allowed, known)
-            yield pa.record_batch([*(batch[n] for n in names), *predicted], [*names, "lang_pred", "score", "spans"])
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
+            at = 0
+            for group in byte_groups(batch[text_col].to_pylist(), 2 * GROUP_BYTES):
+                part = batch.slice(at, len(group))
+                predicted = label_texts(group, languages, scores, allowed, known)
+                yield pa.record_batch([*(part[n] for n in names), *predicted], [*names, "lang_pred", "score", "spans"])
+                at += len(group)
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
     return docs.mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double",
