@@ -55,10 +55,11 @@ def model_from_json(path: str) -> str:
         return f.read()
 
 
-def text_encoder(definition: str) -> Callable[[str], bytes]:
+def text_encoder(definition: str, keep: bool = False) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian unsigned 32-bit integers.
 
-    Its caches live as long as the Python worker and are dropped when they hold too many entries.
+    With ``keep`` its caches live as long as the Python worker, which saves time and takes memory from
+    later jobs.  They are emptied when they hold too many entries.
     """
     import regex
     from tokenizers import Tokenizer
@@ -67,7 +68,7 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     key = ("bpe", hash(definition))
     if key not in holder:
         holder[key] = Tokenizer.from_str(definition).model, {}, {}
-    model, pieces, words = holder[key]
+    model, pieces, words = holder[key] if keep else (holder[key][0], {}, {})
     table, split = byte_characters(), regex.compile(SPLIT_PATTERN).findall
     tokenize, from_pieces, from_words = model.tokenize, pieces.__getitem__, words.__getitem__
 

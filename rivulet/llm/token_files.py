@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
         shard = TaskContext.get().partitionId()
         path = f"{folder}/{shard:06d}-{TaskContext.get().taskAttemptId()}"
-        encode, files, n_docs, n_tokens = text_encoder(shared.value), None, 0, 0
+        encode, files, n_docs, n_tokens = text_encoder(shared.value, keep=True), None, 0, 0
         width = 2 if max_id(shared.value) < 1 << 16 and end_id < 1 << 16 else 4
         end = end_id.to_bytes(4, "little")
         for batch in batches:
