@@ -131,7 +131,7 @@ def mart_host_neighbourhood(fact: DataFrame) -> DataFrame:
                       .alias("avg_estimated_revenue_per_host"))
 
 
-def approx_listing_mart(fact: DataFrame, lg_config_k: int = 12, accuracy: int = 10000) -> DataFrame:
+def approx_listing_mart(fact: DataFrame, lg_config_k: int = 14, accuracy: int = 10000) -> DataFrame:
     """Sketch-based monthly figures per listing area for dashboards over huge facts.
 
     HyperLogLog distinct counts (mergeable, a few kilobytes per group, exact

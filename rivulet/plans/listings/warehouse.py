@@ -51,6 +51,11 @@ def look_back_dates(run_time: str, days: int = 3) -> list[str]:
     return [(d - dt.timedelta(days=i)).isoformat() for i in range(days, -1, -1)]
 
 
+def _by_date(facts: DataFrame) -> DataFrame:
+    """Facts dealt out by scrape date before a write: about one file per date and target file size."""
+    return facts.hint("rebalance", F.col(FACT_PARTITION))
+
+
 class ListingsWarehouse:
     """Builds and refreshes the layered listings warehouse under ``root``."""
 
@@ -133,7 +138,7 @@ class ListingsWarehouse:
 
     def build_fact_full(self, run_time: str | None = None) -> DataFrame:
         """First run: every listings row of the run, whole table replaced."""
-        self.write(self.facts_of(self.listings(run_time)), "warehouse", FACT_TABLE, [FACT_PARTITION])
+        self.write(_by_date(self.facts_of(self.listings(run_time))), "warehouse", FACT_TABLE, [FACT_PARTITION])
         return self.fact()
 
     def refresh_fact_insert_overwrite(self, run_time: str, look_back: int = 3,
@@ -141,7 +146,7 @@ class ListingsWarehouse:
         """Replace the look-back partitions; listed dates without new rows end empty."""
         dates = look_back_dates(run_time, look_back)
         src = self.listings(run_time) if batch_listings is None else batch_listings
-        batch = self.facts_of(src.filter(F.col(FACT_PARTITION).cast("string").isin(dates)))
+        batch = _by_date(self.facts_of(src.filter(F.col(FACT_PARTITION).isin([dt.date.fromisoformat(d) for d in dates]))))
         insert_overwrite_partitions(self.spark, batch, self.path("warehouse", FACT_TABLE), FACT_PARTITION, dates)
         return self.fact()
 
@@ -150,7 +155,7 @@ class ListingsWarehouse:
         """Delete target rows whose date occurs in the batch, then insert the batch."""
         dates = look_back_dates(run_time, look_back)
         src = self.listings(run_time) if batch_listings is None else batch_listings
-        batch = self.facts_of(src.filter(F.col(FACT_PARTITION).cast("string").isin(dates)))
+        batch = _by_date(self.facts_of(src.filter(F.col(FACT_PARTITION).isin([dt.date.fromisoformat(d) for d in dates]))))
         delete_insert_partitions(self.spark, batch, self.path("warehouse", FACT_TABLE), FACT_PARTITION)
         return self.fact()
 

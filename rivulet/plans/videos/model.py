@@ -143,7 +143,7 @@ def video_days(records: DataFrame) -> DataFrame:
         F.sum("_records").cast("bigint").alias("records"))
 
 
-def distinct_videos_approx(records: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_videos_approx(records: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per country and day: exact record count and HyperLogLog distinct videos and channels.
 
     The sketches are mergeable (partial aggregation) and stay in exact

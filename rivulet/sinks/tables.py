@@ -1,20 +1,19 @@
 """Parquet tables addressed by path: replace, refresh partitions, delete+insert.
 
-Parquet has no ``MERGE`` or ``DELETE``.  A job that rewrites a table it also
+Parquet has no ``MERGE`` or ``DELETE``.  Whole tables are replaced by a
+finished new folder.  A job that rewrites partitions of a table it also
 reads first cuts the lineage with a reliable ``checkpoint()`` (files in the
-cluster's checkpoint folder, which survive the loss of any executor) and
-only then overwrites the path.
+cluster's checkpoint folder, which survive the loss of any executor).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.session import work_root
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,25 +51,53 @@ def drop_partitions(spark: SparkSession, path: str, column: str, values: Iterabl
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write a Parquet table; an overwrite replaces the whole table whatever the session default."""
-    w = df.write.mode(mode)
+    """Write a Parquet table; an overwrite replaces the whole table, or leaves it as it was.
+
+    New contents go to a folder beside the table and take its place only once they are complete, so a
+    write that fails partway leaves the old table readable, and ``df`` may read the table it replaces.
+    The replaced folder is removed if this process wrote it; otherwise it stays beside the table under
+    a name that Spark's readers skip.
+    """
+    spark = df.sparkSession
+    path = path.rstrip("/")
+    replaces = mode == "overwrite" and path_exists(spark, path)
+    target = _beside(path, "new") if replaces else path
+    w = df.write.mode("errorifexists" if replaces else mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
-        if mode == "overwrite":
-            w = w.option("partitionOverwriteMode", "static")
-    w.parquet(path)
+    w.parquet(target)
+    if replaces:
+        _take_place(spark, target, path)
+    _written_here.add(path)
+
+
+_written_here: set[str] = set()
+
+
+def _beside(path: str, label: str) -> str:
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/_{label}-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _take_place(spark: SparkSession, new: str, path: str) -> None:
+    """Rename ``new`` to ``path``, with the old folder put back if that fails."""
+    fs, current = _fs(spark, path)
+    old, fresh = _fs(spark, _beside(path, "replaced"))[1], _fs(spark, new)[1]
+    if not fs.rename(current, old):
+        raise OSError(f"{path} can't be replaced; the new contents are in {new}")
+    if not fs.rename(fresh, current):
+        fs.rename(old, current)
+        raise OSError(f"{path} was not replaced; the new contents are in {new}")
+    if path in _written_here:
+        fs.delete(old, True)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str,
                   partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite ``path`` with ``df`` even when ``df`` reads ``path`` itself.
 
-    The new contents are checkpointed first, so the overwrite never reads
-    the files it is deleting and a lost executor only re-runs tasks.
+    See :func:`write_table` for what happens when the write fails.
     """
-    work_root(spark)
-    if path_exists(spark, path):
-        df = df.checkpoint(eager=True)
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
 
