@@ -19,11 +19,10 @@ key puts that whole product in a single task.  Instead:
 3. for a key without skew (:func:`range_join_as_of`) the left rows join the
    bucketed versions directly, with the range as a residual of a left
    outer join;
-4. for a small lookup with few versions per key (:func:`lookup_as_of`) the
-   versions are broadcast after a size check and joined on the key with
-   the range as residual: each left row meets only its key's handful of
-   versions and nothing is shuffled.  Above the size limit it falls back
-   to the bucketed join.
+4. for a lookup with few versions per key (:func:`lookup_as_of`) the
+   versions are joined on the key with the range as residual: each left row
+   meets only its key's handful of versions.  The planner broadcasts the
+   lookup when its bytes allow.
 """
 
 from __future__ import annotations
@@ -34,7 +33,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import ts_far_future
-from rivulet.operators.joins import BROADCAST_MAX_ROWS
 
 
 def _bucketed_versions(versions: DataFrame, version_keys: Sequence[str], kk: list[str], bounds: DataFrame,
@@ -70,19 +68,16 @@ def range_join_as_of(left: DataFrame, versions: DataFrame, left_keys: Sequence[s
 
 def lookup_as_of(left: DataFrame, versions: DataFrame, left_keys: Sequence[str],
                  version_keys: Sequence[str], at: str, attrs: dict[str, str],
-                 valid_from: str = "valid_from", valid_to: str = "valid_to",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left rows with the version of a small lookup valid at ``left[at]``."""
+                 valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Left rows with the version valid at ``left[at]`` of a lookup with few versions per key."""
     kk = [f"_k{i}" for i in range(len(left_keys))]
     v = versions.select(*[F.col(c).alias(k) for c, k in zip(version_keys, kk)],
                         F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
                         *[F.col(src).alias(dst) for src, dst in attrs.items()])
-    if v.limit(max_rows + 1).count() > max_rows:
-        return range_join_as_of(left, versions, left_keys, version_keys, at, attrs, valid_from, valid_to)
     vt = F.coalesce(F.col("_vt"), ts_far_future())
     cond = [F.col(c) == F.col(k) for c, k in zip(left_keys, kk)]
     cond += [F.col("_vf") <= F.col(at), F.col(at) < vt]
-    return left.join(F.broadcast(v), cond, "left").select(*left.columns, *attrs.values())
+    return left.join(v, cond, "left").select(*left.columns, *attrs.values())
 
 
 def match_versions(probes: DataFrame, versions: DataFrame, probe_keys: Sequence[str],

@@ -15,7 +15,7 @@ row per ``(key, updated_at)`` and sets ``valid_to`` to the key's next
 folds one batch into a stored history.
 
 Choosing the row per ``(key, updated_at)`` is a ``min`` over a struct, which
-is a hash aggregate with map-side partial aggregation, so a key holding a
+is an aggregate with map-side partial aggregation, so a key holding a
 large share of the rows (a management company owning thousands of
 listings) collapses to one row per task before the shuffle.
 """
@@ -137,3 +137,21 @@ def backdate_first_versions(history: DataFrame, keys: Sequence[str]) -> DataFram
                 & (F.col("valid_from") == F.col("_key_first")))
     return (marked.withColumn("valid_from", F.when(backdate, ts_far_past()).otherwise(F.col("updated_at")))
             .drop("_first_day", "_key_first"))
+
+
+def merge_equal_versions(history: DataFrame, keys: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """Merge each key's consecutive versions with equal ``attrs`` (NULL equals NULL) into one.
+
+    A merged version runs from its first member's start to its last one's
+    end; ``version_count`` is the number of members.  A value that returns
+    after a change starts a version of its own.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
+    values = F.struct(*attrs)
+    changed = F.row_number().over(in_order).eqNullSafe(1) | ~values.eqNullSafe(F.lag(values).over(in_order))
+    marked = history.withColumn("_changed", changed.cast("int"))
+    numbered = marked.withColumn("_stretch", F.sum("_changed").over(in_order))
+    return (numbered.groupBy(*keys, *attrs, "_stretch")
+            .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"),
+                 F.count(F.lit(1)).alias("version_count"))
+            .drop("_stretch"))

@@ -30,16 +30,16 @@ def _warehouse(spark: SparkSession, data_dir: str, label: str) -> ListingsWareho
     return ListingsWarehouse(spark, run_dir(spark, label), sources)
 
 
-def _with_dimensions(spark: SparkSession, data_dir: str, label: str,
-                     names: tuple[str, ...] = ListingsWarehouse.FACT_DIMENSIONS) -> ListingsWarehouse:
+def warehouse_with_dimensions(spark: SparkSession, data_dir: str, label: str,
+                              names: tuple[str, ...] = ListingsWarehouse.FACT_DIMENSIONS) -> ListingsWarehouse:
     wh = _warehouse(spark, data_dir, label)
     wh.build_dimensions(None, names)
     return wh
 
 
-def _with_fact(spark: SparkSession, data_dir: str, label: str,
+def warehouse_with_fact(spark: SparkSession, data_dir: str, label: str,
                extra: tuple[str, ...] = ()) -> ListingsWarehouse:
-    wh = _with_dimensions(spark, data_dir, label, (*ListingsWarehouse.FACT_DIMENSIONS, *extra))
+    wh = warehouse_with_dimensions(spark, data_dir, label, (*ListingsWarehouse.FACT_DIMENSIONS, *extra))
     wh.build_fact_full()
     return wh
 
@@ -138,7 +138,7 @@ def property_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    wh = _with_dimensions(spark, data_dir, name, (name,))
+    wh = warehouse_with_dimensions(spark, data_dir, name, (name,))
     return wh.read("warehouse", name)
 
 
@@ -181,7 +181,7 @@ def listings_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_listings_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build of the point-in-time listings fact, partitioned by scrape date."""
-    return _with_fact(spark, data_dir, "fact_listings_full").fact()
+    return warehouse_with_fact(spark, data_dir, "fact_listings_full").fact()
 
 
 # Incremental scenario: the target was built from rows ingested before the
@@ -190,22 +190,22 @@ INCREMENTAL_CUT = "2021-09-10 00:00:00"
 INCREMENTAL_RUN = "2021-09-11 20:30:00"
 
 
-def _incremental_target(spark: SparkSession, data_dir: str, label: str) -> ListingsWarehouse:
-    wh = _with_dimensions(spark, data_dir, label)
-    before = wh.listings().filter(F.col("ingestion_timestamp") < F.lit(INCREMENTAL_CUT).cast("timestamp_ntz"))
-    wh.write(wh.facts_of(before), "warehouse", "facts_listings", ["scraped_date"])
+def fact_of_rows_before(spark: SparkSession, data_dir: str, label: str, cut: str) -> ListingsWarehouse:
+    """A warehouse whose fact holds the rows ingested before ``cut``."""
+    wh = warehouse_with_dimensions(spark, data_dir, label)
+    wh.write_fact(wh.listings().filter(F.col("ingestion_timestamp") < F.lit(cut).cast("timestamp_ntz")))
     return wh
 
 
 def fact_listings_insert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh by replacing the run's look-back partitions (empty ones dropped)."""
-    wh = _incremental_target(spark, data_dir, "fact_listings_insert_overwrite")
+    wh = fact_of_rows_before(spark, data_dir, "fact_listings_insert_overwrite", INCREMENTAL_CUT)
     return wh.refresh_fact_insert_overwrite(INCREMENTAL_RUN, 3, batch_listings=wh.listings())
 
 
 def fact_listings_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh by deleting the batch's dates from the target and inserting the batch."""
-    wh = _incremental_target(spark, data_dir, "fact_listings_delete_insert")
+    wh = fact_of_rows_before(spark, data_dir, "fact_listings_delete_insert", INCREMENTAL_CUT)
     return wh.refresh_fact_delete_insert(INCREMENTAL_RUN, 3, batch_listings=wh.listings())
 
 
@@ -246,7 +246,7 @@ def daily_replay_fact(wh: ListingsWarehouse, first_run: str, last_run: str, look
 
 def fact_listings_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after daily incremental runs over the scrape period; late rows miss their window."""
-    wh = _with_dimensions(spark, data_dir, "fact_listings_daily_replay")
+    wh = warehouse_with_dimensions(spark, data_dir, "fact_listings_daily_replay")
     return daily_replay_fact(wh, "2021-03-08 20:30:00", "2022-02-13 20:30:00", 3)
 
 
@@ -254,35 +254,35 @@ def fact_listings_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_listing_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs per listing area, published in the datamart layer."""
-    wh = _with_fact(spark, data_dir, "mart_listing_neighbourhood")
+    wh = warehouse_with_fact(spark, data_dir, "mart_listing_neighbourhood")
     mart = marts.publish_order(marts.mart_listing_neighbourhood(wh.fact()), marts.LISTING_AREA_KEYS)
     return wh.write(mart, "datamart", "dm_listing_neighbourhood")
 
 
 def mart_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs per property type, room type and capacity."""
-    wh = _with_fact(spark, data_dir, "mart_property_type")
+    wh = warehouse_with_fact(spark, data_dir, "mart_property_type")
     mart = marts.publish_order(marts.mart_property_type(wh.fact()), marts.PROPERTY_KEYS)
     return wh.write(mart, "datamart", "dm_property_type")
 
 
 def mart_property_type_global_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property-type mart with one median over the whole fact on every row."""
-    wh = _with_fact(spark, data_dir, "mart_property_type_global_median")
+    wh = warehouse_with_fact(spark, data_dir, "mart_property_type_global_median")
     mart = marts.publish_order(marts.mart_property_type(wh.fact(), global_median=True), marts.PROPERTY_KEYS)
     return wh.write(mart, "datamart", "dm_property_type_global_median")
 
 
 def mart_host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly distinct hosts and estimated revenue per host area."""
-    wh = _with_fact(spark, data_dir, "mart_host_neighbourhood")
+    wh = warehouse_with_fact(spark, data_dir, "mart_host_neighbourhood")
     mart = marts.publish_order(marts.mart_host_neighbourhood(wh.fact()), marts.HOST_AREA_KEYS)
     return wh.write(mart, "datamart", "dm_host_neighbourhood")
 
 
 def mart_listing_neighbourhood_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based monthly distinct counts and median price per listing area."""
-    wh = _with_fact(spark, data_dir, "mart_listing_neighbourhood_approx")
+    wh = warehouse_with_fact(spark, data_dir, "mart_listing_neighbourhood_approx")
     return marts.approx_listing_mart(wh.fact())
 
 
@@ -290,26 +290,26 @@ def mart_listing_neighbourhood_approx(spark: SparkSession, data_dir: str) -> Dat
 
 def analysis_best_worst_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best and rank-29 area by revenue per active listing, with demographics."""
-    wh = _with_fact(spark, data_dir, "analysis_best_worst_area", ("dim_lga", "dim_census_1", "dim_census_2"))
+    wh = warehouse_with_fact(spark, data_dir, "analysis_best_worst_area", ("dim_lga", "dim_census_1", "dim_census_2"))
     return analyses.best_worst_area(wh.fact(), wh.read("warehouse", "dim_lga"),
                                     wh.read("warehouse", "dim_census_1"), wh.read("warehouse", "dim_census_2"))
 
 
 def analysis_best_listing_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing type with most stays in each of the five best areas."""
-    wh = _with_fact(spark, data_dir, "analysis_best_listing_type")
+    wh = warehouse_with_fact(spark, data_dir, "analysis_best_listing_type")
     return analyses.best_listing_type(wh.fact())
 
 
 def analysis_host_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of one- and multi-listing hosts listing in their home area."""
-    wh = _with_fact(spark, data_dir, "analysis_host_locality")
+    wh = warehouse_with_fact(spark, data_dir, "analysis_host_locality")
     return analyses.host_locality(wh.fact(), wh.read("warehouse", "dim_host"), wh.read("warehouse", "dim_suburb"))
 
 
 def analysis_mortgage_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of single-listing hosts whose revenue covers a year of median mortgage."""
-    wh = _with_fact(spark, data_dir, "analysis_mortgage_cover", ("dim_lga", "dim_census_2"))
+    wh = warehouse_with_fact(spark, data_dir, "analysis_mortgage_cover", ("dim_lga", "dim_census_2"))
     return analyses.mortgage_cover(wh.fact(), wh.read("warehouse", "dim_lga"), wh.read("warehouse", "dim_census_2"))
 
 
@@ -327,44 +327,44 @@ def host_listing_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven data tests after a full build, one row each."""
-    wh = _with_fact(spark, data_dir, "warehouse_data_tests", ("dim_lga",))
+    wh = warehouse_with_fact(spark, data_dir, "warehouse_data_tests", ("dim_lga",))
     return wh.write(wh.data_tests(), "datamart", "data_tests")
 
 
 def check_host_stg_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host versions repeating a (host, update time) pair."""
-    wh = _with_dimensions(spark, data_dir, "check_host_stg_unique", ("dim_host",))
+    wh = warehouse_with_dimensions(spark, data_dir, "check_host_stg_unique", ("dim_host",))
     return quality.repeated_combinations(wh.read("warehouse", "dim_host"), ["host_id", "updated_at"])
 
 
 def check_property_stg_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property versions repeating a (listing, update time) pair."""
-    wh = _with_dimensions(spark, data_dir, "check_property_stg_unique", ("dim_property",))
+    wh = warehouse_with_dimensions(spark, data_dir, "check_property_stg_unique", ("dim_property",))
     return quality.repeated_combinations(wh.read("warehouse", "dim_property"), ["listing_id", "updated_at"])
 
 
 def check_dim_suburb_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suburb names repeated among current suburb versions."""
-    wh = _with_dimensions(spark, data_dir, "check_dim_suburb_unique", ("dim_suburb",))
+    wh = warehouse_with_dimensions(spark, data_dir, "check_dim_suburb_unique", ("dim_suburb",))
     return quality.repeated_values(model.current(wh.read("warehouse", "dim_suburb")), "suburb_name")
 
 
 def check_dim_lga_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area codes repeated among current area versions."""
-    wh = _with_dimensions(spark, data_dir, "check_dim_lga_unique", ("dim_lga",))
+    wh = warehouse_with_dimensions(spark, data_dir, "check_dim_lga_unique", ("dim_lga",))
     return quality.repeated_values(model.current(wh.read("warehouse", "dim_lga")), "lga_code")
 
 
 def check_fact_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row with both counts when the fact and staging row counts differ."""
-    wh = _with_fact(spark, data_dir, "check_fact_rowcount")
+    wh = warehouse_with_fact(spark, data_dir, "check_fact_rowcount")
     return quality.rowcount_mismatch(wh.fact(), model.stage_listings(wh.listings()),
                                      "fact_count", "staging_count")
 
 
 def check_fact_price_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row with both price sums when the fact and raw totals differ."""
-    wh = _with_fact(spark, data_dir, "check_fact_price_sum")
+    wh = warehouse_with_fact(spark, data_dir, "check_fact_price_sum")
     return quality.sum_mismatch(wh.fact(), wh.listings(), "price", "price", "fact_sum", "raw_sum", rel_tol=1e-9)
 
 

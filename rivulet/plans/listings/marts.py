@@ -7,9 +7,8 @@ month; repeated rows count.
 Five distinct counts per group would make Spark expand every fact row
 five-fold before the shuffle.  Instead the distinct entities are first
 reduced to one row per (group, month, listing) and per (group, month, host)
-with their activity flags, then counted; the price statistics (including
-the exact median, whose state is a value->count map, bounded by the
-number of distinct prices) are partial aggregates on the fact itself.
+with their activity flags, then counted; the price statistics, including
+the exact median, come from one row per (group, month, price).
 The three small results are merged on the group keys.
 """
 
@@ -73,14 +72,20 @@ def kpi_mart(fact: DataFrame, keys: Sequence[str], global_median: bool = False)
              .groupBy(*g)
              .agg(F.count("host_id").alias("distinct_host_count"),
                   F.sum(F.when(F.col("host_id").isNotNull(), F.col("_s"))).alias("n_super")))
-    prices = (a.groupBy(*g)
+    # Rows are counted per price first, so medians are taken over few rows.
+    by_price = (a.groupBy(*g, "active_price")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.count("active_rating").alias("_rated"),
+                     F.sum("active_rating").alias("_ratings"), F.sum("stays").alias("_stays"),
+                     F.sum(F.col("stays") * F.col("price")).alias("_revenue")))
+    priced = F.when(F.col("active_price").isNotNull(), F.col("_rows"))
+    prices = (by_price.groupBy(*g)
               .agg(F.min("active_price").alias("min_active_listing_price"),
                    F.max("active_price").alias("max_active_listing_price"),
-                   F.median("active_price").alias("median_active_listing_price"),
-                   F.avg("active_price").alias("avg_active_listing_price"),
-                   F.avg("active_rating").alias("active_listing_avg_review_scores_rating"),
-                   F.sum("stays").alias("total_number_of_stays"),
-                   F.sum(F.col("stays") * F.col("price")).alias("_revenue")))
+                   F.percentile("active_price", 0.5, F.col("_rows")).alias("median_active_listing_price"),
+                   safe_divide(F.sum(F.col("active_price") * F.col("_rows")), F.sum(priced)).alias("avg_active_listing_price"),
+                   safe_divide(F.sum("_ratings"), F.sum("_rated")).alias("active_listing_avg_review_scores_rating"),
+                   F.sum("_stays").alias("total_number_of_stays"),
+                   F.sum("_revenue").alias("_revenue")))
     m = combine_on_keys([listings, hosts, prices], g)
     n_active = F.coalesce("n_active", F.lit(0))
     n_inactive = F.coalesce("n_inactive", F.lit(0))
@@ -90,7 +95,8 @@ def kpi_mart(fact: DataFrame, keys: Sequence[str], global_median: bool = False)
            .withColumn("inactive_listings_percentage_change",
                        percent_change_from_previous("n_inactive", keys, "month_year")))
     if global_median:
-        overall = a.agg(F.median("active_price").alias("_overall_median"))
+        counted = a.groupBy("active_price").agg(F.count(F.lit(1)).alias("_rows"))
+        overall = counted.agg(F.percentile("active_price", 0.5, F.col("_rows")).alias("_overall_median"))
         out = (out.crossJoin(F.broadcast(overall))
                .withColumn("median_active_listing_price", F.col("_overall_median")))
     return out.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import as_midnight, nan_to_null, parse_dmy_date, strip_text, upper_trim
 from rivulet.operators.asof import attach_as_of, lookup_as_of, range_join_as_of
-from rivulet.operators.history import backdate_first_versions, history_backfill, history_step
+from rivulet.operators.history import backdate_first_versions, history_backfill
 from rivulet.session import work_root
 
 LISTING_COLUMNS = (
@@ -83,17 +83,6 @@ def property_history(listings: DataFrame) -> DataFrame:
     return history_backfill(listings, ["listing_id"], as_midnight("scraped_date"), PROPERTY_ATTRS)
 
 
-def host_history_step(history: DataFrame | None, listings: DataFrame, run_date: str) -> DataFrame:
-    """A daily snapshot run: fold the scrape rows of ``run_date`` into the host history."""
-    batch = listings.filter(F.col("scraped_date") == F.lit(run_date).cast("date"))
-    return history_step(history, batch, ["host_id"], as_midnight("scraped_date"), HOST_ATTRS)
-
-
-def property_history_step(history: DataFrame | None, listings: DataFrame, run_date: str) -> DataFrame:
-    batch = listings.filter(F.col("scraped_date") == F.lit(run_date).cast("date"))
-    return history_step(history, batch, ["listing_id"], as_midnight("scraped_date"), PROPERTY_ATTRS)
-
-
 def lookup_history(df: DataFrame, key: str) -> DataFrame:
     """History of a lookup delivery, versioned by its ingestion timestamp.
 
@@ -177,8 +166,7 @@ def build_fact(staged: DataFrame, host: DataFrame, prop: DataFrame, suburb: Data
     Host attributes and the host's area are resolved on the distinct
     ``(host, day)`` pairs, a table of hosts x scrape days: the busiest host
     becomes one row per day there, and the table is checkpointed so the
-    facts are scanned for it once.  The suburb lookup is small and is
-    broadcast after a size check.  Property attributes join the facts
+    facts are scanned for it once.  Property attributes join the facts
     directly with a month-bucketed range join, since listing ids carry no
     skew.  The facts are then shuffled twice (by listing, by host); the
     second join is broadcast by adaptive execution when the host-day table

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.session import run_dir
@@ -35,16 +35,16 @@ FROM months LEFT JOIN counts USING (cohort_month, month_year)
 """
 
 
-def late_rows(listings: DataFrame) -> DataFrame:
-    """Rows that arrived after the last incremental run that reads their scrape date."""
-    return listings.where(F.col("ingestion_timestamp") > F.col("scraped_date").cast("timestamp_ntz") + F.expr(LOOK_BACK_CLOSES))
+def arrived_late() -> Column:
+    """True for rows that arrived after the last incremental run that reads their scrape date."""
+    return F.col("ingestion_timestamp") > F.col("scraped_date").cast("timestamp_ntz") + F.expr(LOOK_BACK_CLOSES)
 
 
 def listings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the late rows as a batch for replay, and count them per scrape date."""
     listings = read_table(spark, data_dir, "listings")
     batch = f"{run_dir(spark, 'late-listings')}/listings"
-    write_table(late_rows(listings), batch)
+    write_table(listings.where(arrived_late()), batch)
     late = spark.read.parquet(batch).groupBy("scraped_date").agg(
         F.count("*").alias("late_rows"), F.countDistinct("listing_id").alias("late_listings"),
         F.min("ingestion_timestamp").alias("first_arrival"), F.max("ingestion_timestamp").alias("last_arrival"))

@@ -118,12 +118,12 @@ activity AS (
 )"""
 
 
-def _with(body: str, run_time: str | None = None) -> str:
-    where = f" WHERE ingestion_timestamp <= TIMESTAMP '{run_time}'" if run_time else ""
+def _with(body: str, rows: str | None = None) -> str:
+    where = f" WHERE {rows}" if rows else ""
     return f"WITH listings_src AS (SELECT * FROM listings{where}),\n{WAREHOUSE_CTES}\n{body}"
 
 
-def _kpi_sql(keys: list[str], global_median: bool = False, run_time: str | None = None) -> str:
+def _kpi_sql(keys: list[str], global_median: bool = False, rows: str | None = None) -> str:
     k = ", ".join(keys)
     median = ("(SELECT median(price) FROM activity WHERE active)" if global_median
               else "median(CASE WHEN active THEN price END)")
@@ -153,7 +153,7 @@ SELECT {k}, month_year,
            AS inactive_listings_percentage_change,
        stays AS total_number_of_stays,
        revenue / NULLIF(n_active, 0) AS avg_estimated_revenue_per_active_listing
-FROM g WINDOW w AS (PARTITION BY {k} ORDER BY month_year)""", run_time)
+FROM g WINDOW w AS (PARTITION BY {k} ORDER BY month_year)""", rows)
 
 
 DIM_HOST_SQL = _with("SELECT * FROM dim_host")
@@ -176,7 +176,28 @@ SELECT * EXCLUDE (_ingested) FROM fact
 WHERE _ingested <= CAST(scraped_date AS TIMESTAMP) + INTERVAL 3 DAY + INTERVAL 20 HOUR + INTERVAL 30 MINUTE""")
 LISTING_AREA_KPIS_SQL = _kpi_sql(["listing_neighbourhood_lga"])
 # The area mart of a warehouse run at 2022-02-13 20:30 (rows ingested by then).
-DAILY_RUN_AREA_KPIS_SQL = _kpi_sql(["listing_neighbourhood_lga"], run_time="2022-02-13 20:30:00")
+DAILY_RUN_AREA_KPIS_SQL = _kpi_sql(["listing_neighbourhood_lga"], rows="ingestion_timestamp <= TIMESTAMP '2022-02-13 20:30:00'")
+# A full run, then a daily run a day later that refreshes the facts of four dates.
+NEXT_DAY_AREA_KPIS_SQL = _kpi_sql(["listing_neighbourhood_lga"], rows="""
+    ingestion_timestamp <= TIMESTAMP '2022-02-08 20:30:00' OR ingestion_timestamp <= TIMESTAMP '2022-02-09 20:30:00'
+    AND scraped_date BETWEEN DATE '2022-02-06' AND DATE '2022-02-09'""")
+# First contents up to August, then a run that looks back 40 days and one that looks back 3.
+FACT_AFTER_EVENING_RUN_SQL = _with("""
+SELECT * EXCLUDE (_ingested) FROM fact WHERE CASE
+    WHEN scraped_date BETWEEN DATE '2021-09-08' AND DATE '2021-09-11' THEN _ingested <= TIMESTAMP '2021-09-11 08:30:00'
+    WHEN scraped_date BETWEEN DATE '2021-08-01' AND DATE '2021-09-07' THEN _ingested <= TIMESTAMP '2021-09-10 20:30:00'
+    ELSE _ingested < TIMESTAMP '2021-09-01 00:00:00' END""")
+# A version starts a new stretch when an attribute differs from the version before.
+HOST_CHANGES_SQL = f"""
+WITH attributes AS (SELECT *, {{'n': host_name, 's': host_since, 'h': host_is_superhost, 'a': host_neighbourhood}} AS attrs
+    FROM ({HOST_HISTORY_SQL})),
+marked AS (SELECT *, attrs IS DISTINCT FROM lag(attrs) OVER (PARTITION BY host_id ORDER BY valid_from) AS changed FROM attributes),
+stretches AS (SELECT *, sum(changed::INT) OVER (PARTITION BY host_id ORDER BY valid_from) AS stretch FROM marked)
+SELECT host_id, first(host_name) AS host_name, first(host_since) AS host_since, first(host_is_superhost) AS host_is_superhost,
+    first(host_neighbourhood) AS host_neighbourhood, min(valid_from) AS valid_from,
+    CASE WHEN bool_or(valid_to IS NULL) THEN NULL ELSE max(valid_to) END AS valid_to, count(*) AS version_count
+FROM stretches GROUP BY host_id, stretch"""
+
 PROPERTY_TYPE_KPIS_SQL = _kpi_sql(["property_type", "room_type", "accommodates"])
 PROPERTY_TYPE_KPIS_GLOBAL_MEDIAN_SQL = _kpi_sql(["property_type", "room_type", "accommodates"], True)
 HOST_AREA_REVENUE_SQL = _with("""
@@ -337,3 +358,17 @@ SELECT listing_id, scraped_date, listing_neighbourhood, price, area_month_median
        CASE WHEN price IS NULL THEN 'missing' WHEN price <= 0 THEN 'not_positive'
             WHEN ratio_to_median >= 10 THEN 'too_high' END AS reason
 FROM j WHERE price IS NULL OR price <= 0 OR ratio_to_median >= 10"""
+
+
+def _report(name: str, mart: str, keys: list[str]) -> str:
+    columns = ["listing_neighbourhood_lga", "host_neighbourhood_lga", "property_type", "room_type", "accommodates"]
+    order = ", ".join(f"{k} ASC NULLS LAST" for k in (*keys, "month_year"))
+    return (f"SELECT '{name}' AS report, row_number() OVER (ORDER BY {order}) AS line_number, "
+            + ", ".join(c if c in keys else f"NULL AS {c}" for c in columns) + f", month_year FROM ({mart})")
+
+
+SORTED_REPORTS_SQL = " UNION ALL ".join([
+    _report("dm_listing_neighbourhood", LISTING_AREA_KPIS_SQL, ["listing_neighbourhood_lga"]),
+    _report("dm_property_type", PROPERTY_TYPE_KPIS_SQL, ["property_type", "room_type", "accommodates"]),
+    _report("dm_host_neighbourhood", HOST_AREA_REVENUE_SQL, ["host_neighbourhood_lga"]),
+])

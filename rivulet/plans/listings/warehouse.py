@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import quality
+from rivulet.functions import as_midnight
 from rivulet.plans.listings import marts, model
+from rivulet.sinks.history_store import HistoryStore
 from rivulet.sinks.tables import (
+    delete_insert_keys,
     delete_insert_partitions,
     insert_overwrite_partitions,
     partition_values,
-    path_exists,
-    replace_table,
     write_table,
 )
 
@@ -45,6 +46,11 @@ def _concurrently(tasks: list) -> None:
             future.result()
 
 
+def look_back_days(run_time: str, days: int = 3, evening_days: int = 40, evening_hour: int = 20) -> int:
+    """Days a run looks back: many in the evening hour, to catch late rows, few at any other."""
+    return evening_days if dt.datetime.fromisoformat(run_time).hour == evening_hour else days
+
+
 def look_back_dates(run_time: str, days: int = 3) -> list[str]:
     """Dates from ``run_time - days`` to the run date inclusive (``days + 1`` dates)."""
     d = dt.datetime.fromisoformat(run_time).date()
@@ -64,6 +70,11 @@ class ListingsWarehouse:
         self.root = root.rstrip("/")
         # Inputs read in place instead of a written raw copy (see load_raw).
         self.sources = dict(sources or {})
+        self.stores = {
+            "host_snapshot": HistoryStore(spark, self.path("snapshots", "host_snapshot"), ["host_id"], model.HOST_ATTRS),
+            "property_snapshot": HistoryStore(spark, self.path("snapshots", "property_snapshot"), ["listing_id"],
+                                              model.PROPERTY_ATTRS),
+        }
 
     # ------------------------------------------------------------ plumbing
     def path(self, layer: str, name: str) -> str:
@@ -72,11 +83,16 @@ class ListingsWarehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         if layer == "raw" and name in self.sources:
             return self.sources[name]
+        if layer == "snapshots" and name in self.stores:
+            return self.stores[name].read()
         return self.spark.read.parquet(self.path(layer, name))
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
         """Replace a table of a layer and publish it as the session view ``<layer>_<name>``."""
-        write_table(df, self.path(layer, name), tuple(partition_by))
+        if layer == "snapshots" and name in self.stores:
+            self.stores[name].replace(df)
+        else:
+            write_table(df, self.path(layer, name), tuple(partition_by))
         table = self.read(layer, name)
         table.createOrReplaceTempView(f"{layer}_{name}")
         return table
@@ -138,9 +154,13 @@ class ListingsWarehouse:
 
     def build_fact_full(self, run_time: str | None = None) -> DataFrame:
         """First run: every listings row of the run, whole table replaced."""
-        self.write(_by_date(self.facts_of(self.listings(run_time))), "warehouse", FACT_TABLE, [FACT_PARTITION])
+        self.write_fact(self.listings(run_time))
         return self.fact()
 
+    def write_fact(self, listings: DataFrame) -> None:
+        """Replace the fact by the facts of the given listings rows."""
+        self.write(_by_date(self.facts_of(listings)), "warehouse", FACT_TABLE, [FACT_PARTITION])
+
     def refresh_fact_insert_overwrite(self, run_time: str, look_back: int = 3,
                                       batch_listings: DataFrame | None = None) -> DataFrame:
         """Replace the look-back partitions; listed dates without new rows end empty."""
@@ -159,6 +179,13 @@ class ListingsWarehouse:
         delete_insert_partitions(self.spark, batch, self.path("warehouse", FACT_TABLE), FACT_PARTITION)
         return self.fact()
 
+    def repair_late_facts(self, late: DataFrame) -> DataFrame:
+        """Replace all facts, of any date, of the listings that occur in ``late``."""
+        ids = late.select(F.col("listing_id").alias("_late")).distinct()
+        rows = self.listings().join(ids, F.col("listing_id").eqNullSafe(F.col("_late")), "left_semi")
+        delete_insert_keys(self.spark, self.facts_of(rows), self.path("warehouse", FACT_TABLE), "listing_id", FACT_PARTITION)
+        return self.fact()
+
     def fact(self) -> DataFrame:
         """The stored fact, columns in fact order (the partition column reads back last)."""
         return self.read("warehouse", FACT_TABLE).select(*model.FACT_COLUMNS)
@@ -205,30 +232,37 @@ class ListingsWarehouse:
     # ------------------------------------------------------------ whole runs
     LOOKUP_HISTORIES = ("lga_snapshot", "suburb_snapshot", "census_1_snapshot", "census_2_snapshot")
 
-    def run_daily(self, raw: dict[str, DataFrame], run_time: str, look_back: int = 3) -> DataFrame:
+    def extend_lookup_history(self, name: str, delivery: DataFrame) -> None:
+        """Add a lookup delivery to its stored history; versions of earlier deliveries stay."""
+        _, builder = self.HISTORIES[name]
+        stored = self.read("snapshots", name)
+        columns = [c for c in stored.columns if c not in model.HISTORY_TAIL]
+        self.write(builder(stored.select(*columns).unionByName(delivery.select(*columns))), "snapshots", name)
+
+    def run_daily(self, raw: dict[str, DataFrame], run_time: str, look_back: int = 3,
+                  scrape_date: str | None = None, previous_run: str | None = None) -> DataFrame:
         """A later daily run on a warehouse that :meth:`run` built; returns the area mart.
 
-        Only listings rows ingested by ``run_time`` take part.  The scrape rows
-        of the run date are folded into the host and property histories
-        (earlier dates are not revisited, as a daily snapshot does), the
-        lookup histories and all dimensions are rebuilt, the fact's look-back
-        partitions are replaced, and the marts and data tests are rebuilt.
-        Running the same day again leaves every table as it was.
+        ``raw`` holds the landed listings, which are read in place, and the
+        day's lookup deliveries, if any.  Only listings rows ingested by
+        ``run_time`` take part.  The rows of ``scrape_date`` (default: the
+        run date) are folded into the host and property histories, lookup
+        deliveries are added to theirs, the dimensions are rebuilt, the
+        fact's look-back partitions are replaced, and the marts and data
+        tests are rebuilt.  Rows that arrived since ``previous_run``
+        (default: a day earlier) for older dates are left out of the fact
+        and listed in ``warehouse/late_listings``.  Running the same day
+        again leaves every table as it was.
         """
         if not run_time:
             raise ValueError("run_time is required")
-        self.load_raw(raw)
+        if "listings" in raw:
+            self.sources["listings"] = raw["listings"]
         listings = self.listings(run_time)
-        run_date = run_time[:10]
-        steps = {"host_snapshot": model.host_history_step, "property_snapshot": model.property_history_step}
-
-        def fold(name: str) -> None:
-            path = self.path("snapshots", name)
-            previous = self.read("snapshots", name) if path_exists(self.spark, path) else None
-            replace_table(self.spark, steps[name](previous, listings, run_date), path)
-
-        _concurrently([lambda n=n: fold(n) for n in steps]
-                      + [lambda n=n: self.build_history(n, run_time) for n in self.LOOKUP_HISTORIES])
+        scraped = listings.where(F.col("scraped_date") == F.lit(scrape_date or run_time[:10]).cast("date"))
+        deliveries = {n: raw[self.HISTORIES[n][0]] for n in self.LOOKUP_HISTORIES if self.HISTORIES[n][0] in raw}
+        _concurrently([lambda s=s: s.fold(scraped, as_midnight("scraped_date")) for s in self.stores.values()]
+                      + [lambda n=n, d=d: self.extend_lookup_history(n, d) for n, d in deliveries.items()])
 
         def rebuild(name: str) -> None:
             history, builder = self.DIMENSIONS[name]
@@ -236,7 +270,11 @@ class ListingsWarehouse:
 
         _concurrently([lambda n=n: rebuild(n) for n in self.DIMENSIONS])
         self.refresh_fact_insert_overwrite(run_time, look_back)
+        since = previous_run or (dt.datetime.fromisoformat(run_time) - dt.timedelta(days=1)).isoformat(sep=" ")
+        oldest = F.lit(look_back_dates(run_time, look_back)[0]).cast("date")
+        late = listings.where((F.col("ingestion_timestamp") > F.lit(since).cast("timestamp_ntz")) & (F.col("scraped_date") < oldest))
         _concurrently([self.build_marts,
+                       lambda: self.write(late, "warehouse", "late_listings"),
                        lambda: self.write(self.data_tests(run_time), "datamart", "data_tests")])
         return self.read("datamart", "dm_listing_neighbourhood")
 

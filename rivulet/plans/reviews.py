@@ -1,4 +1,4 @@
-"""Landing of the movie review file as small CSV chunks under a dated prefix."""
+"""Landing of the movie review file as small CSV chunks, and splitting it for loaders of bare rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.session import run_dir
-from rivulet.sinks.files import CSV_WRITE_OPTIONS, dated_prefix, land_dated_chunks
+from rivulet.sinks.files import CSV_WRITE_OPTIONS, dated_prefix, land_dated_chunks, write_csv_chunks
 from rivulet.sources import read_table
 from rivulet.sources.files import CSV_READ_OPTIONS
 
@@ -32,3 +32,16 @@ def review_chunk_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Every review landed under the unpadded prefix of 2024-03-05 07:00.
 REVIEW_LANDING_SQL = "SELECT '2024/3/5/7/movie_review/' AS prefix, id_review, cid, review_str FROM movie_reviews"
+
+
+def review_split_headerless(spark: SparkSession, data_dir: str, delimiter: str = ";", header: bool = False,
+                            max_rows: int = REVIEW_CHUNK_ROWS) -> DataFrame:
+    """The reviews split into small files of bare rows, for a loader that takes no header lines; read back."""
+    reviews = read_table(spark, data_dir, "movie_reviews").select("id_review", "cid", "review_str")
+    path = f"{run_dir(spark, 'review_split')}/chunks"
+    write_csv_chunks(reviews, path, max_rows, delimiter=delimiter, header=header)
+    options = {**CSV_READ_OPTIONS, "nullValue": CSV_WRITE_OPTIONS["nullValue"], "sep": delimiter, "header": str(header).lower()}
+    return spark.read.options(**options).schema(reviews.schema).csv(path)
+
+
+REVIEWS_SQL = "SELECT id_review, cid, review_str FROM movie_reviews"

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.sinks.tables import drop_partitions, partition_values
+from rivulet.sinks.tables import empty_partitions, partition_values
 
 log = logging.getLogger(__name__)
 
@@ -119,9 +119,9 @@ def clean_and_write(df: DataFrame, colour: str, output_root: str,
 
     The datasets are ``<colour>_taxi/year=<Y>`` folders written with dynamic
     partition overwrite, so each year is replaced on its own and other
-    years stay.  On a rerun, a requested year without kept rows ends empty.  The input row count comes from a separate count, which
-    Parquet answers from file footers, so the cleaning scan keeps its
-    pushed-down year bounds.
+    years stay.  On a rerun, a requested year without kept rows ends empty.
+    The input row count comes from a separate count, which Parquet answers
+    from file footers, so the cleaning scan keeps its pushed-down year bounds.
     """
     rows = df.count()
     path = f"{output_root.rstrip('/')}/{colour}_taxi"
@@ -129,7 +129,7 @@ def clean_and_write(df: DataFrame, colour: str, output_root: str,
     old = {str(y) for y in years} & set(partition_values(spark, path, "year"))
     if old:
         found = {str(r["year"]) for r in cleaned.select("year").distinct().collect()}
-        drop_partitions(spark, path, "year", old - found)
+        empty_partitions(cleaned, path, "year", old - found)
     (cleaned.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
     log.info("cleaned %s trips: %d input rows", colour, rows)

@@ -51,6 +51,11 @@ def trip_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payment_mix(_trips(spark, data_dir))
 
 
+def trip_route_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel times between taxi zones by hour of day, from cleaned trips of both colours."""
+    return reports.route_times(_trips(spark, data_dir))
+
+
 def trip_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile duration per pick-up zone (yellow)."""
     cleaned = cleaning.clean(read_table(spark, data_dir, "yellow_trips"), "yellow")

@@ -90,3 +90,13 @@ SELECT colour, month, payment_type, count(*) AS trips, sum(fare_amount) AS total
        sum(total_amount) AS total_amount,
        count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY colour, month) AS share_of_trips
 FROM c GROUP BY colour, month, payment_type"""
+
+TRIP_ROUTE_TIMES_SQL = f"""
+WITH c AS (
+  SELECT PULocationID, DOLocationID, hour(tpep_pickup_datetime) AS h, duration_minute, trip_distance_km FROM ({CLEAN_YELLOW_TRIPS_SQL})
+  UNION ALL
+  SELECT PULocationID, DOLocationID, hour(lpep_pickup_datetime), duration_minute, trip_distance_km FROM ({CLEAN_GREEN_TRIPS_SQL}))
+SELECT PULocationID, DOLocationID, CAST(h AS INTEGER) AS pickup_hour, count(*) AS trips,
+       quantile_cont(duration_minute, 0.5) AS median_duration_minute, quantile_cont(duration_minute, 0.9) AS p90_duration_minute,
+       quantile_cont(trip_distance_km, 0.5) AS median_distance_km
+FROM c GROUP BY ALL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.plans.trips.cleaning import (
@@ -109,3 +109,27 @@ def payment_mix(trips: dict[str, DataFrame], years: Sequence[int] = DEFAULT_YEAR
               F.sum("total_amount").cast("double").alias("total_amount")))
     share = F.col("trips") * 100.0 / F.sum("trips").over(Window.partitionBy("colour", "month"))
     return g.withColumn("share_of_trips", share.cast("double"))
+
+
+def route_times(trips: dict[str, DataFrame], years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Exact travel time quantiles per route and pick-up hour, over cleaned trips of every colour.
+
+    Equal trips are counted first, so a busy route's quantiles are taken
+    over its distinct durations.
+    """
+    out = None
+    for colour, df in trips.items():
+        pickup, _ = time_columns(colour)
+        c = clean(df, colour, years).select("PULocationID", "DOLocationID", F.hour(pickup).alias("pickup_hour"),
+                                            "duration_minute", "trip_distance_km")
+        out = c if out is None else out.unionByName(c)
+    route = ["PULocationID", "DOLocationID", "pickup_hour"]
+    counted = out.groupBy(*route, "duration_minute", "trip_distance_km").agg(F.count(F.lit(1)).alias("n"))
+
+    def quantile(c: str, q: float) -> Column:
+        return F.percentile(c, q, F.col("n"))
+
+    return counted.groupBy(*route).agg(
+        F.sum("n").alias("trips"), quantile("duration_minute", 0.5).alias("median_duration_minute"),
+        quantile("duration_minute", 0.9).alias("p90_duration_minute"),
+        quantile("trip_distance_km", 0.5).alias("median_distance_km"))

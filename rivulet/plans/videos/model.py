@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from rivulet.functions import category_country, day_window, trending_country
-from rivulet.operators.joins import broadcast_if_small
 
 TRENDING_FIELDS = (
     "video_id", "title", "publishedat", "channelid", "channeltitle", "categoryid", "trending_date",
@@ -69,16 +68,12 @@ def flatten_categories(documents: DataFrame) -> DataFrame:
 
 
 def attach_category(records: DataFrame, categories: DataFrame) -> DataFrame:
-    """Left join on country and category id where NULL matches NULL and ''.
-
-    The category lookup holds one small document per country; it is
-    broadcast once its size is checked.
-    """
+    """Left join on country and category id where NULL matches NULL and ''."""
     cats = categories.select(F.coalesce("country", F.lit("")).alias("_cc"),
                              F.coalesce("categoryid", F.lit("")).alias("_ci"), "category_title")
     keyed = records.withColumns({"_cc": F.coalesce("country", F.lit("")),
                                  "_ci": F.coalesce("categoryid", F.lit(""))})
-    return keyed.join(broadcast_if_small(cats), ["_cc", "_ci"], "left").drop("_cc", "_ci")
+    return keyed.join(cats, ["_cc", "_ci"], "left").drop("_cc", "_ci")
 
 
 def final_table(ingested: DataFrame, categories: DataFrame) -> DataFrame:

@@ -70,3 +70,26 @@ LANDED_BY_COUNTRY_SQL = f"""
 SELECT country || '_youtube_trending_data' AS source, '2024' AS year, '03' AS month, '31' AS day, '06' AS hour,
        {_FIELDS}
 FROM (SELECT *, NULLIF({_COUNTRY}, '') AS country FROM trending_videos) WHERE country IS NOT NULL"""
+
+# Daily runs from 1 January to 31 March 2024: a record stays if it had landed when its day was last replaced.
+TRENDING_HISTORY_SQL = f"""
+WITH dated AS (SELECT {_FIELDS}, country, tdate,
+    try_cast(concat(regexp_extract(file_path, 'year=([0-9]+)', 1), '-', regexp_extract(file_path, 'month=([0-9]+)', 1), '-',
+                    regexp_extract(file_path, 'day=([0-9]+)', 1)) AS DATE) AS landed FROM ({_KEYED})),
+firsts AS (SELECT {_FIELDS}, country, tdate, min(landed) AS landed FROM dated WHERE landed IS NOT NULL GROUP BY ALL)
+SELECT {_FIELDS}, country FROM firsts
+WHERE tdate BETWEEN DATE '2023-12-25' AND DATE '2024-03-31' AND landed <= least(tdate + 7, DATE '2024-03-31')"""
+
+TRENDING_DATA_TESTS_SQL = f"""
+WITH i AS ({TRENDING_WINDOW_SQL}), f AS ({TRENDING_FINAL_SQL}), v AS (
+SELECT 'row_count' AS test_name, ((SELECT count(*) FROM i) <> (SELECT count(*) FROM f))::BIGINT AS violations
+UNION ALL SELECT 'record_unique', count(*) FROM (SELECT 1 FROM i GROUP BY country, video_id, substr(trending_date, 1, 10) HAVING count(*) > 1)
+UNION ALL SELECT 'country_missing', count(*) FROM i WHERE country IS NULL
+UNION ALL SELECT 'category_missing', count(*) FROM f WHERE category_title IS NULL
+UNION ALL SELECT 'counter_unreadable', count(*) FROM i WHERE len(list_filter([view_count, likes, dislikes, comment_count],
+    lambda c: c IS NOT NULL AND (NOT regexp_full_match(trim(c), '[+-]?[0-9]+') OR try_cast(trim(c) AS BIGINT) IS NULL))) > 0
+UNION ALL SELECT 'flag_unreadable', count(*) FROM i WHERE lower(trim(comments_disabled)) NOT IN ('true', 'false'))
+SELECT *, violations = 0 AS passed FROM v"""
+
+# The documents' columns, taken by name.
+CATEGORY_DOCUMENTS_SQL = "SELECT file_path, body->>'$.etag' AS etag, body->>'$.kind' AS kind FROM video_categories"

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from rivulet.operators.history import HISTORY_COLUMNS, history_step
 from rivulet.sinks.tables import path_exists, replace_table, write_table
@@ -54,10 +56,22 @@ class HistoryStore:
         opened = self.open_versions()
         if opened is None:
             raise FileNotFoundError(self.path)
+        closed = self._closed_versions(opened)
+        return opened if closed is None else opened.unionByName(closed.select(*self.columns))
+
+    def _closed_versions(self, opened: DataFrame) -> DataFrame | None:
         if not path_exists(self.spark, self.closed_path):
-            return opened
-        closed = self.spark.read.parquet(self.closed_path).select(*self.columns)
-        return opened.unionByName(closed)
+            return None
+        schema = StructType([*opened.schema.fields, StructField("closed_on", DateType())])
+        return self.spark.read.schema(schema).parquet(self.closed_path)
+
+    def replace(self, history: DataFrame) -> None:
+        """Store a whole history in place of the present one; a stopped replacement is repaired by a rerun."""
+        rows = history.select(*self.columns).persist(StorageLevel.DISK_ONLY)
+        closed = rows.where(F.col("valid_to").isNotNull()).withColumn("closed_on", F.to_date("valid_to"))
+        write_table(closed.hint("rebalance", F.col("closed_on")), self.closed_path, ["closed_on"])
+        write_table(rows.where(F.col("valid_to").isNull()), self.open_path)
+        rows.unpersist()
 
     def fold(self, batch: DataFrame, updated_at: Column | str) -> None:
         """Fold one batch (see :func:`rivulet.operators.history.history_step`)."""
@@ -70,17 +84,16 @@ class HistoryStore:
         newly_closed = stepped.where(F.col("valid_to").isNotNull())
         days = [r[0] for r in newly_closed.select(F.to_date("valid_to").alias("d")).distinct().collect()]
         if days:
-            self._merge_closed(newly_closed, days)
+            self._merge_closed(newly_closed, days, current)
         # ``stepped`` no longer reads the open part (checkpointed above), so it can be overwritten.
         write_table(stepped.where(F.col("valid_to").isNull()).select(*self.columns), self.open_path)
 
-    def _merge_closed(self, newly_closed: DataFrame, days: list) -> None:
+    def _merge_closed(self, newly_closed: DataFrame, days: list, opened: DataFrame) -> None:
         rows = newly_closed.select(*self.columns)
-        reads_target = path_exists(self.spark, self.closed_path)
+        stored = self._closed_versions(opened)
+        reads_target = stored is not None
         if reads_target:
-            existing = (self.spark.read.parquet(self.closed_path)
-                        .where(F.col("closed_on").isin(days)).select(*self.columns))
-            rows = existing.unionByName(rows)
+            rows = stored.where(F.col("closed_on").isin(days)).select(*self.columns).unionByName(rows)
         payload = F.struct(*[F.col(c) for c in self.columns if c not in (*self.keys, "updated_at")])
         merged = (rows.groupBy(*self.keys, "updated_at").agg(F.max(payload).alias("_p"))
                   .select(*self.keys, "updated_at", "_p.*").select(*self.columns)

@@ -40,14 +40,11 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(out)
 
 
-def drop_partitions(spark: SparkSession, path: str, column: str, values: Iterable[str]) -> None:
-    """Delete the folders of the listed partition values of a table this job owns."""
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
+def empty_partitions(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
+    """Overwrite the listed partitions of a table with no rows; ``rows`` gives the table's columns."""
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)
     for v in values:
-        part = jvm.org.apache.hadoop.fs.Path(p, f"{column}={v}")
-        if fs.exists(part):
-            fs.delete(part, True)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={v}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -60,7 +57,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     """
     spark = df.sparkSession
     path = path.rstrip("/")
-    replaces = mode == "overwrite" and path_exists(spark, path)
+    exists = path_exists(spark, path)
+    replaces = mode == "overwrite" and exists
     target = _beside(path, "new") if replaces else path
     w = df.write.mode("errorifexists" if replaces else mode)
     if partition_by:
@@ -68,7 +66,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     w.parquet(target)
     if replaces:
         _take_place(spark, target, path)
-    _written_here.add(path)
+    if replaces or not exists:
+        _written_here.add(path)
 
 
 _written_here: set[str] = set()
@@ -107,8 +106,8 @@ def insert_overwrite_partitions(spark: SparkSession, batch: DataFrame, path: str
     """Replace the listed partitions with the batch rows of those values.
 
     Dynamic partition overwrite replaces exactly the partitions the batch
-    writes; listed values without batch rows are then dropped, so they end
-    empty.  Other partitions are never touched.  With ``isolate`` the batch
+    writes; listed partitions without batch rows are then overwritten with
+    none, so they end empty.  Other partitions are never touched.  With ``isolate`` the batch
     is checkpointed first, so it may read the table it replaces.
     """
     listed = sorted({str(v) for v in listed})
@@ -118,7 +117,8 @@ def insert_overwrite_partitions(spark: SparkSession, batch: DataFrame, path: str
     present = {r[0] for r in rows.select(F.col(column).cast("string")).distinct().collect()}
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
-    drop_partitions(spark, path, column, [v for v in listed if v not in present])
+    stored = set(partition_values(spark, path, column))
+    empty_partitions(rows, path, column, [v for v in listed if v in stored and v not in present])
 
 
 def delete_insert_partitions(spark: SparkSession, batch: DataFrame, path: str, column: str) -> None:
@@ -130,3 +130,23 @@ def delete_insert_partitions(spark: SparkSession, batch: DataFrame, path: str, c
     rows = batch.checkpoint(eager=True) if path_exists(spark, path) else batch
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
+
+
+def delete_insert_keys(spark: SparkSession, batch: DataFrame, path: str, key: str, partition: str) -> None:
+    """Delete target rows whose ``key`` occurs in the batch, in any partition, then insert the batch.
+
+    ``key`` need not be the partition column.  Only partitions that hold such rows, or get new ones, are
+    rewritten.  NULL counts as a key, so running the same batch again changes nothing.
+    """
+    batch = batch.checkpoint(eager=True)
+    target = spark.read.parquet(path).select(*batch.columns)
+    keys = batch.select(F.col(key).alias("_key")).distinct()
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    hit = target.join(keys, same, "left_semi").select(partition)
+    touched = [r[0] for r in hit.union(batch.select(partition)).distinct().collect()]
+    kept = target.where(F.col(partition).isin(touched)).join(keys, same, "left_anti")
+    rows = kept.unionByName(batch).hint("rebalance", F.col(partition)).checkpoint(eager=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+    filled = {str(r[0]) for r in rows.select(partition).distinct().collect()}
+    empty_partitions(rows, path, partition, [str(v) for v in touched if str(v) not in filled])

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rivulet.operators.joins import broadcast_if_small
-
 # Options for CSV as landed by the scrapers: one header line, RFC 4180
 # quoting ("" inside quotes), fields that may span lines, short and long
 # rows tolerated, values kept with their spaces.
@@ -48,37 +47,61 @@ def read_csv_declared(spark: SparkSession, path: str | Sequence[str], schema: St
     return spark.read.options(**opts).schema(schema).csv(paths)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, extra_columns: int | None = None,
-                       **options: str) -> DataFrame:
+def _headers(spark: SparkSession, path: str, options: dict[str, str]) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header line; Spark reads no further than that line."""
+    files = [r[0] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(c.strip().lower() for c in spark.read.options(**options).csv(file).columns)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found: dict[tuple[str, ...], list[str]] = {}
+        for file, names in zip(files, pool.map(header, files)):
+            found.setdefault(names, []).append(file)
+    return found
+
+
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """A folder of CSV files whose column order differs per file, aligned by header name.
 
-    Every file is read without header as positional text (with room for
-    ``extra_columns`` undeclared columns, default as many as declared),
-    tagged with its path.  The header row of each file is the row holding
-    every declared name (compared without case); it gives each name's
-    position in that file.  Data rows are joined to their file's positions
-    and each declared column takes the cell at its position, cast to its
-    declared type.  One pass, no per-file driver work; header-only files
-    contribute no rows.
+    Names are compared without case, and undeclared columns may stand
+    anywhere.  The header lines are read first; files with the same header
+    are then read together, each record once.  A file whose header lacks a
+    declared column, or has it twice, raises an error that names the file,
+    and so does a cell that can't be read as its declared type when the rows
+    are used (:func:`split_unreadable` keeps such records apart instead).
+    Files without any line, or with a header alone, add no rows.
+    """
+    opts = {**CSV_READ_OPTIONS, **options}
+    out = spark.createDataFrame([], schema)
+    for header, files in _headers(spark, path, opts).items():
+        if not header:
+            continue
+        wrong = [f.name for f in schema.fields if header.count(f.name.lower()) != 1]
+        if wrong:
+            raise ValueError(f"{files[0]}: the header must have each of these columns once: {', '.join(wrong)}")
+        cells = spark.read.options(**opts).schema(text_schema([f"_c{i}" for i in range(len(header))])).csv(files)
+        out = out.unionByName(cells.select(*[F.col(f"_c{header.index(f.name.lower())}").cast(f.dataType).alias(f.name)
+                                             for f in schema.fields]))
+    return out
+
+
+def split_unreadable(records: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Text records as (typed records, records with unreadable cells).
+
+    A cell is unreadable when it is not empty and isn't a value of its
+    column's declared type.  Records with such a cell stay whole and as
+    text, with ``unreadable`` naming each one: an array of (column_name in
+    lower case, cell_text).
     """
-    names = [f.name.lower() for f in schema.fields]
-    width = len(names) + (len(names) if extra_columns is None else extra_columns)
-    pos = [f"_c{i}" for i in range(width)]
-    raw = (spark.read.options(**{**CSV_READ_OPTIONS, "header": "false", **options})
-           .schema(text_schema(pos)).csv(path)
-           .select(F.col("_metadata.file_path").alias("_path"), F.array(*pos).alias("_cells")))
-    lowered = F.transform("_cells", lambda c: F.lower(c))
-    is_header = None
-    for n in names:
-        cond = F.array_contains(lowered, n)
-        is_header = cond if is_header is None else is_header & cond
-    raw = raw.withColumn("_is_header", F.coalesce(is_header, F.lit(False)))
-    headers = raw.where("_is_header").select(
-        "_path", *[F.array_position(lowered, n).cast("int").alias(f"_p{i}") for i, n in enumerate(names)])
-    rows = raw.where(~F.col("_is_header")).select("_path", "_cells")
-    joined = rows.join(broadcast_if_small(headers), "_path", "inner")
-    return joined.select(*[F.try_element_at("_cells", F.col(f"_p{i}")).cast(f.dataType).alias(f.name)
-                           for i, f in enumerate(schema.fields)])
+    def cell(f: StructField) -> Column:
+        bad = (F.col(f.name) != "") & F.col(f.name).try_cast(f.dataType).isNull()
+        return F.when(bad, F.struct(F.lit(f.name.lower()).alias("column_name"), F.col(f.name).alias("cell_text")))
+
+    marked = records.withColumn("unreadable", F.array_compact(F.array(*[cell(f) for f in schema.fields])))
+    good = marked.where(F.size("unreadable") == 0).select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return good, marked.where(F.size("unreadable") > 0)
 
 
 def read_json_documents(spark: SparkSession, path: str, multi_line: bool = False,

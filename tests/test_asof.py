@@ -64,7 +64,7 @@ def test_direct_range_join_against_brute_force(spark):
         brute_force(facts, versions)
 
 
-def test_lookup_join_and_its_fallback_agree_with_brute_force(spark):
+def test_lookup_join_agrees_with_brute_force(spark):
     rnd = random.Random(11)
     versions = []
     for k in range(8):
@@ -78,9 +78,8 @@ def test_lookup_join_and_its_fallback_agree_with_brute_force(spark):
               dt.datetime(2019, 12, 1) + dt.timedelta(days=rnd.randrange(400))) for i in range(150)]
     want = brute_force(facts, versions)
     f, v = spark.createDataFrame(facts, FACTS), spark.createDataFrame(versions, VERSIONS)
-    for limit in (1000, 3):
-        got = lookup_as_of(f, v, ["k"], ["k"], "t", {"attr": "attr"}, max_rows=limit)
-        assert sorted(((r.id, r.attr) for r in got.collect()), key=lambda x: (x[0], x[1] or "")) == want
+    got = lookup_as_of(f, v, ["k"], ["k"], "t", {"attr": "attr"})
+    assert sorted(((r.id, r.attr) for r in got.collect()), key=lambda x: (x[0], x[1] or "")) == want
 
 
 def test_empty_and_inverted_versions_are_ignored(spark):
