@@ -84,13 +84,13 @@ class HistoryStore:
         newly_closed = stepped.where(F.col("valid_to").isNotNull())
         days = [r[0] for r in newly_closed.select(F.to_date("valid_to").alias("d")).distinct().collect()]
         if days:
-            self._merge_closed(newly_closed, days, current)
+            self._merge_closed(newly_closed, days)
         # ``stepped`` no longer reads the open part (checkpointed above), so it can be overwritten.
         write_table(stepped.where(F.col("valid_to").isNull()).select(*self.columns), self.open_path)
 
-    def _merge_closed(self, newly_closed: DataFrame, days: list, opened: DataFrame) -> None:
+    def _merge_closed(self, newly_closed: DataFrame, days: list) -> None:
         rows = newly_closed.select(*self.columns)
-        stored = self._closed_versions(opened)
+        stored = self._closed_versions(self.open_versions())
         reads_target = stored is not None
         if reads_target:
             rows = stored.where(F.col("closed_on").isin(days)).select(*self.columns).unionByName(rows)

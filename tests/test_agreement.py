@@ -7,9 +7,11 @@ import pytest
 from compare import assert_same
 from rivulet.plans import reviews
 from rivulet.plans.listings import jobs as listings
+from rivulet.plans.listings import refreshes
 from rivulet.plans.listings import reference_sql as lsql
 from rivulet.plans.trips import jobs as trips
 from rivulet.plans.trips import reference_sql as tsql
+from rivulet.plans.videos import history as trending
 from rivulet.plans.videos import jobs as videos
 from rivulet.plans.videos import reference_sql as vsql
 
@@ -45,6 +47,16 @@ CASES = [
     (videos.trending_video_days, vsql.VIDEO_DAYS_SQL),
     (videos.trending_csv_chunks, vsql.TRENDING_RECORDS_SQL),
     (reviews.review_chunk_landing, reviews.REVIEW_LANDING_SQL),
+    (reviews.review_split_headerless, reviews.REVIEWS_SQL),
+    (refreshes.listings_warehouse_next_day, lsql.NEXT_DAY_AREA_KPIS_SQL),
+    (refreshes.fact_listings_evening_lookback, lsql.FACT_AFTER_EVENING_RUN_SQL),
+    (refreshes.fact_listings_late_repair, lsql.FACT_LISTINGS_SQL),
+    (refreshes.datamart_sorted_reports, lsql.SORTED_REPORTS_SQL),
+    (refreshes.host_history_compact, lsql.HOST_CHANGES_SQL),
+    (trips.trip_route_times, tsql.TRIP_ROUTE_TIMES_SQL),
+    (trips.trip_input_counts, tsql.TRIP_INPUT_PROFILE_SQL),
+    (trending.trending_data_tests, vsql.TRENDING_DATA_TESTS_SQL),
+    (trending.trending_history_daily_runs, vsql.TRENDING_HISTORY_SQL),
 ]
 
 
