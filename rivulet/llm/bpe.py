@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import base64
 import json
-import sys
 from collections.abc import Callable, Iterator
-from types import ModuleType
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,22 +54,31 @@ def model_from_json(path: str) -> str:
         return f.read()
 
 
-def text_encoder(definition: str, keep: bool = False) -> Callable[[str], bytes]:
+@lru_cache(maxsize=2)
+def _model(definition: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition).model
+
+
+@lru_cache(maxsize=1)
+def _job_caches(job: str) -> tuple[dict[str, bytes], dict[str, bytes | None]]:
+    """Encoded pieces and words that the tasks of one job share within a Python worker."""
+    return {}, {}
+
+
+def text_encoder(definition: str, job: str | None = None) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian unsigned 32-bit integers.
 
-    With ``keep`` its caches live as long as the Python worker, which saves time and takes memory from
-    later jobs.  They are emptied when they hold too many entries.
+    Tasks that name the same ``job``, which must have one definition, share what a Python worker has
+    encoded; that is forgotten once another job begins.  Caches are emptied when they hold too many
+    entries.
     """
     import regex
-    from tokenizers import Tokenizer
 
-    holder = sys.modules.setdefault("_rivulet_worker_cache", ModuleType("_rivulet_worker_cache")).__dict__
-    key = ("bpe", hash(definition))
-    if key not in holder:
-        holder[key] = Tokenizer.from_str(definition).model, {}, {}
-    model, pieces, words = holder[key] if keep else (holder[key][0], {}, {})
+    pieces, words = _job_caches(job) if job else ({}, {})
     table, split = byte_characters(), regex.compile(SPLIT_PATTERN).findall
-    tokenize, from_pieces, from_words = model.tokenize, pieces.__getitem__, words.__getitem__
+    tokenize, from_pieces, from_words = _model(definition).tokenize, pieces.__getitem__, words.__getitem__
 
     def by_pieces(text: str) -> bytes:
         found = split(text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,30 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_unique_ids(texts: DataFrame, work: Callable[[DataFrame], DataFrame],
+                    id_cols: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Apply ``work``, which needs unique ids, to rows (doc_id, text) whose ids may repeat or be missing.
+
+    Where they do, every distinct row gets a number in the order of ids (missing ones last), ``work`` sees
+    numbers for ids, and ``id_cols`` of its result, doc_id first, are turned back.  Repeated rows count
+    once and each get the same result; different texts of one id are documents of their own.
+    """
+    odd = texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL")
+    if odd.isEmpty():
+        return work(texts)
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+    numbered = stored(texts.groupBy("doc_id", "text").agg(F.count("*").alias("n")).repartitionByRange(*order)
+                      .sortWithinPartitions(*order).withColumn("number", F.monotonically_increasing_id()), "numbered-texts")
+    result = work(numbered.select(F.col("number").alias("doc_id"), "text"))
+    columns = result.columns
+    copies = numbered.select(F.col("number").alias("doc_id"), F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))))
+    result = result.join(copies.select("doc_id"), "doc_id")
+    for column in reversed(id_cols):
+        names = numbered.select(F.col("number").alias(column), F.col("doc_id").alias("_name"))
+        result = result.join(names, column).drop(column).withColumnRenamed("_name", column)
+    return result.select(*columns)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Map every id of ``links`` (columns a, b) that is not the smallest of its component to it.
 

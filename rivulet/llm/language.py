@@ -111,7 +111,7 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_co
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``spans`` to every row.
+    """Add ``lang_pred``, ``score`` and ``spans`` to every row, in place of columns of these names.
 
     ``spans`` lists the runs of one language as (start, end, lang) in characters; ``lang_pred`` is the
     language with most letters (the first by name among equals) and ``score`` its share of them.  Texts
@@ -119,7 +119,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     model learned no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.scores, model.allowed))
-    names = docs.columns
+    names = [n for n in docs.columns if n not in ("lang_pred", "score", "spans")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, scores, allowed = shared.value
@@ -132,7 +132,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 yield pa.record_batch([*(part[n] for n in names), *predicted], [*names, "lang_pred", "score", "spans"])
                 at += len(group)
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in names]
     return docs.mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double",
                                            "spans array<struct<start:int,end:int,lang:string>>"]))
 

@@ -46,17 +46,21 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
 
     ``docs`` needs doc_id, text and source; all columns are kept, ``text`` is what is left, and
     ``n_lines`` and ``n_removed`` count the document's lines and those removed.  Of a line that repeats
-    within its first document one copy stays.  NULL and empty texts stay as they are, with 0 lines.
+    within its first document one copy stays.  NULL and empty texts stay as they are, with 0 lines, and
+    so do the lines of rows without a doc_id.  Repeated rows are treated alike, and different texts of one
+    doc_id each on their own.
     """
     shared = spread_lines(docs, min_sites)
     hits = _lines(docs).join(shared, "line")
-    later = (hits.where("doc_id > first_doc").select("doc_id", "position")
-             .union(hits.where("doc_id = first_doc").groupBy("line", "doc_id")
-                    .agg(F.array_sort(F.collect_list("position")).alias("all"))
-                    .select("doc_id", F.explode(F.slice("all", F.lit(2), F.size("all"))))))
-    removed = later.groupBy("doc_id").agg(F.collect_list("position").alias("_removed"))
-    columns = docs.columns
-    joined = docs.join(removed, "doc_id", "left").select(*columns, "_removed")
+    owner = ["doc_id", "_text"]
+    later = (hits.where("doc_id > first_doc").select(*owner, "position")
+             .union(hits.where("doc_id = first_doc").groupBy("line", *owner)
+                    .agg(F.array_sort(F.collect_set("position")).alias("all"))
+                    .select(*owner, F.explode(F.slice("all", F.lit(2), F.size("all"))))))
+    removed = later.groupBy(*owner).agg(F.collect_set("position").alias("_removed"))
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    joined = (docs.select(*columns, F.xxhash64("text").alias("_text")).join(removed, owner, "left")
+              .select(*columns, "_removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,11 +77,13 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
             yield pa.record_batch([*kept, pa.array(counts, pa.int64()), pa.array(gone, pa.int64())],
                                   [*columns, "n_lines", "n_removed"])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in columns]
     return joined.mapInArrow(cut, ", ".join([*fields, "n_lines long", "n_removed long"]))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The hashes of all lines that aren't blank, with document, position and source."""
-    return (docs.select("doc_id", "source", F.posexplode(F.split("text", "\n")).alias("position", "content"))
-            .where(F.col("content").rlike(r"\S")).select("doc_id", "source", "position", F.xxhash64("content").alias("line")))
+    """The hashes of all lines that aren't blank, with document, hash of its text, position and source."""
+    return (docs.select("doc_id", "source", F.xxhash64("text").alias("_text"),
+                        F.posexplode(F.split("text", "\n")).alias("position", "content"))
+            .where(F.col("content").rlike(r"\S"))
+            .select("doc_id", "source", "_text", "position", F.xxhash64("content").alias("line")))

@@ -19,6 +19,11 @@ BLOCK_WORDS = 16
 SHARD_DOCS = 2_000
 
 
+def _size(text_col: str) -> Column:
+    """Number of words of a text; NULL has none."""
+    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sources: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Add ``target`` to one row per source (source_size, weight): all sizes together, shared by weight.
 
@@ -71,7 +76,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     sized = stored(docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.concat(F.lit("="), source_col), F.lit("")).alias("source_key"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+        _size(text_col).alias("size")), "sizes")
     weight = (F.col("source_rank") - 1) % 3 + 1 if weight is None else weight
     by_name = Window.orderBy(F.col("source_key") == "", "source_key")
     sources = (sized.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
@@ -89,7 +94,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .select("source_key", "shard", "shard_size",
                       F.least(F.col("shard_blocks") * BLOCK_WORDS, F.col("shard_size") * MAX_PASSES).alias("quota")))
 
-    order = (Window.partitionBy("source_key", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
+    order = (Window.partitionBy("source_key", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
              .rowsBetween(Window.unboundedPreceding, -1))
     passes = F.when(F.col("shard_size") > 0, F.floor(F.col("quota") / F.col("shard_size"))).otherwise(0)
     extra = F.col("quota") - F.col("passes") * F.col("shard_size") - F.coalesce("before", F.lit(0))
@@ -103,16 +108,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def apply_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mixed corpus: documents repeated, cut after a word or left out as the mix takes them.
 
-    Keeps the columns of ``docs``; a document without words appears once.
+    Keeps the columns of ``docs``; a document without words appears once.  Rows with the same doc_id
+    and number of words share equally, rounded down, what the mix takes from them.
     """
-    taken = mix_sources(docs, seed=seed).select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    taken = (mix_sources(docs, seed=seed).groupBy(F.col("doc_id").alias("_id"), "size")
+             .agg(F.floor(F.avg("taken")).alias("_taken")).withColumnRenamed("size", "_words"))
     pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     part = F.when(F.col("_taken") % F.col("_size") > 0,
                   F.array(F.array_join(F.slice(pieces, F.lit(1), (F.col("_taken") % F.col("_size")).cast("int")), "")))
     copies = F.when(F.col("_size") == 0, F.array("text")).otherwise(
         F.concat(F.array_repeat("text", (F.col("_taken") / F.col("_size")).cast("int")),
                  F.coalesce(part, F.array().cast("array<string>"))))
-    mixed = docs.join(taken, "doc_id").withColumn("text", F.explode(copies))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_size") == F.col("_words"))
+    mixed = docs.withColumn("_size", _size("text")).join(taken, same).withColumn("text", F.explode(copies))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)

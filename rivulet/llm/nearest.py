@@ -28,7 +28,9 @@ def nearest_vectors(rows: DataFrame, is_query: str, k: int = 10, id_col: str = "
 
     Returns query_id, rank (from 1), vec_id and score, the distance; ties go to the smaller id, and a
     query is not its own neighbour.  Vectors that are NULL, zero, incomplete, not finite or of unusual
-    length neither ask nor answer.  With fewer than ``k`` others all are returned.
+    length, and rows without an id, neither ask nor answer.  With fewer than ``k`` others all are
+    returned.  An id with several rows is listed once, at its smallest distance; its other rows can take
+    the places of further neighbours.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     index = stored(vectors.mapInArrow(_packed(INDEX_BLOCK), "vec_ids binary, vectors binary, codes binary, factors binary")
@@ -52,7 +54,8 @@ def nearest_vectors(rows: DataFrame, is_query: str, k: int = 10, id_col: str = "
     found = met.select("vec_ids", "vectors", "codes", "factors", "query_ids", "query_vectors").mapInArrow(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.arrays import as_bytes, mix, prefix_sums, signed, span_names
-from rivulet.llm.components import stored
+from rivulet.llm.components import stored, with_unique_ids
 
 LENGTH = 100
 ANCHOR = LENGTH // 4
@@ -35,10 +35,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the remaining
     bytes, which may begin or end inside a character.  Matches never cross documents and are judged on
-    the input.  NULL and empty texts have no bytes; ids must be unique longs; other columns are
-    ignored.  An empty table gives an empty result.
+    the input.  NULL and empty texts have no bytes; other columns are ignored.  Repeated rows count as one
+    document and get the same result, different texts of one id count as documents of their own, and
+    those without an id come last.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return with_unique_ids(texts, _without_repeats).withColumnRenamed("doc_id", id_col)
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
     named = texts.mapInArrow(_anchored, "anchor long, stretch long, doc_id long, start int, n int, sides int")
     by_anchor = Window.partitionBy("anchor")
     known = F.col("sides").isNull()
@@ -67,8 +72,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = (ranked.where("copy").select("doc_id", "start", "n").union(later)
                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("stretches")))
     return (texts.join(repeated, "doc_id", "left").select("doc_id", "text", "stretches")
-            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("doc_id", id_col))
+            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, bytes]]]:

@@ -18,14 +18,15 @@ DEVIATIONS = 5.3
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(vec_id, vector) of the rows whose vector is complete, finite, not zero and of the usual length."""
+    """(vec_id, vector) of the rows that have an id and a complete, finite vector of the usual length, not zero."""
     vectors = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     usual = vectors.agg(F.mode(F.when(F.size("vector") > 0, F.size("vector")))).first()[0] or 0
 
     def finite(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
-    return vectors.where((F.size("vector") == usual) & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
+    return vectors.where(F.col("vec_id").isNotNull() & (F.size("vector") == usual)
+                         & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
 
 
 def matrix(column: pa.ListArray) -> np.ndarray:

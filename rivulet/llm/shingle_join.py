@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.arrays import as_bytes, mix, shingle_sets, signed, whole_groups
-from rivulet.llm.components import components, split_hot_groups, stored
+from rivulet.llm.components import components, split_hot_groups, stored, with_unique_ids
 
 SIMILARITY_PERCENT = 80
 RESHUFFLES = 4
@@ -40,10 +40,16 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Two documents link when 100 x common shingles >= ``percent`` x distinct shingles of both.  Returns
     one row per row of ``docs``: the id, ``n_shingles`` and ``component_id``, the smallest id of the
-    group.  ``parts_used=None`` makes all signatures of long documents.  NULL, empty and blank texts have no shingles and stand alone.  Other columns are ignored;
-    ids must be unique longs.  An empty table gives an empty result.
+    group.  ``parts_used=None`` makes all signatures of long documents.  NULL, empty and blank texts have
+    no shingles and stand alone.  Other columns are ignored.  Repeated rows count as one document, and
+    different texts of one id as documents of their own.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return with_unique_ids(texts, lambda rows: _grouped(rows, percent, parts_used), ("doc_id", "component_id")).select(
+        F.col("doc_id").alias(id_col), "n_shingles", "component_id")
+
+
+def _grouped(texts: DataFrame, percent: int, parts_used: int | None) -> DataFrame:
     sets = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, parity binary"),
                   "shingle-sets")
     same = ["n_shingles", "set_a", "set_b"]
@@ -83,13 +89,24 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     sets, full, percent)
     final = components(links.union(more)).withColumnRenamed("id", "rep")
     return (classes.join(final, "rep", "left")
-            .select(F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component_id", "rep").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "rep").alias("component_id")))
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Drop every document that is linked to one with a smaller ``doc_id``; columns stay as they are."""
-    extra = shingle_components(docs, percent=percent).where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Drop every document that is linked to one with a smaller ``doc_id``; columns stay as they are.
+
+    An id with several rows goes only if all its texts have such a link; of rows with one id and text a
+    single one stays.  Rows without an id stay.
+    """
+    groups = shingle_components(docs, percent=percent).groupBy("doc_id").agg(
+        F.every(F.col("component_id") < F.col("doc_id")).alias("_extra"), F.count("*").alias("_rows"))
+    extra = groups.where("_extra").select("doc_id")
+    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    again = stored(groups.where("_rows > 1 AND doc_id IS NOT NULL AND NOT _extra").select("doc_id"), "repeated-ids")
+    if again.isEmpty():
+        return kept
+    single = kept.join(again, "doc_id").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return kept.join(again, "doc_id", "left_anti").select(*docs.columns).union(single)
 
 
 def _shared(rows: DataFrame) -> DataFrame:

@@ -26,15 +26,17 @@ from rivulet.llm.bpe import text_encoder
 from rivulet.llm.components import stored
 
 BLOCK_IDS = 1 << 22
+#: Stands for a missing document id in the files.
+NO_ID = -(1 << 63)
 
 
 def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int = 0,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text, append ``end_id`` and write the ids in ascending document order.
 
-    ``folder`` must be reachable from all executors.  NULL texts count as empty; an empty table gives
-    no shard.  Returns the manifest: shard, path, n_docs, n_tokens, width (bytes per id) and base,
-    the number of ids in all shards before.
+    ``folder`` must be reachable from all executors.  NULL texts count as empty, documents without
+    an id come first, and an empty table gives no shard.  Returns the manifest: shard, path, n_docs,
+    n_tokens, width (bytes per id) and base, the number of ids in all shards before.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -43,7 +45,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
         shard = TaskContext.get().partitionId()
         path = f"{folder}/{shard:06d}-{TaskContext.get().taskAttemptId()}"
-        encode, files, n_docs, n_tokens = text_encoder(shared.value, keep=True), None, 0, 0
+        encode, files, n_docs, n_tokens = text_encoder(shared.value, job=folder), None, 0, 0
         width = 2 if max_id(shared.value) < 1 << 16 and end_id < 1 << 16 else 4
         end = end_id.to_bytes(4, "little")
         for batch in batches:
@@ -63,7 +65,8 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
             yield pa.record_batch([[shard], [path], [n_docs], [n_tokens], pa.array([width], pa.int32())],
                                   ["shard", "path", "n_docs", "n_tokens", "width"])
 
-    ordered = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    ordered = (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                           F.col(text_col).cast("string").alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     manifest = stored(ordered.mapInArrow(write, "shard long, path string, n_docs long, n_tokens long, width int"),
                       "token-manifest")
@@ -87,8 +90,9 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                                            pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     shards = max(1, manifest.count())
-    return manifest.repartition(shards, "shard").mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return (manifest.repartition(shards, "shard")
+            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def max_id(definition: str) -> int:

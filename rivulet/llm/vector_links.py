@@ -39,7 +39,8 @@ def linked_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, id_col: str
     Returns one row per row: id, ``n_links`` (other vectors linked directly), ``component_id`` (smallest
     id within reach) and ``kept`` (whether that is its own).  No pair below the limit is linked; one at
     the limit is missed with probability 0.002, closer ones far less.  Vectors that are NULL, zero,
-    incomplete, not finite or of unusual length stand alone.  Ids must be unique.
+    incomplete, not finite or of unusual length stand alone, as do rows without an id.  Repeated rows
+    count as vectors of their own that are linked; rows that share an id get the same result.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     # Equal vectors are one case from here on, however many there are.
@@ -68,11 +69,12 @@ def linked_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, id_col: str
     classes = (first.join(counted, "rep", "left").join(grouped.withColumnRenamed("id", "rep"), "rep", "left")
                .select("vector", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component_id", "rep").alias("component_id")))
-    known = vectors.join(classes, "vector").drop("vector")
+    known = (vectors.join(classes, "vector").groupBy("vec_id")
+             .agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id")))
     return (rows.select(F.col(id_col).cast("long").alias("vec_id")).join(known, "vec_id", "left")
             .select(F.col("vec_id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"),
-                    (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept")))
+                    F.coalesce("component_id", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept")))
 
 
 def _bands(batch: pa.RecordBatch, bits: int, bands: int) -> pa.RecordBatch:

@@ -120,6 +120,34 @@ def test_shared_lines_stay_once(spark):
     assert got[50].text is None and got[51].text == "" and got[50].n_lines == 0
 
 
+def test_repeated_rows_and_missing_ids(spark, vocabularies, scratch):
+    long, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(1, long, "a"), (1, long, "a"), (2, long, "a"), (2, other, "b"), (3, other, "b"), (None, long, None), (4, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    groups = sorted((r.doc_id or 0, r.component_id) for r in shingle_join.shingle_components(docs).collect())
+    assert groups == [(0, 1), (1, 1), (1, 1), (2, 1), (2, 2), (3, 2), (4, 4)]
+    kept = shingle_join.keep_one_per_group(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, long), (1, long), (2, other), (2, long), (4, "")]
+    left = repeats.remove_repeats(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in left) == sorted(
+        [(1, 0), (1, 0), (2, len(long)), (2, 0), (3, len(other)), (0, len(long)), (4, 0)])
+    mixed = mixture.apply_mix(docs)
+    assert mixed.where("text IS NULL").count() == 1
+    # As large as the input, up to one block.
+    assert abs(sum(len((r.text or "").split()) for r in mixed.collect()) - 360) <= mixture.BLOCK_WORDS
+    definition = bpe.model_from_json(os.path.join(vocabularies, "byte_bpe_50k.json"))
+    ids = [r.doc_id for r in token_files.read_token_files(token_files.write_token_files(docs, scratch, definition)).orderBy("start").collect()]
+    assert ids == [None, 1, 1, 2, 2, 3, 4]
+
+
+def test_repeated_rows_keep_their_shared_line(spark):
+    rows = [(0, "menu\nfirst", "s0"), (0, "menu\nfirst", "s0"), (5, "own\nmenu", "s1"), (5, "other\nown", "s2")]
+    rows += [(i, f"own {i}\nmenu", f"s{i}") for i in range(10, 25)]
+    docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, source string, n_lines int")
+    got = line_spread.remove_spread_lines(docs).collect()
+    assert sorted(r.text for r in got if r.doc_id < 10) == ["menu\nfirst", "menu\nfirst", "other\nown", "own"]
+
+
 def test_mix_meets_targets_and_limits(docs, rows):
     got = mixture.mix_sources(docs).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixture.mix_sources(docs.repartition(3)).collect()))

@@ -41,6 +41,15 @@ def test_links(spark, vectors):
     assert got == {i: (int(close[i].sum()) - 1, int(group[i]), bool(group[i] == i)) if i < 200 else (0, i, True) for i, _ in vectors}
 
 
+def test_repeated_and_missing_vector_ids(spark, vectors):
+    rows = [*vectors[:50], vectors[0], vectors[0], (None, vectors[0][1])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    links = linked_vectors(df).collect()
+    assert len(links) == len(rows) and [r.n_links for r in links if r.vec_id == 0] == [2, 2, 2]
+    found = nearest_vectors(df, "vec_id = 1").collect()
+    assert len({r.vec_id for r in found}) == len(found) and None not in {r.vec_id for r in found}
+
+
 def test_lists_as_of_the_fetch(spark):
     captures = spark.createDataFrame([
         (1, "https://A.bad.example:80/x?q", "2024-01-15"), (2, "https://a.bad.example/", "2024-02-15"),
