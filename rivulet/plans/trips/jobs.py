@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from rivulet.plans.trips import cleaning, model, reports
 from rivulet.session import run_dir
 from rivulet.sources import read_table
 
+COLOURS = ("yellow", "green")
+
 
 def _trips(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"yellow": read_table(spark, data_dir, "yellow_trips"),
@@ -69,19 +73,31 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.train_and_evaluate(cleaned, pickup, f"{run_dir(spark, 'trip_duration_model')}/model")
 
 
-def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Green trips of 2021 and 2022 with the five derived measures, before any rule."""
-    pickup, dropoff = cleaning.time_columns("green")
-    raw = read_table(spark, data_dir, "green_trips")
-    scoped = raw.filter(cleaning.pickup_year_bounds(pickup, cleaning.DEFAULT_YEARS))
-    return cleaning.with_measures(scoped, pickup, dropoff, F.year(pickup))
+def trip_metrics(spark: SparkSession, data_dir: str, colours: Sequence[str] = COLOURS) -> DataFrame:
+    """Every trip with its colour and the five derived measures, before any rule."""
+    return _measured(spark, data_dir, colours)
+
+
+def passing_rule(spark: SparkSession, data_dir: str, rule: str, colours: Sequence[str] = COLOURS,
+                 years: Sequence[int] = cleaning.DEFAULT_YEARS) -> DataFrame:
+    """Trips that pass one plausibility rule (NULL fails); only the rule ``year`` looks at ``years``."""
+    return _measured(spark, data_dir, colours, rule, years)
 
 
-def passing_rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    """Green trips of 2021 and 2022 that pass one plausibility rule (NULL fails)."""
-    pickup, dropoff = cleaning.time_columns("green")
-    measured = trip_metrics(spark, data_dir)
-    return measured.filter(cleaning.rule_conditions(pickup, dropoff)[rule])
+def _measured(spark: SparkSession, data_dir: str, colours: Sequence[str], rule: str | None = None,
+              years: Sequence[int] = ()) -> DataFrame:
+    """Trips of all colours with their measures; columns that a colour lacks are NULL."""
+    out = None
+    for colour in colours:
+        pickup, dropoff = cleaning.time_columns(colour)
+        raw = read_table(spark, data_dir, f"{colour}_trips").select(F.lit(colour).alias("colour"), "*")
+        trips = cleaning.with_measures(raw, pickup, dropoff, F.year(pickup))
+        if rule:
+            trips = trips.filter(cleaning.rule_conditions(pickup, dropoff)[rule])
+        if rule == "year":
+            trips = trips.filter(cleaning.pickup_year_bounds(pickup, years))
+        out = trips if out is None else out.unionByName(trips, allowMissingColumns=True)
+    return out
 
 
 def filter_trip_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +105,10 @@ def filter_trip_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return passing_rule(spark, data_dir, "order")
 
 
-def filter_trip_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips whose drop-off lies from the pick-up year through 1 January of the next."""
-    return passing_rule(spark, data_dir, "year")
+def filter_trip_year(spark: SparkSession, data_dir: str,
+                     years: Sequence[int] = cleaning.DEFAULT_YEARS) -> DataFrame:
+    """Trips picked up in ``years`` whose drop-off lies from the pick-up year through 1 January of the next."""
+    return passing_rule(spark, data_dir, "year", years=years)
 
 
 def filter_trip_speed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 
-def _measured(table: str, prefix: str) -> str:
+_CLEANED_YEARS = "year IN (2021, 2022)"
+
+
+def _measured(table: str, prefix: str, scope: str = _CLEANED_YEARS) -> str:
     p, d = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
     return f"""
-    SELECT *, secs / 60.0 AS duration_minute, secs / 3600.0 AS duration_hour,
+    SELECT * FROM (SELECT *, secs / 60.0 AS duration_minute, secs / 3600.0 AS duration_hour,
            trip_distance * 1.60934 AS trip_distance_km, CAST(year({p}) AS INTEGER) AS year,
            CASE WHEN secs = 0 THEN NULL ELSE trip_distance * 1.60934 / (secs / 3600.0) END AS speed_kph,
            {p} AS _p, {d} AS _d
-    FROM (SELECT *, floor(epoch({d})) - floor(epoch({p})) AS secs FROM {table})
-    WHERE year({p}) IN (2021, 2022)"""
+    FROM (SELECT *, floor(epoch({d})) - floor(epoch({p})) AS secs FROM {table}))
+    WHERE {scope}"""
 
 
 def _rules(m: str) -> str:
@@ -65,19 +68,25 @@ SELECT colour, CAST(pickup AS DATE) AS pickup_date, PULocationID, count(*) AS tr
        avg(speed_kph) AS avg_speed_kph, sum(fare_amount) AS total_fare
 FROM c GROUP BY ALL"""
 
-GREEN_TRIP_MEASURES_SQL = f"SELECT * EXCLUDE (secs, _p, _d) FROM ({_measured('green_trips', 'lpep')})"
+_TRIP_TABLES = (("yellow", "yellow_trips", "tpep"), ("green", "green_trips", "lpep"))
+
+TRIP_MEASURES_SQL = " UNION ALL BY NAME ".join(
+    f"SELECT '{colour}' AS colour, * EXCLUDE (secs, _p, _d) FROM ({_measured(table, prefix, 'true')})"
+    for colour, table, prefix in _TRIP_TABLES)
 
 
-def _passing(rule: str) -> str:
-    return f"SELECT * {_DROP} FROM ({_rules(_measured('green_trips', 'lpep'))}) WHERE ok_{rule}"
+def _passing(rule: str, scope: str = "true") -> str:
+    return " UNION ALL BY NAME ".join(
+        f"SELECT '{colour}' AS colour, * {_DROP} FROM ({_rules(_measured(table, prefix, scope))}) WHERE ok_{rule}"
+        for colour, table, prefix in _TRIP_TABLES)
 
 
-GREEN_TRIPS_PASSING_ORDER_SQL = _passing("order")
-GREEN_TRIPS_PASSING_YEAR_SQL = _passing("year")
-GREEN_TRIPS_PASSING_SPEED_SQL = _passing("speed")
-GREEN_TRIPS_PASSING_DURATION_SQL = _passing("duration")
-GREEN_TRIPS_PASSING_DISTANCE_SQL = _passing("distance")
-GREEN_TRIPS_PASSING_PASSENGERS_SQL = _passing("passengers")
+TRIPS_PASSING_ORDER_SQL = _passing("order")
+TRIPS_PASSING_YEAR_SQL = _passing("year", _CLEANED_YEARS)
+TRIPS_PASSING_SPEED_SQL = _passing("speed")
+TRIPS_PASSING_DURATION_SQL = _passing("duration")
+TRIPS_PASSING_DISTANCE_SQL = _passing("distance")
+TRIPS_PASSING_PASSENGERS_SQL = _passing("passengers")
 
 TRIP_PAYMENT_MIX_SQL = f"""
 WITH c AS (

@@ -38,6 +38,13 @@ CASES = [
     (trips.trip_payment_mix, tsql.TRIP_PAYMENT_MIX_SQL),
     (trips.clean_trips_yellow, tsql.CLEAN_YELLOW_TRIPS_SQL),
     (trips.clean_trips_green, tsql.CLEAN_GREEN_TRIPS_SQL),
+    (trips.trip_metrics, tsql.TRIP_MEASURES_SQL),
+    (trips.filter_trip_order, tsql.TRIPS_PASSING_ORDER_SQL),
+    (trips.filter_trip_year, tsql.TRIPS_PASSING_YEAR_SQL),
+    (trips.filter_trip_speed, tsql.TRIPS_PASSING_SPEED_SQL),
+    (trips.filter_trip_duration, tsql.TRIPS_PASSING_DURATION_SQL),
+    (trips.filter_trip_distance, tsql.TRIPS_PASSING_DISTANCE_SQL),
+    (trips.filter_trip_passengers, tsql.TRIPS_PASSING_PASSENGERS_SQL),
     (trips.trip_rule_rejections, tsql.TRIP_RULE_REJECTIONS_SQL),
     (trips.trip_zone_daily_summary, tsql.TRIP_ZONE_DAILY_SQL),
     (videos.trending_final, vsql.TRENDING_FINAL_SQL),

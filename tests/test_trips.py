@@ -1,6 +1,7 @@
 import datetime as dt
 
 from rivulet.plans.trips.cleaning import clean
+from rivulet.plans.trips.jobs import filter_trip_order, filter_trip_year, trip_metrics
 from rivulet.plans.trips.reports import rule_rejections
 
 SCHEMA = ("VendorID bigint, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
@@ -59,3 +60,18 @@ def test_duration_is_wall_clock_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got[0].duration_minute == 120.0
+
+
+def test_measures_and_rules_cover_both_colours_and_all_years(spark, scratch):
+    rows = [trip(i, dt.datetime(year, 6, 1, 12), 900) for i, year in enumerate([2009, 2021, 2022, 2023])]
+    green = spark.createDataFrame(rows, SCHEMA)
+    green.write.parquet(f"{scratch}/green_trips.parquet")
+    green.toDF(*[c.replace("lpep", "tpep") for c in green.columns]).write.parquet(f"{scratch}/yellow_trips.parquet")
+
+    def found(df):
+        return sorted((r.colour, r.year) for r in df.collect())
+
+    every = [(c, y) for c in ("green", "yellow") for y in (2009, 2021, 2022, 2023)]
+    assert found(trip_metrics(spark, scratch)) == found(filter_trip_order(spark, scratch)) == every
+    assert found(filter_trip_year(spark, scratch)) == [(c, y) for c, y in every if y in (2021, 2022)]
+    assert found(filter_trip_year(spark, scratch, [2023])) == [("green", 2023), ("yellow", 2023)]
