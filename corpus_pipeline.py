@@ -17,8 +17,11 @@ from rivulet.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a main language; fill in missing labels."""
-    named = language.identify(docs, language.train(docs)).where("lang_pred <> 'und' AND score >= 0.5")
+    """Drop documents without letters; fill in missing labels with the language of most letters.
+
+    If no document has a label there is no language to learn: missing labels then become ``und``.
+    """
+    named = language.identify(docs, language.train(docs)).where(r"lang_pred <> 'und' OR text RLIKE '\\p{L}'")
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rivulet.llm import bpe, language, line_spread, mixture, repeats, shingle_join, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -188,6 +189,18 @@ def test_language_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_texts_with_letters_pass_the_language_stage(spark):
+    parts = {"xx": "bako tuko batu ", "ru": "дане мыда немы ", "el": "λογο καιτο μενα "}
+    rows = [(i, parts[lang] * 20, lang) for i, lang in enumerate([*parts] * 10)]
+    rows += [(100, parts["xx"] * 9 + parts["ru"] * 8 + parts["el"] * 7, None), (101, "123 !?", None), (102, None, "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert kept == {i: lang for i, _, lang in rows[:30]} | {100: "xx"}
+    unlabelled = docs.selectExpr("doc_id", "text", "string(NULL) AS lang")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, unlabelled, "").collect()}
+    assert kept == {i: "und" for i in [*range(30), 100]}
+
+
 def test_empty_tables(none, vocabularies, scratch):
     definition = bpe.model_from_json(os.path.join(vocabularies, "byte_bpe_50k.json"))
     for result in (shingle_join.shingle_components(none), repeats.remove_repeats(none), line_spread.remove_spread_lines(none),
