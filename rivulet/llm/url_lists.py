@@ -37,11 +37,14 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
     An entry holds from a change that lists it until the next one that doesn't; repeated listings merge
     into one interval, and ``valid_to`` is NULL while an entry is still listed.  Of changes at the same
-    moment a removal wins.  Changes without a pattern, state or time are ignored.
+    moment a removal wins.  Changes without a pattern, state or time are ignored.  Hosts are the same in
+    any case, paths are not.
     """
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))
     entry = Window.partitionBy("list_name", "pattern").orderBy("changed_at")
     known = (changes.where("pattern IS NOT NULL AND listed IS NOT NULL AND changed_at IS NOT NULL")
-             .groupBy("list_name", F.lower("pattern").alias("pattern"), "changed_at").agg(F.min("listed").alias("listed")))
+             .groupBy("list_name", pattern.alias("pattern"), "changed_at").agg(F.min("listed").alias("listed")))
     turns = (known.withColumn("was", F.coalesce(F.lag("listed").over(entry), F.lit(False))).where("listed <> was")
              .withColumn("valid_to", F.lead("changed_at").over(entry)))
     return turns.where("listed").select("list_name", "pattern", F.col("changed_at").alias("valid_from"), "valid_to")

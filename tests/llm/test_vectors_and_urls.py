@@ -66,3 +66,12 @@ def test_lists_as_of_the_fetch(spark):
         (1, True, 1), (2, False, 0), (2, False, 0), (3, True, 1), (4, False, 0), (5, True, 1), (6, False, 0), (7, False, 0), (8, False, 0), (9, False, 0)]
     assert {r.list_name for r in got if r.blocked} == {"l", "m"}
     assert not judge_captures(captures, changes.limit(0)).where("blocked").count()
+
+
+def test_listed_paths_keep_their_case(spark):
+    captures = spark.createDataFrame([("http://site.example/Ads/1",), ("http://site.example/ads/1",)], "url string")
+    changes = spark.createDataFrame([("spam", "Site.Example/Ads", True)], "list_name string, pattern string, listed boolean")
+    got = judge_captures(captures.selectExpr("url", "timestamp'2024-02-01' AS fetched_at"),
+                         changes.selectExpr("*", "timestamp'2024-01-01' AS changed_at"))
+    assert {r.url: r.pattern for r in got.collect()} == {
+        "http://site.example/Ads/1": "site.example/Ads", "http://site.example/ads/1": None}
