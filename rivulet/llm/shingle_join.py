@@ -60,11 +60,11 @@ def _grouped(texts: DataFrame, percent: int, parts_used: int | None) -> DataFram
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _signatures(batches, percent, parts_used)
 
-    shared = _shared(texts.mapInArrow(signatures, "signature long, doc_id long"))
-    copies = classes.where("rep <> doc_id").select("doc_id", "rep")
-    members = stored(_shared(shared.join(copies, "doc_id", "left")
-                             .select("signature", F.coalesce("rep", "doc_id").alias("doc_id"))
-                             .repartition("signature").distinct()), "shared-signatures")
+    # Equal sets are one class already: only its representative takes part from here on.
+    copies = classes.where("rep <> doc_id").select("doc_id")
+    signed_by = stored(texts.join(copies, "doc_id", "left_anti").select("doc_id", "text")
+                       .mapInArrow(signatures, "signature long, doc_id long"), "signatures")
+    members = stored(_shared(signed_by), "shared-signatures")
     full = stored(texts.join(members.select("doc_id").distinct(), "doc_id")
                   .mapInArrow(_full_sets, "doc_id long, names binary"), "full-sets")
 
@@ -110,12 +110,14 @@ def keep_one_per_group(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Da
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Rows of (signature, doc_id) whose signature another document has too, with the group's lowest id."""
-    from pyspark.sql import Window
+    """Rows of (signature, doc_id) whose signature another document has too, with the group's lowest id.
 
-    group = Window.partitionBy("signature")
-    return (rows.withColumn("low", F.min("doc_id").over(group)).withColumn("high", F.max("doc_id").over(group))
-            .where("low <> high").drop("high"))
+    Groups are reduced before the shuffle.  What is left of them is written before it meets the rows again,
+    so that the join can be split where many documents share a signature.
+    """
+    groups = stored(rows.groupBy("signature").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .where("low <> high").select("signature", "low"), "signature-groups")
+    return rows.join(groups, "signature")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:

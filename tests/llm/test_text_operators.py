@@ -60,6 +60,21 @@ def test_shingle_groups_equal_brute_force(docs, rows, parts_used):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_only_one_of_equal_documents_gives_signatures(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, label, store=shingle_join.stored):
+        tables[label] = store(df, label)
+        assert "Window" not in df._jdf.queryExecution().toString()
+        return tables[label]
+
+    monkeypatch.setattr(shingle_join, "stored", kept)
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, text) for i in range(20)] + [(20, text + " end")], "doc_id long, text string")
+    assert {r.component_id for r in shingle_join.shingle_components(docs).collect()} == {0}
+    assert {r.doc_id for r in tables["signatures"].select("doc_id").distinct().collect()} == {0, 20}
+
+
 def test_repeats_equal_brute_force(docs, rows):
     seen, want = set(), {}
     for i, text, _ in sorted(rows, key=lambda r: r[0]):
