@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.arrays import as_bytes, mix, prefix_sums, signed, span_names
@@ -45,36 +45,55 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _without_repeats(texts: DataFrame) -> DataFrame:
     named = texts.mapInArrow(_anchored, "anchor long, stretch long, doc_id long, start int, n int, sides int")
-    by_anchor = Window.partitionBy("anchor")
     known = F.col("sides").isNull()
-    shared = named.withColumn("members", F.count("*").over(by_anchor)).where((F.col("members") > 1) | known)
-    place = Window.partitionBy("anchor", "stretch").orderBy("doc_id", "start")
-    ranked = (shared.withColumn("copy", known | (F.row_number().over(place) > 1))
-              .withColumn("lead", F.shiftright("n", 8)).withColumn("n", F.when(known, F.col("n")).otherwise(F.col("n") % 256)))
+    # Most anchors occur once and drop out.  Stretches depend on their document alone, so making them twice,
+    # to count and to filter, gives the same ones and takes less disk than keeping them.
+    shared = stored(_with_shared(named, ["anchor"], "shared").where(known | F.col("shared")).drop("shared"), "shared-stretches")
+    ranked = (_with_copies(shared, ["anchor", "stretch"]).withColumn("copy", known | F.col("copy"))
+              .withColumn("lead", F.shiftright("n", 8)).withColumn("n", F.when(known, F.col("n")).otherwise(F.col("n") % 256))
+              .withColumn("right_side", F.col("sides") % 65536).withColumn("left_side", F.shiftright("sides", 16)))
+    ranked = stored(ranked.select("anchor", "doc_id", "start", "n", "lead", "copy", "right_side", "left_side"), "ranked-stretches")
     # First of their kind: strings that reach right (or left) of the anchor matter only where another
     # stretch agrees with this one for 50 bytes on that side.
-    for side, name in ((F.col("sides") % 65536, "right"), (F.shiftright("sides", 16), "left")):
-        same = Window.partitionBy("anchor", "copy", side)
-        ranked = ranked.withColumn(name, ~F.col("copy") & (F.count("*").over(same) > 1))
-    ranked = stored(ranked.where("copy OR right OR left").select("doc_id", "start", "n", "lead", "copy", "right", "left"),
-                    "repeated-stretches")
+    firsts = ranked.where("NOT copy")
+    for name in ("right", "left"):
+        firsts = _with_shared(firsts, ["anchor", f"{name}_side"], name)
+    firsts = firsts.where("right OR left")
 
     # Strings that start more than SIDE bytes before the anchor reach left, the others right.
     middle = F.greatest(F.lit(0), F.least("n", F.col("lead") - SIDE))
     begin, end = F.when(F.col("left"), 0).otherwise(middle), F.when(F.col("right"), F.col("n")).otherwise(middle)
-    open_ends = (ranked.where("NOT copy").select("doc_id", (F.col("start") + begin).alias("start"), (end - begin).alias("n"))
+    open_ends = (firsts.select("doc_id", (F.col("start") + begin).alias("start"), (end - begin).alias("n"))
                  .where("n > 0").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("stretches")))
-    # A left join here as below, so that both read one shuffle of the texts.
-    single = (texts.join(open_ends, "doc_id", "left").select("doc_id", "text", "stretches")
-              .mapInArrow(_positions, "name long, doc_id long, start int"))
-    later = (single.withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("doc_id", "start")))
-             .where("place > 1").select("doc_id", "start", F.lit(1).alias("n")))
+    single = stored(texts.join(open_ends, "doc_id", "left").select("doc_id", "text", "stretches")
+                    .mapInArrow(_positions, "name long, doc_id long, start int"), "single-strings")
+    later = _with_copies(single, ["name"]).where("copy").select("doc_id", "start", F.lit(1).alias("n"))
     repeated = (ranked.where("copy").select("doc_id", "start", "n").union(later)
                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("stretches")))
     return (texts.join(repeated, "doc_id", "left").select("doc_id", "text", "stretches")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
+def _with_shared(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Add the column ``name``: whether another row has the same key.
+
+    Rows are counted before the shuffle.  The counts are written before they meet the rows again, so that
+    the join can be split where a passage occurs in many documents.
+    """
+    often = stored(rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+                   .select(*key, F.lit(True).alias("_shared")), "shared-keys")
+    return rows.join(often, key, "left").withColumn(name, F.coalesce("_shared", F.lit(False))).drop("_shared")
+
+
+def _with_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``copy``: whether a row of the same key comes earlier, by document and start; joined as above."""
+    places = stored(rows.groupBy(*key).agg(F.min(F.struct("doc_id", "start")).alias("_first"), F.count("*").alias("_rows"))
+                    .where("_rows > 1").select(*key, F.col("_first.doc_id").alias("_doc"), F.col("_first.start").alias("_start")),
+                    "first-places")
+    later = (F.col("doc_id") != F.col("_doc")) | (F.col("start") != F.col("_start"))
+    return rows.join(places, key, "left").withColumn("copy", F.coalesce(later, F.lit(False))).drop("_doc", "_start")
+
+
 def _pieces(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, bytes]]]:
     """Documents in groups of about half a megabyte; longer ones are cut so that no string is lost."""
     group, size = [], 0

@@ -89,6 +89,19 @@ def test_repeats_equal_brute_force(docs, rows):
     assert got == want
 
 
+def test_places_of_a_passage_are_not_gathered(spark, monkeypatch):
+    def planned(df, label, store=repeats.stored):
+        assert "Window" not in df._jdf.queryExecution().toString()
+        return store(df, label)
+
+    monkeypatch.setattr(repeats, "stored", planned)
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"{i} {passage} {i}") for i in range(20)], "doc_id long, text string")
+    left = repeats.remove_repeats(docs)
+    assert "Window" not in left._jdf.queryExecution().toString()
+    assert {r.doc_id for r in left.where("n_removed > 0").collect()} == set(range(1, 20))
+
+
 def test_encoding_equals_the_library_and_decodes(docs, rows, vocabularies):
     import tiktoken
 
