@@ -7,11 +7,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, language, line_spread, mixture, nearest, repeats, shingle_join, token_files, vector_links
+from rivulet.llm import (bpe, hard_negatives, language, line_spread, manifest, mixture, nearest, repeats, shingle_join,
+                         token_counts, token_files, vector_links)
 from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
 
@@ -72,3 +74,38 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.9."""
     return vector_links.linked_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of all documents by language, with a test of every proof.
+
+    About a third of the documents are checked with their text in lower case, as if it had been changed
+    since; ``verified`` is then false wherever that made a difference.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    fields = [F.col(c) for c in docs.columns[:-1]]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", manifest.field_digest(*fields, F.col("text")).alias("leaf"),
+                         F.when(changed, manifest.field_digest(*fields, lowered)).alias("found"))
+    proofs = manifest.merkle_manifest(leaves, "lang", "doc_id")
+    folded = manifest.folded_root(F.coalesce("found", "leaf"), F.col("steps"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every vector whose id is divisible by 100, over all vectors.
+
+    A seventh of the vectors get the next label, so that some labels disagree with their vectors.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), "vec_id % 100 = 0")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None,
+                          cache: str | None = None) -> DataFrame:
+    """Tokens of every document.  Without ``cache``, the folder of an earlier run, all texts are encoded."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), path, cache or run_dir(spark, "token-counts"))
