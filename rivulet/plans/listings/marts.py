@@ -60,33 +60,59 @@ def kpi_mart(fact: DataFrame, keys: Sequence[str], global_median: bool = False)
     """The twelve monthly KPIs per group of ``keys`` and month."""
     g = [*keys, "month_year"]
     a = activity(fact, keys)
-    listings = (a.groupBy(*g, "listing_id")
-                .agg(F.max(F.col("active").cast("int")).alias("_a"),
-                     F.max((~F.col("active")).cast("int")).alias("_i"))
-                .groupBy(*g)
+    listings = (listing_flags(a, g).groupBy(*g)
                 .agg(F.count("listing_id").alias("n_listings"),
                      F.sum(F.when(F.col("listing_id").isNotNull(), F.col("_a"))).alias("n_active"),
                      F.sum(F.when(F.col("listing_id").isNotNull(), F.col("_i"))).alias("n_inactive")))
-    hosts = (a.groupBy(*g, "host_id")
-             .agg(F.max(F.col("superhost").cast("int")).alias("_s"))
-             .groupBy(*g)
+    hosts = (host_flags(a, g).groupBy(*g)
              .agg(F.count("host_id").alias("distinct_host_count"),
                   F.sum(F.when(F.col("host_id").isNotNull(), F.col("_s"))).alias("n_super")))
-    # Rows are counted per price first, so medians are taken over few rows.
-    by_price = (a.groupBy(*g, "active_price")
-                .agg(F.count(F.lit(1)).alias("_rows"), F.count("active_rating").alias("_rated"),
-                     F.sum("active_rating").alias("_ratings"), F.sum("stays").alias("_stays"),
-                     F.sum(F.col("stays") * F.col("price")).alias("_revenue")))
+    m = combine_on_keys([listings, hosts, price_figures(price_counts(a, g), g)], g)
+    overall = None
+    if global_median:
+        counted = a.groupBy("active_price").agg(F.count(F.lit(1)).alias("_rows"))
+        overall = counted.agg(F.percentile("active_price", 0.5, F.col("_rows")).alias("_overall_median"))
+    return kpis(m, keys, overall)
+
+
+def listing_flags(a: DataFrame, g: Sequence[str]) -> DataFrame:
+    """One row per group and listing: ``_a`` if it has an active row, ``_i`` if it has an inactive one."""
+    return a.groupBy(*g, "listing_id").agg(F.max(F.col("active").cast("int")).alias("_a"),
+                                           F.max((~F.col("active")).cast("int")).alias("_i"))
+
+
+def host_flags(a: DataFrame, g: Sequence[str]) -> DataFrame:
+    """One row per group and host: ``_s`` if a row shows it as superhost."""
+    return a.groupBy(*g, "host_id").agg(F.max(F.col("superhost").cast("int")).alias("_s"))
+
+
+#: Sums of :func:`price_counts`, which may be added up over any set of rows.
+PRICE_SUMS = ("_rows", "_rated", "_ratings", "_stays", "_revenue")
+
+
+def price_counts(a: DataFrame, g: Sequence[str]) -> DataFrame:
+    """Rows per group and price with their sums, so that medians are taken over few rows."""
+    return a.groupBy(*g, "active_price").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("active_rating").alias("_rated"),
+        F.sum("active_rating").alias("_ratings"), F.sum("stays").alias("_stays"),
+        F.sum(F.col("stays") * F.col("price")).alias("_revenue"))
+
+
+def price_figures(by_price: DataFrame, g: Sequence[str]) -> DataFrame:
+    """Price, rating and revenue figures per group from the rows of :func:`price_counts`."""
     priced = F.when(F.col("active_price").isNotNull(), F.col("_rows"))
-    prices = (by_price.groupBy(*g)
-              .agg(F.min("active_price").alias("min_active_listing_price"),
-                   F.max("active_price").alias("max_active_listing_price"),
-                   F.percentile("active_price", 0.5, F.col("_rows")).alias("median_active_listing_price"),
-                   safe_divide(F.sum(F.col("active_price") * F.col("_rows")), F.sum(priced)).alias("avg_active_listing_price"),
-                   safe_divide(F.sum("_ratings"), F.sum("_rated")).alias("active_listing_avg_review_scores_rating"),
-                   F.sum("_stays").alias("total_number_of_stays"),
-                   F.sum("_revenue").alias("_revenue")))
-    m = combine_on_keys([listings, hosts, prices], g)
+    return by_price.groupBy(*g).agg(
+        F.min("active_price").alias("min_active_listing_price"),
+        F.max("active_price").alias("max_active_listing_price"),
+        F.percentile("active_price", 0.5, F.col("_rows")).alias("median_active_listing_price"),
+        safe_divide(F.sum(F.col("active_price") * F.col("_rows")), F.sum(priced)).alias("avg_active_listing_price"),
+        safe_divide(F.sum("_ratings"), F.sum("_rated")).alias("active_listing_avg_review_scores_rating"),
+        F.sum("_stays").alias("total_number_of_stays"),
+        F.sum("_revenue").alias("_revenue"))
+
+
+def kpis(m: DataFrame, keys: Sequence[str], overall_median: DataFrame | None = None) -> DataFrame:
+    """The KPI mart from one row of counts and price figures per group and month."""
     n_active = F.coalesce("n_active", F.lit(0))
     n_inactive = F.coalesce("n_inactive", F.lit(0))
     out = (m.withColumn("n_active", n_active).withColumn("n_inactive", n_inactive)
@@ -94,13 +120,11 @@ def kpi_mart(fact: DataFrame, keys: Sequence[str], global_median: bool = False)
                        percent_change_from_previous("n_active", keys, "month_year"))
            .withColumn("inactive_listings_percentage_change",
                        percent_change_from_previous("n_inactive", keys, "month_year")))
-    if global_median:
-        counted = a.groupBy("active_price").agg(F.count(F.lit(1)).alias("_rows"))
-        overall = counted.agg(F.percentile("active_price", 0.5, F.col("_rows")).alias("_overall_median"))
-        out = (out.crossJoin(F.broadcast(overall))
+    if overall_median is not None:
+        out = (out.crossJoin(F.broadcast(overall_median))
                .withColumn("median_active_listing_price", F.col("_overall_median")))
     return out.select(
-        *g,
+        *keys, "month_year",
         ratio_percent("n_active", "n_listings").alias("active_listing_rate"),
         F.col("min_active_listing_price").cast("double"),
         F.col("max_active_listing_price").cast("double"),
@@ -129,12 +153,15 @@ def mart_host_neighbourhood(fact: DataFrame) -> DataFrame:
     a = activity(fact, HOST_AREA_KEYS)
     g = [*HOST_AREA_KEYS, "month_year"]
     per_host = a.groupBy(*g, "host_id").agg(F.sum(F.col("stays") * F.col("price")).alias("_rev"))
-    out = per_host.groupBy(*g).agg(F.count("host_id").alias("distinct_host_count"),
-                                   F.sum("_rev").alias("estimated_revenue"))
-    return out.select(*g, F.col("distinct_host_count").cast("bigint"),
-                      F.col("estimated_revenue").cast("double"),
-                      safe_divide("estimated_revenue", "distinct_host_count")
-                      .alias("avg_estimated_revenue_per_host"))
+    return host_revenue(per_host.groupBy(*g).agg(F.count("host_id").alias("distinct_host_count"),
+                                                 F.sum("_rev").alias("estimated_revenue")))
+
+
+def host_revenue(m: DataFrame) -> DataFrame:
+    """The host-area mart from one row of host count and revenue per area and month."""
+    return m.select(*HOST_AREA_KEYS, "month_year", F.col("distinct_host_count").cast("bigint"),
+                    F.col("estimated_revenue").cast("double"),
+                    safe_divide("estimated_revenue", "distinct_host_count").alias("avg_estimated_revenue_per_host"))
 
 
 def approx_listing_mart(fact: DataFrame, lg_config_k: int = 14, accuracy: int = 10000) -> DataFrame:

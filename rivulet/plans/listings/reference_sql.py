@@ -123,7 +123,7 @@ def _with(body: str, rows: str | None = None) -> str:
     return f"WITH listings_src AS (SELECT * FROM listings{where}),\n{WAREHOUSE_CTES}\n{body}"
 
 
-def _kpi_sql(keys: list[str], global_median: bool = False, rows: str | None = None) -> str:
+def _kpi_sql(keys: list[str], global_median: bool = False, rows: str | None = None, facts: str = "true") -> str:
     k = ", ".join(keys)
     median = ("(SELECT median(price) FROM activity WHERE active)" if global_median
               else "median(CASE WHEN active THEN price END)")
@@ -139,7 +139,7 @@ def _kpi_sql(keys: list[str], global_median: bool = False, rows: str | None = No
            count(DISTINCT CASE WHEN host_is_superhost = 't' THEN host_id END) AS n_super,
            avg(CASE WHEN active THEN review_scores_rating END) AS avg_rating,
            sum(stays) AS stays, sum(stays * price) AS revenue
-    FROM activity GROUP BY {k}, month_year)
+    FROM activity WHERE {facts} GROUP BY {k}, month_year)
 SELECT {k}, month_year,
        n_active * 100.0 / NULLIF(n_listings, 0) AS active_listing_rate,
        min_p AS min_active_listing_price, max_p AS max_active_listing_price,
@@ -165,10 +165,10 @@ DIM_CENSUS_MEDIANS_SQL = _with("SELECT * FROM dim_census_2")
 FACT_LISTINGS_SQL = _with("SELECT * EXCLUDE (_ingested) FROM fact")
 # Target built from rows ingested before 2021-09-10, then the look-back
 # dates 2021-09-08 .. 2021-09-11 refreshed from every row of those dates.
-FACT_AFTER_LOOKBACK_REFRESH_SQL = _with("""
-SELECT * EXCLUDE (_ingested) FROM fact
-WHERE scraped_date BETWEEN DATE '2021-09-08' AND DATE '2021-09-11'
-   OR _ingested < TIMESTAMP '2021-09-10 00:00:00'""")
+_AFTER_LOOKBACK_REFRESH = """scraped_date BETWEEN DATE '2021-09-08' AND DATE '2021-09-11'
+   OR _ingested < TIMESTAMP '2021-09-10 00:00:00'"""
+FACT_AFTER_LOOKBACK_REFRESH_SQL = _with(f"SELECT * EXCLUDE (_ingested) FROM fact WHERE {_AFTER_LOOKBACK_REFRESH}")
+AREA_KPIS_AFTER_LOOKBACK_REFRESH_SQL = _kpi_sql(["listing_neighbourhood_lga"], facts=_AFTER_LOOKBACK_REFRESH)
 # Daily runs at 20:30 with a three-day look-back keep exactly the rows that
 # arrived by 20:30 three days after their scrape date.
 FACT_AFTER_DAILY_RUNS_SQL = _with("""
@@ -343,7 +343,7 @@ SELECT * EXCLUDE (rn) FROM (
 LISTINGS_ROWS_SQL = "SELECT * FROM listings"
 
 # The fact of a warehouse run at 2022-02-13 20:30 (rows ingested by then).
-DAILY_RUN_FACT_SQL = _with("SELECT * EXCLUDE (_ingested) FROM fact", "2022-02-13 20:30:00")
+DAILY_RUN_FACT_SQL = _with("SELECT * EXCLUDE (_ingested) FROM fact", "ingestion_timestamp <= TIMESTAMP '2022-02-13 20:30:00'")
 
 LISTING_PRICE_OUTLIERS_SQL = """
 WITH r AS (SELECT listing_id, scraped_date, listing_neighbourhood,
@@ -367,6 +367,28 @@ def _report(name: str, mart: str, keys: list[str]) -> str:
             + ", ".join(c if c in keys else f"NULL AS {c}" for c in columns) + f", month_year FROM ({mart})")
 
 
+# Every daily report at 20:30 covers the rows that have arrived; it is restated where new ones join a group.
+AREA_REPORT_RESTATEMENTS_SQL = """
+WITH r AS (
+    SELECT upper(listing_neighbourhood) AS area, CAST(date_trunc('month', scraped_date) AS DATE) AS month_year,
+           CAST(ingestion_timestamp AS DATE)
+               + CASE WHEN CAST(ingestion_timestamp AS TIME) > TIME '20:30:00' THEN 1 ELSE 0 END AS published_on,
+           listing_id, host_id, COALESCE(has_availability = 't', false) AS active,
+           CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+           CASE WHEN isnan(availability_30) THEN NULL ELSE 30 - availability_30 END AS stays
+    FROM listings),
+reports AS (SELECT area, month_year, published_on, count(*) AS new_rows FROM r GROUP BY ALL)
+SELECT p.area, p.month_year, p.published_on, any_value(p.new_rows) AS new_rows,
+       count(DISTINCT listing_id) FILTER (active) * 100.0 / count(DISTINCT listing_id) AS active_listing_rate,
+       median(price) FILTER (active) AS median_active_listing_price,
+       count(DISTINCT host_id) AS distinct_host_count,
+       sum(stays) FILTER (active) AS total_number_of_stays,
+       sum(stays * price) FILTER (active) / NULLIF(count(DISTINCT listing_id) FILTER (active), 0)
+           AS avg_estimated_revenue_per_active_listing
+FROM reports p JOIN r ON r.area IS NOT DISTINCT FROM p.area AND r.month_year = p.month_year
+     AND r.published_on <= p.published_on
+GROUP BY p.area, p.month_year, p.published_on"""
+
 SORTED_REPORTS_SQL = " UNION ALL ".join([
     _report("dm_listing_neighbourhood", LISTING_AREA_KPIS_SQL, ["listing_neighbourhood_lga"]),
     _report("dm_property_type", PROPERTY_TYPE_KPIS_SQL, ["property_type", "room_type", "accommodates"]),

@@ -49,6 +49,15 @@ def fact_listings_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.repair_late_facts(listings.where(arrived_late()))
 
 
+def marts_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing-area mart after the fact's look-back refresh, brought up to date from the changed dates alone."""
+    warehouse = jobs.fact_of_rows_before(spark, data_dir, "marts_after_refresh", jobs.INCREMENTAL_CUT)
+    warehouse.refresh_marts()
+    warehouse.refresh_fact_insert_overwrite(jobs.INCREMENTAL_RUN, 3, batch_listings=warehouse.listings())
+    warehouse.refresh_marts()
+    return warehouse.read("datamart", "dm_listing_neighbourhood")
+
+
 def host_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host history with consecutive versions of equal attributes merged into one."""
     return merge_equal_versions(model.host_history(read_table(spark, data_dir, "listings")), ["host_id"], model.HOST_ATTRS)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 from rivulet.operators import quality
 from rivulet.functions import as_midnight
 from rivulet.plans.listings import marts, model
+from rivulet.plans.listings.daily_summaries import MART_KEYS, DailySummaries
+from rivulet.session import concurrently
 from rivulet.sinks.history_store import HistoryStore
 from rivulet.sinks.tables import (
     delete_insert_keys,
@@ -36,16 +37,6 @@ FACT_TABLE = "facts_listings"
 FACT_PARTITION = "scraped_date"
 
 
-def _concurrently(tasks: list) -> None:
-    """Run independent Spark actions from driver threads; the first failure is raised."""
-    if len(tasks) == 1:
-        tasks[0]()
-        return
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        for future in [pool.submit(t) for t in tasks]:
-            future.result()
-
-
 def look_back_days(run_time: str, days: int = 3, evening_days: int = 40, evening_hour: int = 20) -> int:
     """Days a run looks back: many in the evening hour, to catch late rows, few at any other."""
     return evening_days if dt.datetime.fromisoformat(run_time).hour == evening_hour else days
@@ -102,7 +93,7 @@ class ListingsWarehouse:
         """Replace each raw table with the given rows."""
         for name in tables:
             self.sources.pop(name, None)
-        _concurrently([lambda n=n, df=df: self.write(df, "raw", n) for n, df in tables.items()])
+        concurrently([lambda n=n, df=df: self.write(df, "raw", n) for n, df in tables.items()])
 
     def listings(self, run_time: str | None = None) -> DataFrame:
         return model.restrict_to_run(self.read("raw", "listings"), run_time)
@@ -134,7 +125,7 @@ class ListingsWarehouse:
 
     def build_histories(self, run_time: str | None = None, names: Iterable[str] | None = None) -> None:
         """The named histories (default all), as concurrent Spark jobs."""
-        _concurrently([lambda n=n: self.build_history(n, run_time) for n in (names or self.HISTORIES)])
+        concurrently([lambda n=n: self.build_history(n, run_time) for n in (names or self.HISTORIES)])
 
     def build_dimension(self, name: str, run_time: str | None = None) -> None:
         """One dimension, after writing the history it is built from."""
@@ -144,7 +135,7 @@ class ListingsWarehouse:
 
     def build_dimensions(self, run_time: str | None = None, names: Iterable[str] | None = None) -> None:
         """The named dimensions (default all); independent chains run as concurrent Spark jobs."""
-        _concurrently([lambda n=n: self.build_dimension(n, run_time) for n in (names or self.DIMENSIONS)])
+        concurrently([lambda n=n: self.build_dimension(n, run_time) for n in (names or self.DIMENSIONS)])
 
     def facts_of(self, listings: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         """Facts of the given listings rows against the stored dimensions."""
@@ -196,7 +187,7 @@ class ListingsWarehouse:
     def build_marts(self) -> None:
         """The three marts, written concurrently from the stored fact."""
         fact = self.fact()
-        _concurrently([
+        concurrently([
             lambda: self.write(marts.publish_order(marts.mart_listing_neighbourhood(fact), marts.LISTING_AREA_KEYS),
                                "datamart", "dm_listing_neighbourhood"),
             lambda: self.write(marts.publish_order(marts.mart_property_type(fact), marts.PROPERTY_KEYS),
@@ -205,6 +196,17 @@ class ListingsWarehouse:
                                "datamart", "dm_host_neighbourhood"),
         ])
 
+    def refresh_marts(self) -> list[str]:
+        """The three marts from summaries per scrape date; only changed fact partitions are read.
+
+        The first refresh summarises all dates.  Returns the dates that had changed.
+        """
+        summaries = DailySummaries(self.spark, self.path("warehouse", FACT_TABLE), self.path("warehouse", "summaries"))
+        dates = summaries.refresh()
+        concurrently([lambda n=n, k=keys: self.write(marts.publish_order(summaries.mart(n), k), "datamart", n)
+                       for n, keys in MART_KEYS.items()])
+        return dates
+
     # ------------------------------------------------------------ tests
     def data_tests(self, run_time: str | None = None) -> DataFrame:
         """The seven warehouse tests as one report: every test runs, none stops the others."""
@@ -248,8 +250,8 @@ class ListingsWarehouse:
         ``run_time`` take part.  The rows of ``scrape_date`` (default: the
         run date) are folded into the host and property histories, lookup
         deliveries are added to theirs, the dimensions are rebuilt, the
-        fact's look-back partitions are replaced, and the marts and data
-        tests are rebuilt.  Rows that arrived since ``previous_run``
+        fact's look-back partitions are replaced, the marts take up the dates
+        that changed, and the data tests run again.  Rows that arrived since ``previous_run``
         (default: a day earlier) for older dates are left out of the fact
         and listed in ``warehouse/late_listings``.  Running the same day
         again leaves every table as it was.
@@ -261,19 +263,19 @@ class ListingsWarehouse:
         listings = self.listings(run_time)
         scraped = listings.where(F.col("scraped_date") == F.lit(scrape_date or run_time[:10]).cast("date"))
         deliveries = {n: raw[self.HISTORIES[n][0]] for n in self.LOOKUP_HISTORIES if self.HISTORIES[n][0] in raw}
-        _concurrently([lambda s=s: s.fold(scraped, as_midnight("scraped_date")) for s in self.stores.values()]
+        concurrently([lambda s=s: s.fold(scraped, as_midnight("scraped_date")) for s in self.stores.values()]
                       + [lambda n=n, d=d: self.extend_lookup_history(n, d) for n, d in deliveries.items()])
 
         def rebuild(name: str) -> None:
             history, builder = self.DIMENSIONS[name]
             self.write(builder(self.read("snapshots", history)), "warehouse", name)
 
-        _concurrently([lambda n=n: rebuild(n) for n in self.DIMENSIONS])
+        concurrently([lambda n=n: rebuild(n) for n in self.DIMENSIONS])
         self.refresh_fact_insert_overwrite(run_time, look_back)
         since = previous_run or (dt.datetime.fromisoformat(run_time) - dt.timedelta(days=1)).isoformat(sep=" ")
         oldest = F.lit(look_back_dates(run_time, look_back)[0]).cast("date")
         late = listings.where((F.col("ingestion_timestamp") > F.lit(since).cast("timestamp_ntz")) & (F.col("scraped_date") < oldest))
-        _concurrently([self.build_marts,
+        concurrently([self.refresh_marts,
                        lambda: self.write(late, "warehouse", "late_listings"),
                        lambda: self.write(self.data_tests(run_time), "datamart", "data_tests")])
         return self.read("datamart", "dm_listing_neighbourhood")
@@ -291,7 +293,7 @@ class ListingsWarehouse:
         self.build_dimensions(run_time)
         self.build_fact_full(run_time)
         tests: list[DataFrame] = []
-        _concurrently([self.build_marts,
+        concurrently([self.build_marts,
                        lambda: tests.append(self.write(self.data_tests(run_time), "datamart", "data_tests"))])
         report = tests[0]
         for r in report.where(~F.col("passed")).collect():

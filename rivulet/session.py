@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +69,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def concurrently(tasks: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark actions from driver threads; the first failure is raised."""
+    if len(tasks) == 1:
+        tasks[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/rivulet/{label}-{uuid.uuid4().hex[:12]}"

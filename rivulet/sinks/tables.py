@@ -40,6 +40,16 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(out)
 
 
+def partition_files(spark: SparkSession, path: str, column: str) -> dict[str, list[str]]:
+    """Names of the data files per value of a partition column (metadata only, no data read)."""
+    out = {}
+    for value in partition_values(spark, path, column):
+        fs, folder = _fs(spark, f"{path.rstrip('/')}/{column}={value}")
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        out[value] = sorted(n for n in names if not n.startswith(("_", ".")))
+    return out
+
+
 def empty_partitions(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
     """Overwrite the listed partitions of a table with no rows; ``rows`` gives the table's columns."""
     nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same
 from rivulet.plans import reviews
 from rivulet.plans.listings import jobs as listings
-from rivulet.plans.listings import refreshes
+from rivulet.plans.listings import refreshes, restatements
 from rivulet.plans.listings import reference_sql as lsql
 from rivulet.plans.trips import jobs as trips
 from rivulet.plans.trips import reference_sql as tsql
@@ -60,6 +60,8 @@ CASES = [
     (refreshes.fact_listings_late_repair, lsql.FACT_LISTINGS_SQL),
     (refreshes.datamart_sorted_reports, lsql.SORTED_REPORTS_SQL),
     (refreshes.host_history_compact, lsql.HOST_CHANGES_SQL),
+    (refreshes.marts_after_refresh, lsql.AREA_KPIS_AFTER_LOOKBACK_REFRESH_SQL),
+    (restatements.area_report_restatements, lsql.AREA_REPORT_RESTATEMENTS_SQL),
     (trips.trip_route_times, tsql.TRIP_ROUTE_TIMES_SQL),
     (trips.trip_input_counts, tsql.TRIP_INPUT_PROFILE_SQL),
     (trending.trending_data_tests, vsql.TRENDING_DATA_TESTS_SQL),
