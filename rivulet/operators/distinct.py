@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.sinks.tables import path_exists
+from rivulet.sinks.tables import path_exists, write_table
 
 NUMBERS_SCHEMA = "id long, number long"
 
@@ -34,7 +34,7 @@ def number_ids(ids: DataFrame, path: str, near: Sequence[str] = ()) -> DataFrame
     # Row numbers of a task are consecutive; gaps between tasks cost no space in the bitmaps.
     numbered = (first.repartitionByRange(*order).sortWithinPartitions(*order)
                 .select("id", (F.monotonically_increasing_id() + F.lit(last + 1)).alias("number")))
-    numbered.write.mode("append").parquet(path)
+    write_table(numbered, path, mode="append")
     return spark.read.schema(NUMBERS_SCHEMA).parquet(path)
 
 

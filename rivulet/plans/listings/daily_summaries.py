@@ -9,7 +9,6 @@ their figures, and the marts equal those built from the whole fact.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ from rivulet.operators.aggregates import combine_on_keys
 from rivulet.operators.distinct import bitmaps, count_distinct, number_ids
 from rivulet.plans.listings import marts
 from rivulet.session import concurrently
-from rivulet.sinks.tables import insert_overwrite_partitions, partition_files, path_exists, write_table
+from rivulet.sinks.partitions import PartitionLog
+from rivulet.sinks.tables import insert_overwrite_partitions
 
 DAY = "scraped_date"
 #: Group keys of each mart.
@@ -41,11 +41,7 @@ class DailySummaries:
 
     def __init__(self, spark: SparkSession, fact_path: str, root: str):
         self.spark, self.fact_path, self.root = spark, fact_path, root.rstrip("/")
-
-    def changed_dates(self) -> list[str]:
-        """Scrape dates whose files differ from those that were summarised; reads no facts."""
-        now, before = self._files(), self._summarised()
-        return sorted(d for d in now.keys() | before.keys() if now.get(d) != before.get(d))
+        self.log = PartitionLog(spark, fact_path, DAY, f"{self.root}/summarised")
 
     def refresh(self) -> list[str]:
         """Bring the summaries and monthly figures up to date; returns the dates that had changed.
@@ -53,7 +49,8 @@ class DailySummaries:
         The files of a date are noted only after all its figures are stored, so a run that stops midway is
         repaired by the next one.
         """
-        files, dates = self._files(), self.changed_dates()
+        files = self.log.files()
+        dates = self.log.changed(files)
         if dates:
             days = [dt.date.fromisoformat(d) for d in dates]
             facts = self.spark.read.parquet(self.fact_path).where(F.col(DAY).isin(days))
@@ -62,8 +59,7 @@ class DailySummaries:
             hosts = number_ids(facts.select(F.col("host_id").alias("id"), *marts.HOST_AREA_KEYS),
                                f"{self.root}/host_numbers", marts.HOST_AREA_KEYS)
             concurrently([lambda m=m: self._summarise(m, facts, dates, listings, hosts) for m in MART_KEYS])
-            noted = self.spark.createDataFrame(sorted(files.items()), "day string, files string")
-            write_table(noted.coalesce(1), f"{self.root}/summarised")
+            self.log.note(files)
         return dates
 
     def mart(self, name: str) -> DataFrame:
@@ -106,12 +102,3 @@ class DailySummaries:
 
     def _replace(self, mart: str, part: str, rows: DataFrame, column: str, values: list[str]) -> None:
         insert_overwrite_partitions(self.spark, rows.checkpoint(), f"{self.root}/{mart}/{part}", column, values, isolate=False)
-
-    def _files(self) -> dict[str, str]:
-        """A digest of the file names of every partition.  Spark never gives two files one name."""
-        return {day: hashlib.sha256("\n".join(names).encode()).hexdigest()
-                for day, names in partition_files(self.spark, self.fact_path, DAY).items()}
-
-    def _summarised(self) -> dict[str, str]:
-        path = f"{self.root}/summarised"
-        return {r.day: r.files for r in self.spark.read.parquet(path).collect()} if path_exists(self.spark, path) else {}

@@ -22,11 +22,12 @@ from rivulet.plans.listings import marts, model
 from rivulet.plans.listings.daily_summaries import MART_KEYS, DailySummaries
 from rivulet.session import concurrently
 from rivulet.sinks.history_store import HistoryStore
+from rivulet.sinks.partitions import KeyPartitions, delete_insert_keys, finish_replacement
 from rivulet.sinks.tables import (
-    delete_insert_keys,
     delete_insert_partitions,
     insert_overwrite_partitions,
     partition_values,
+    path_exists,
     write_table,
 )
 
@@ -61,6 +62,8 @@ class ListingsWarehouse:
         self.root = root.rstrip("/")
         # Inputs read in place instead of a written raw copy (see load_raw).
         self.sources = dict(sources or {})
+        self.listing_dates = KeyPartitions(spark, self.path("warehouse", FACT_TABLE), "listing_id", FACT_PARTITION,
+                                           self.path("warehouse", "listing_dates"))
         self.stores = {
             "host_snapshot": HistoryStore(spark, self.path("snapshots", "host_snapshot"), ["host_id"], model.HOST_ATTRS),
             "property_snapshot": HistoryStore(spark, self.path("snapshots", "property_snapshot"), ["listing_id"],
@@ -174,9 +177,66 @@ class ListingsWarehouse:
         """Replace all facts, of any date, of the listings that occur in ``late``."""
         ids = late.select(F.col("listing_id").alias("_late")).distinct()
         rows = self.listings().join(ids, F.col("listing_id").eqNullSafe(F.col("_late")), "left_semi")
-        delete_insert_keys(self.spark, self.facts_of(rows), self.path("warehouse", FACT_TABLE), "listing_id", FACT_PARTITION)
+        delete_insert_keys(self.spark, self.facts_of(rows), self.path("warehouse", FACT_TABLE), "listing_id", FACT_PARTITION,
+                           index=self.listing_dates)
         return self.fact()
 
+    def erase_hosts(self, hosts: DataFrame) -> DataFrame:
+        """Remove from every layer what stems from listings rows of the given hosts (column host_id).
+
+        Rows of other hosts stay, also of the same listings, whose property history and facts become those
+        that the remaining rows give alone.  Marts that were built are brought up to date.  The raw listings
+        must be the warehouse's own copy (see :meth:`load_raw`).  Erasing the same hosts again, or hosts that
+        don't occur, changes nothing.  Returns the rows removed per table.
+
+        Replaced files are removed where this process wrote the table.  Copies of tables from earlier
+        processes stay beside them as ``_replaced-...`` or ``_replacing-...`` for the operator to delete.
+        """
+        if "listings" in self.sources:
+            raise ValueError("the listings are read in place; erase the rows there, or load them first")
+        finish_replacement(self.spark, self.path("warehouse", FACT_TABLE))
+        gone = hosts.select(F.col("host_id").alias("_host")).where("_host IS NOT NULL").distinct().checkpoint()
+        theirs = F.col("host_id") == F.col("_host")
+        touched = self.read("raw", "listings").join(gone, theirs, "left_semi").select(F.col("listing_id").alias("_listing")).distinct()
+        touched = touched.checkpoint()
+        shared = F.col("listing_id").eqNullSafe(F.col("_listing"))
+        tables = [("raw", "listings"), ("warehouse", "late_listings"), ("snapshots", "host_snapshot"), ("snapshots", "property_snapshot"),
+                  ("warehouse", "dim_host"), ("warehouse", "dim_property"), ("warehouse", FACT_TABLE)]
+        tables = [t for t in tables if path_exists(self.spark, self.path(*t))]
+        before = [self.read(*t).count() for t in tables]
+        if not touched.isEmpty():
+            for table in [t for t in tables if t in (("raw", "listings"), ("warehouse", "late_listings"))]:
+                self.write(self.read(*table).join(gone, theirs, "left_anti"), *table)
+            left = self.read("raw", "listings").join(touched, shared, "left_semi")
+            properties = self.read("snapshots", "property_snapshot")
+            properties = properties.join(touched, shared, "left_anti").unionByName(model.property_history(left).select(*properties.columns))
+            self.write(self.read("snapshots", "host_snapshot").join(gone, theirs, "left_anti").checkpoint(), "snapshots", "host_snapshot")
+            self.write(properties.checkpoint(), "snapshots", "property_snapshot")
+            for name in ("dim_host", "dim_property"):
+                history, builder = self.DIMENSIONS[name]
+                self.write(builder(self.read("snapshots", history)), "warehouse", name)
+            self._erase_facts(gone, touched)
+        removed = [(f"{layer}.{name}", n - self.read(layer, name).count()) for (layer, name), n in zip(tables, before)]
+        log.info("rows removed: %s", dict(removed))
+        return self.spark.createDataFrame(removed, "table_name string, removed_rows long")
+
+    def _erase_facts(self, hosts: DataFrame, listings: DataFrame) -> None:
+        """Drop the facts of ``hosts`` and derive those left of ``listings`` again, with all that is built from facts."""
+        dates = self.listing_dates.holding(listings.select(F.col("_listing").alias("_key")))
+        facts = self.fact().where(F.col(FACT_PARTITION).isin(dates))
+        facts = (facts.join(listings, F.col("listing_id").eqNullSafe(F.col("_listing")), "left_semi")
+                 .join(hosts, F.col("host_id") == F.col("_host"), "left_anti"))
+        again = model.build_fact(facts.select(*model.STAGING_COLUMNS), *(self.read("warehouse", d) for d in self.FACT_DIMENSIONS))
+        delete_insert_keys(self.spark, again, self.path("warehouse", FACT_TABLE), "listing_id", FACT_PARTITION,
+                           keys=listings.withColumnRenamed("_listing", "listing_id"), index=self.listing_dates)
+        self.listing_dates.refresh()
+        numbers = self.path("warehouse", "summaries/host_numbers")
+        if path_exists(self.spark, numbers):
+            known = self.spark.read.parquet(numbers)
+            write_table(known.join(hosts, F.col("id") == F.col("_host"), "left_anti"), numbers)
+        if path_exists(self.spark, self.path("datamart", "dm_listing_neighbourhood")):
+            self.refresh_marts()
+
     def fact(self) -> DataFrame:
         """The stored fact, columns in fact order (the partition column reads back last)."""
         return self.read("warehouse", FACT_TABLE).select(*model.FACT_COLUMNS)

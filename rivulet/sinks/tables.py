@@ -140,23 +140,3 @@ def delete_insert_partitions(spark: SparkSession, batch: DataFrame, path: str, c
     rows = batch.checkpoint(eager=True) if path_exists(spark, path) else batch
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
-
-
-def delete_insert_keys(spark: SparkSession, batch: DataFrame, path: str, key: str, partition: str) -> None:
-    """Delete target rows whose ``key`` occurs in the batch, in any partition, then insert the batch.
-
-    ``key`` need not be the partition column.  Only partitions that hold such rows, or get new ones, are
-    rewritten.  NULL counts as a key, so running the same batch again changes nothing.
-    """
-    batch = batch.checkpoint(eager=True)
-    target = spark.read.parquet(path).select(*batch.columns)
-    keys = batch.select(F.col(key).alias("_key")).distinct()
-    same = F.col(key).eqNullSafe(F.col("_key"))
-    hit = target.join(keys, same, "left_semi").select(partition)
-    touched = [r[0] for r in hit.union(batch.select(partition)).distinct().collect()]
-    kept = target.where(F.col(partition).isin(touched)).join(keys, same, "left_anti")
-    rows = kept.unionByName(batch).hint("rebalance", F.col(partition)).checkpoint(eager=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
-    filled = {str(r[0]) for r in rows.select(partition).distinct().collect()}
-    empty_partitions(rows, path, partition, [str(v) for v in touched if str(v) not in filled])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.history import merge_equal_versions
 from rivulet.plans.listings.warehouse import ListingsWarehouse, look_back_days
-from rivulet.sinks.tables import delete_insert_keys
+from rivulet.sinks.partitions import delete_insert_keys
 from rivulet.sources.schemas import DECLARED
 from test_warehouse import inputs, listing, rows
 
