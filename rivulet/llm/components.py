@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 from rivulet.session import run_dir
 
 
+#: Spark's setting that drops the shuffle files of a query when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back: later steps start from files
-    that survive the loss of an executor."""
-    path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    that survive the loss of an executor, so the shuffle files that led to them are dropped."""
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_unique_ids(texts: DataFrame, work: Callable[[DataFrame], DataFrame],

@@ -1,18 +1,20 @@
 """Jaccard similarity join of documents on word shingles, with partition-and-enumerate signatures.
 
 Two sets whose Jaccard similarity is at least ``t`` differ in at most K = (a + b)(1 - t)/(1 + t)
-elements, a and b being their sizes.  Cut the range of shingle names into more than K parts: some part
-then holds the same elements in both sets, so the contents of single parts serve as signatures, and
-documents are compared only where they share one.  K depends on the sizes, so signatures are made for
-a few size bands and a document takes part in every band that a partner of its could fall into.
+elements, a and b being their sizes.  The range of shingle names is cut into bundles of three parts.
+Spoiling two parts of a bundle takes two differences, so of more than K/2 bundles one has at most one
+spoiled part: the other two hold the same elements in both sets.  The contents of every two parts of a
+bundle therefore serve as signatures, and documents are compared only where they share one.  K depends
+on the sizes, so signatures are made for a few size bands and a document takes part in every band that
+a partner of its could fall into.
 
 Parts that are empty in both sets are equal too, but say nothing and give no signature.  A pair could
-be lost only if *both* its documents fill no more than K parts; such documents get further signatures
+be lost only if *both* its documents fill no more than K/2 bundles; such documents get further signatures
 from a reshuffled name range, and at last every single shingle.  No similar pair is missed.
 
-Long documents would need hundreds of signatures for that certainty.  But differences fall into parts
-at random, which leaves at least two fifths of the parts equal: with the first ``PARTS_USED`` parts
-alone, a similar pair is missed with a probability below 1e-11, no more than names collide.
+There are some more bundles than that, so similar documents share several signatures.  This spares the
+very common ones, which stem from passages that many documents quote: a document with fewer common
+signatures than it must share with a partner meets that partner under a rarer one as well.
 """
 
 from __future__ import annotations
@@ -28,44 +30,54 @@ from rivulet.llm.arrays import as_bytes, mix, shingle_sets, signed, whole_groups
 from rivulet.llm.components import components, split_hot_groups, stored, with_unique_ids
 
 SIMILARITY_PERCENT = 80
+#: Parts per bundle; signatures leave out one of them.
+PARTS = 3
 RESHUFFLES = 4
 BLOCK_ROWS = 1024
-BAND_GROWTH = 1.6
-PARTS_USED = 48
+BAND_GROWTH = 1.5
+#: Signatures of more documents than this are common.
+COMMON = 256
+#: The last bits of a signature hold its size band, or this number if the band doesn't matter.
+NO_BAND = 127
 
 
 def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       percent: int = SIMILARITY_PERCENT, parts_used: int | None = PARTS_USED) -> DataFrame:
+                       percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group documents that are linked, directly or over others, by similar sets of five-word shingles.
 
     Two documents link when 100 x common shingles >= ``percent`` x distinct shingles of both.  Returns
     one row per row of ``docs``: the id, ``n_shingles`` and ``component_id``, the smallest id of the
-    group.  ``parts_used=None`` makes all signatures of long documents.  NULL, empty and blank texts have
-    no shingles and stand alone.  Other columns are ignored.  Repeated rows count as one document, and
-    different texts of one id as documents of their own.  An empty table gives an empty result.
+    group.  NULL, empty and blank texts have no shingles and stand alone.  Other columns are ignored.
+    Repeated rows count as one document, and different texts of one id as documents of their own.  An
+    empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return with_unique_ids(texts, lambda rows: _grouped(rows, percent, parts_used), ("doc_id", "component_id")).select(
+    return with_unique_ids(texts, lambda rows: _grouped(rows, percent), ("doc_id", "component_id")).select(
         F.col("doc_id").alias(id_col), "n_shingles", "component_id")
 
 
-def _grouped(texts: DataFrame, percent: int, parts_used: int | None) -> DataFrame:
-    sets = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, parity binary"),
-                  "shingle-sets")
-    same = ["n_shingles", "set_a", "set_b"]
-    first = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"))
-    classes = stored(sets.drop("parity").join(first, same, "left")
-                     .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")), "shingle-classes")
+def _grouped(texts: DataFrame, percent: int) -> DataFrame:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _describe(batches, percent)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _signatures(batches, percent, parts_used)
+        return _signatures(batches, percent)
+
+    sets = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_a long, set_b long, parity binary, "
+                                             "spare array<long>"), "shingle-sets")
+    # Aggregates are written before they meet the rows again: such joins can be split where a key is common.
+    same = ["n_shingles", "set_a", "set_b"]
+    first = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "repeated-sets")
+    classes = stored(sets.select("doc_id", *same).join(first, same, "left")
+                     .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")), "shingle-classes")
 
     # Equal sets are one class already: only its representative takes part from here on.
-    copies = classes.where("rep <> doc_id").select("doc_id")
-    signed_by = stored(texts.join(copies, "doc_id", "left_anti").select("doc_id", "text")
-                       .mapInArrow(signatures, "signature long, doc_id long"), "signatures")
-    members = stored(_shared(signed_by), "shared-signatures")
-    full = stored(texts.join(members.select("doc_id").distinct(), "doc_id")
+    copies = stored(classes.where("rep <> doc_id").select("doc_id"), "copies")
+    members = stored(_shared(texts.join(copies, "doc_id", "left_anti").select("doc_id", "text")
+                             .mapInArrow(signatures, "signature long, doc_id long")), "shared-signatures")
+    sharing = stored(members.select("doc_id").distinct(), "sharing-documents")
+    full = stored(texts.join(sharing, "doc_id").select("doc_id", "text")
                   .mapInArrow(_full_sets, "doc_id long, names binary"), "full-sets")
 
     # Most groups hold one family of near copies: links to its first member settle them.
@@ -73,7 +85,7 @@ def _grouped(texts: DataFrame, percent: int, parts_used: int | None) -> DataFram
     links = _similar(stars, sets, full, percent)
     found = components(links)
     # What is left are groups whose members are not yet known to belong together.
-    mixed = (members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    mixed = (_without_common(members, sets).join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
              .select("signature", "doc_id", F.coalesce("component_id", "doc_id").alias("family")))
     spread = mixed.groupBy("signature").agg(F.min("family").alias("f"), F.max("family").alias("g"),
                                             F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
@@ -92,6 +104,21 @@ def _grouped(texts: DataFrame, percent: int, parts_used: int | None) -> DataFram
             .select("doc_id", "n_shingles", F.coalesce("component_id", "rep").alias("component_id")))
 
 
+def _without_common(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Take documents out of the groups of common signatures if they must meet their partners elsewhere."""
+    common = stored(members.groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") > COMMON)
+                    .select("signature", F.lit(True).alias("common")), "common-signatures")
+    band = F.col("signature").bitwiseAND(F.lit(NO_BAND)).alias("band")
+    marked = members.select("signature", "doc_id", band).join(common, "signature", "left")
+    held = (marked.where("common").groupBy("doc_id", "band").agg(F.count("*").alias("n"))
+            .join(sets.select("doc_id", "spare"), "doc_id")
+            .where(F.exists("spare", lambda s: (s.bitwiseAND(F.lit(NO_BAND)) == F.col("band")) & (F.shiftright(s, 7) > F.col("n"))))
+            .select("doc_id", "band", F.lit(True).alias("elsewhere")))
+    held = stored(held, "partners-elsewhere")
+    return (marked.join(held, ["doc_id", "band"], "left").where("common IS NULL OR elsewhere IS NULL")
+            .select("signature", "doc_id"))
+
+
 def keep_one_per_group(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Drop every document that is linked to one with a smaller ``doc_id``; columns stay as they are.
 
@@ -149,18 +176,21 @@ def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -
                   .mapInArrow(verified, "a long, b long"), "similar-pairs")
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: the size of its shingle set, a 128-bit name of the set and its parity sketch."""
+def _describe(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Per document: the size of its shingle set, a 128-bit name of the set, its parity sketch, and for each
+    size band how many signatures it shares at least with a similar document (times 128, plus the band)."""
     for batch in batches:
-        size, a, b, parity = [], [], [], []
+        size, a, b, parity, spare = [], [], [], [], []
         for names in shingle_sets(as_bytes(batch["text"])):
             size.append(len(names))
             a.append(np.add.reduce(names))
             b.append(np.add.reduce(mix(names ^ np.uint64(0x5851F42D4C957F2D))))
             parity.append(_parity(names))
+            spare.append([(_bundles(names, limit, 0)[1] - limit // 2) * 128 + band for band, limit in _limits(len(names), percent)])
         yield pa.record_batch([batch["doc_id"], pa.array(size, pa.int64()), signed(np.array(a, np.uint64)),
-                               signed(np.array(b, np.uint64)), pa.array(parity, pa.binary())],
-                              ["doc_id", "n_shingles", "set_a", "set_b", "parity"])
+                               signed(np.array(b, np.uint64)), pa.array(parity, pa.binary()),
+                               pa.array(spare, pa.list_(pa.int64()))],
+                              ["doc_id", "n_shingles", "set_a", "set_b", "parity", "spare"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,48 +235,57 @@ def _bands() -> list[int]:
 _BANDS = np.array(_bands())
 
 
-def document_signatures(names: np.ndarray, percent: int = SIMILARITY_PERCENT,
-                        parts_used: int | None = PARTS_USED) -> list[np.ndarray]:
-    """Signatures of one shingle set (sorted names); similar sets that aren't equal share at least one."""
-    n, out = len(names), []
+def _limits(n: int, percent: int) -> list[tuple[int, int]]:
+    """The size bands that similar sets of a set of ``n`` elements can fall into, with the most differences in each."""
     least, most = -(-n * percent // 100), n * 100 // percent
     low, high = _most_different(n + least, percent), _most_different(n + most, percent)
     if not high:
-        return out
+        return []
     first, last = np.searchsorted(_BANDS, [max(low, 1), high])
-    for band in _BANDS[first:last + 1]:
-        limit, weak = int(band), True
-        parts = np.uint64(limit + limit // 5 + 3)
-        if parts_used and parts > parts_used:
-            own = names[:np.searchsorted(names, np.uint64((parts_used << 64) // int(parts)))]
-            if len(own):
-                out.append(_part_names(own, parts, 0))
-            continue
+    return [(band, int(_BANDS[band])) for band in range(first, last + 1)]
+
+
+def document_signatures(names: np.ndarray, percent: int = SIMILARITY_PERCENT) -> list[np.ndarray]:
+    """Signatures of one shingle set (sorted names); similar sets that aren't equal share at least one."""
+    out = []
+    for band, limit in _limits(len(names), percent):
         for turn in range(RESHUFFLES):
             own = names if not turn else np.sort(mix(names + np.uint64(turn)))
-            signatures = _part_names(own, parts, turn)
-            out.append(signatures)
-            weak = len(signatures) <= limit
-            if not weak:
+            made, filled = _bundles(own, limit, turn)
+            out.append(_tagged(made, NO_BAND if turn else band))
+            if filled > limit // 2:
                 break
-        if weak:
-            out.append(mix(names ^ mix(np.array([limit], np.uint64))))
+        else:
+            out.append(_tagged(mix(names ^ mix(np.array([limit], np.uint64))), NO_BAND))
     return out
 
 
-def _part_names(names: np.ndarray, parts: np.uint64, turn: int) -> np.ndarray:
-    """The contents of each filled part of the name range as one signature."""
-    part = ((names >> np.uint64(32)) * parts) >> np.uint64(32)
-    begin = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-    sums = np.add.reduceat(mix(names ^ parts), begin)
-    return mix(sums + part[begin] * np.uint64(0x2545F4914F6CDD1D) + np.uint64(turn))
+def _tagged(names: np.ndarray, band: int) -> np.ndarray:
+    return names & ~np.uint64(NO_BAND) | np.uint64(band)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], percent: int, parts_used: int | None) -> Iterator[pa.RecordBatch]:
+def _bundles(names: np.ndarray, limit: int, turn: int) -> tuple[np.ndarray, int]:
+    """Contents of each bundle without one of its parts, and how many bundles have two filled parts or more."""
+    parts = np.uint64(PARTS * (limit // 2 + limit // 10 + 3))
+    part = ((names >> np.uint64(32)) * parts) >> np.uint64(32)
+    begin = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    part = part[begin]
+    content = mix(np.add.reduceat(mix(names ^ parts), begin) + part * np.uint64(0x2545F4914F6CDD1D) + np.uint64(turn))
+    bundle = part // np.uint64(PARTS)
+    begin = np.flatnonzero(np.concatenate(([True], bundle[1:] != bundle[:-1])))
+    filled = np.diff(np.append(begin, len(part)))
+    whole = np.add.reduceat(content, begin)
+    several = np.repeat(filled > 1, filled)
+    without = (np.repeat(whole, filled) - content)[several]
+    # Leaving out an empty part leaves all there is.
+    return mix(np.concatenate((without, whole[filled < PARTS]))), int((filled > 1).sum())
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, made, owner, size = batch["doc_id"].to_numpy(), [], [], 0
         for doc_id, names in zip(ids, shingle_sets(as_bytes(batch["text"]))):
-            for part in document_signatures(names, percent, parts_used):
+            for part in document_signatures(names, percent):
                 made.append(part)
                 owner.append((doc_id, len(part)))
                 size += len(part)

@@ -44,10 +44,10 @@ def none(docs):
     return docs.limit(0)
 
 
-@pytest.mark.parametrize("parts_used", [48, None])
-def test_shingle_groups_equal_brute_force(docs, rows, parts_used):
+def groups_by_brute_force(rows):
+    """{id: (shingles, smallest id of the group)} by comparing all pairs of rows (id, text, ...)."""
     sets = {}
-    for i, text, _ in rows:
+    for i, text, *_ in rows:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     group = {i: i for i in sets}
@@ -56,8 +56,53 @@ def test_shingle_groups_equal_brute_force(docs, rows, parts_used):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.shingle_components(docs, parts_used=parts_used).collect()}
-    assert got == {i: (len(sets[i]), group[i]) for i in sets}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_shingle_groups_equal_brute_force(docs, rows):
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.shingle_components(docs).collect()}
+    assert got == groups_by_brute_force(rows)
+
+
+def test_shingle_groups_where_many_quote_one_passage(spark, monkeypatch):
+    # Signatures of more than three documents count as common, and groups are split into small blocks.
+    monkeypatch.setattr(shingle_join, "COMMON", 3)
+    monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 4)
+    rnd = random.Random(9)
+    passage = [f"p{i}" for i in range(60)]
+    rows = []
+    for family in range(30):
+        own = [f"w{rnd.randrange(10 ** 6)}" for _ in range(rnd.choice([0, 2, 6, 15, 40, 120, 300]))]
+        for _ in range(rnd.randint(1, 5)):
+            text = passage + own
+            for _ in range(rnd.randint(0, 4)):
+                text[rnd.randrange(len(text))] = f"x{rnd.randrange(10 ** 6)}"
+            rows.append((len(rows), " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.shingle_components(docs).collect()}
+    assert got == groups_by_brute_force(rows)
+
+
+def test_similar_sets_share_enough_signatures():
+    rnd = np.random.default_rng(5)
+    for n in [2, 3, 5, 9, 10, 20, 45, 46, 100, 333, 1000, 4000]:
+        for _ in range(20):
+            names = rnd.integers(0, 1 << 64, 2 * n, np.uint64)
+            out = int(rnd.integers(0, n // 9 + 1))
+            a, b = names[:n], names[out:n + int(rnd.integers(0, max(1, n // 9 - out + 1)))]
+            if 10 * len(np.intersect1d(a, b)) < 8 * len(np.union1d(a, b)) or len(a) == len(b) == n and not out:
+                continue
+            made = [np.concatenate(shingle_join.document_signatures(np.sort(x))) for x in (a, b)]
+            assert len(np.intersect1d(*made))
+
+
+def test_texts_of_over_a_megabyte(spark):
+    rnd = random.Random(3)
+    long = " ".join(f"w{rnd.randrange(10 ** 6)}" for _ in range(170_000))
+    docs = spark.createDataFrame([(1, long), (2, "begin " + long), (3, long[:700_000]), (4, "short")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_join.shingle_components(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    left = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(docs).collect()}
+    assert left == {1: long, 2: "begin ", 3: "", 4: "short"}
 
 
 def test_only_one_of_equal_documents_gives_signatures(spark, monkeypatch):
@@ -72,7 +117,7 @@ def test_only_one_of_equal_documents_gives_signatures(spark, monkeypatch):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(i, text) for i in range(20)] + [(20, text + " end")], "doc_id long, text string")
     assert {r.component_id for r in shingle_join.shingle_components(docs).collect()} == {0}
-    assert {r.doc_id for r in tables["signatures"].select("doc_id").distinct().collect()} == {0, 20}
+    assert {r.doc_id for r in tables["shared-signatures"].select("doc_id").distinct().collect()} == {0, 20}
 
 
 def test_repeats_equal_brute_force(docs, rows):
