@@ -1,24 +1,26 @@
 """Byte-level byte-pair encoding and decoding of whole texts.
 
-Texts are cut into pieces by the split pattern; every distinct piece is encoded once per Python worker
-by the ``tokenizers`` library and then looked up.  Its model works on printable characters, one per
-byte value, so pieces are mapped from bytes to characters on the way in and token strings are mapped
-back on the way out.
+Every distinct word of a column of texts is cut by the split pattern and encoded once by the ``tokenizers``
+library; the ids of the texts are put together from those of their words.  The library's model works on
+printable characters, one per byte value, so words are mapped from bytes to characters on the way in and
+token strings are mapped back on the way out.
 """
 
 from __future__ import annotations
 
 import base64
 import json
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.arrays import byte_groups
+from rivulet.llm.arrays import GROUP_BYTES
 
 #: The split pattern of the vocabularies this module reads.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,54 +64,86 @@ def _model(definition: str):
 
 
 @lru_cache(maxsize=1)
-def _job_caches(job: str) -> tuple[dict[str, bytes], dict[str, bytes | None]]:
-    """Encoded pieces and words that the tasks of one job share within a Python worker."""
-    return {}, {}
+def _job_words(job: str) -> dict[str, bytes]:
+    """Encoded words that the tasks of one job share within a Python worker."""
+    return {}
 
 
-def text_encoder(definition: str, job: str | None = None) -> Callable[[str], bytes]:
-    """A function from a text to its token ids as little-endian unsigned 32-bit integers.
+def text_encoder(definition: str, job: str | None = None) -> Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]:
+    """A function from a column of texts to their token ids and the bounds of each text in them.
+
+    Arrow cuts the texts at single spaces and finds the distinct words of the column; only those reach
+    Python.  NULL counts as an empty text.
 
     Tasks that name the same ``job``, which must have one definition, share what a Python worker has
-    encoded; that is forgotten once another job begins.  Caches are emptied when they hold too many
-    entries.
+    encoded; that is forgotten once another job begins.  The cache is emptied when it holds too many words.
     """
     import regex
 
-    pieces, words = _job_caches(job) if job else ({}, {})
-    table, split = byte_characters(), regex.compile(SPLIT_PATTERN).findall
-    tokenize, from_pieces, from_words = _model(definition).tokenize, pieces.__getitem__, words.__getitem__
-
-    def by_pieces(text: str) -> bytes:
-        found = split(text)
-        for piece in found:
-            if piece not in pieces:
-                shown = piece.encode().decode("latin-1").translate(table)
-                pieces[piece] = b"".join(t.id.to_bytes(4, "little") for t in tokenize(shown))
-        return b"".join(map(from_pieces, found))
-
-    def encode(text: str) -> bytes:
-        # A single space between two other characters always starts a piece, so the words between
-        # such spaces can be looked up whole.  None marks words next to further white space, whose
-        # pieces may reach over the space: those texts are cut by the pattern alone.
-        if len(pieces) + len(words) > MAX_CACHED:
-            pieces.clear()
+    words = _job_words(job) if job else {}
+    table, split, tokenize = byte_characters(), regex.compile(SPLIT_PATTERN).findall, _model(definition).tokenize
+
+    def plain(text: str) -> bytes:
+        shown = (piece.encode().decode("latin-1").translate(table) for piece in split(text))
+        return np.array([t.id for piece in shown for t in tokenize(piece)], "<u4").tobytes()
+
+    def behind_space(word: str) -> bytes:
+        if word not in words:
+            # Letters are one piece, and those of ASCII stand for themselves.
+            one = word.isascii() and word.isalpha()
+            words[word] = array("I", [t.id for t in tokenize(table[0x20] + word)]).tobytes() if one else plain(" " + word)
+        return words[word]
+
+    def encode(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        if len(words) > MAX_CACHED:
             words.clear()
-        first, *rest = text.split(" ")
-        for word in rest:
-            if word not in words:
-                odd = not word or word[0].isspace() or word[-1].isspace()
-                words[word] = None if odd else by_pieces(" " + word)
-        if rest and (not first or first[-1].isspace()):
-            return by_pieces(text)
-        try:
-            return by_pieces(first) + b"".join(map(from_words, rest))
-        except TypeError:
-            return by_pieces(text)
+        # A single space between two other characters always starts a piece, so the words between such
+        # spaces can be encoded on their own.  Texts with further white space beside a space are cut by
+        # the pattern alone, since their pieces may reach over the space.
+        cut = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        bounds = cut.offsets.to_numpy()
+        coded = cut.flatten().dictionary_encode()
+        code, distinct = coded.indices.to_numpy().copy(), coded.dictionary.to_pylist()
+        first = np.zeros(len(code), bool)
+        first[bounds[:-1]] = True
+        starts_odd = np.array([not w or w[0].isspace() for w in distinct], bool)
+        ends_odd = np.array([not w or w[-1].isspace() for w in distinct], bool)
+        last = np.zeros(len(code), bool)
+        last[bounds[1:] - 1] = True
+        odd = np.add.reduceat((starts_odd[code] & ~first) | (ends_odd[code] & ~last), bounds[:-1], dtype=np.int64) > 0
+
+        # Codes of first words, which follow no space, and of odd texts come after those of all other words.
+        whole = [behind_space(w) for w in distinct]
+        begins = np.unique(code[first])
+        code[first] = len(whole) + np.searchsorted(begins, code[first])
+        whole += [plain(distinct[i]) for i in begins]
+        if odd.any():
+            used = np.repeat(~odd, np.diff(bounds)) | first
+            code[bounds[:-1][odd]] = len(whole) + np.arange(odd.sum())
+            whole += [plain(text) for text in texts.filter(pa.array(odd)).to_pylist()]
+            bounds = np.concatenate(([0], np.cumsum(np.where(odd, 1, np.diff(bounds)))))
+            code = code[used]
+        ids = np.frombuffer(b"".join(whole), "<u4")
+        sizes = np.array([len(w) // 4 for w in whole], np.int64)
+        counts = sizes[code]
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        at = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[code] - ends[:-1], counts)
+        return ids[at], ends[bounds]
 
     return encode
 
 
+def text_groups(column: pa.StringArray) -> Iterator[pa.StringArray]:
+    """Consecutive slices of a column of about GROUP_BYTES each; a longer text is a slice of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    begin = 0
+    while begin < len(column):
+        done = sizes[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(sizes, done + GROUP_BYTES, "right")))
+        yield column.slice(begin, end - begin)
+        begin = end
+
+
 def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "ids",
                  offsets_col: str | None = None) -> DataFrame:
     """Add the token ids of each whole text (NULL counts as empty) as an array of integers.
@@ -127,13 +161,14 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_c
         lengths = token_lengths(shared.value) if offsets_col else None
         for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             at = 0
-            for group in byte_groups(batch[text_col].to_pylist()):
-                ids = [np.frombuffer(encode(t or ""), "<u4").view(np.int32) for t in group]
-                bounds = np.cumsum([0] + [len(i) for i in ids], dtype=np.int32)
-                new = [pa.ListArray.from_arrays(bounds, np.concatenate(ids))]
+            for group in text_groups(batch[text_col]):
+                ids, bounds = encode(group)
+                ids, bounds = ids.view(np.int32), bounds.astype(np.int32)
+                new = [pa.ListArray.from_arrays(bounds, ids)]
                 if offsets_col:
                     new.append(pa.ListArray.from_arrays(bounds, np.concatenate(
-                        [character_offsets(t or "", i, lengths) for t, i in zip(group, ids)])))
+                        [character_offsets(t or "", ids[a:b], lengths)
+                         for t, a, b in zip(group.to_pylist(), bounds[:-1], bounds[1:])])))
                 kept = batch.slice(at, len(group))
                 yield pa.record_batch([*(kept[n] for n in names), *new], [*names, *added])
                 at += len(group)

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.arrays import as_bytes, mix, shingle_sets, signed, whole_groups
@@ -57,14 +57,14 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def _grouped(texts: DataFrame, percent: int) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _describe(batches, percent)
-
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _signatures(batches, percent)
 
-    sets = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_a long, set_b long, parity binary, "
-                                             "spare array<long>"), "shingle-sets")
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _full_sets(batches, percent)
+
+    sets = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, parity binary"),
+                  "shingle-sets")
     # Aggregates are written before they meet the rows again: such joins can be split where a key is common.
     same = ["n_shingles", "set_a", "set_b"]
     first = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.count("*").alias("n"))
@@ -78,14 +78,14 @@ def _grouped(texts: DataFrame, percent: int) -> DataFrame:
                              .mapInArrow(signatures, "signature long, doc_id long")), "shared-signatures")
     sharing = stored(members.select("doc_id").distinct(), "sharing-documents")
     full = stored(texts.join(sharing, "doc_id").select("doc_id", "text")
-                  .mapInArrow(_full_sets, "doc_id long, names binary"), "full-sets")
+                  .mapInArrow(full_sets, "doc_id long, names binary, spare array<long>"), "full-sets")
 
     # Most groups hold one family of near copies: links to its first member settle them.
     stars = members.where("doc_id <> low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _similar(stars, sets, full, percent)
     found = components(links)
     # What is left are groups whose members are not yet known to belong together.
-    mixed = (_without_common(members, sets).join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    mixed = (_without_common(members, full).join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
              .select("signature", "doc_id", F.coalesce("component_id", "doc_id").alias("family")))
     spread = mixed.groupBy("signature").agg(F.min("family").alias("f"), F.max("family").alias("g"),
                                             F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
@@ -104,18 +104,21 @@ def _grouped(texts: DataFrame, percent: int) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "rep").alias("component_id")))
 
 
-def _without_common(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Take documents out of the groups of common signatures if they must meet their partners elsewhere."""
-    common = stored(members.groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") > COMMON)
-                    .select("signature", F.lit(True).alias("common")), "common-signatures")
+def _without_common(members: DataFrame, full: DataFrame) -> DataFrame:
+    """Members of groups of three and more, for the first member of a group has met all others already.
+
+    Groups of common signatures lose the documents that meet their partners elsewhere as well.
+    """
     band = F.col("signature").bitwiseAND(F.lit(NO_BAND)).alias("band")
-    marked = members.select("signature", "doc_id", band).join(common, "signature", "left")
-    held = (marked.where("common").groupBy("doc_id", "band").agg(F.count("*").alias("n"))
-            .join(sets.select("doc_id", "spare"), "doc_id")
-            .where(F.exists("spare", lambda s: (s.bitwiseAND(F.lit(NO_BAND)) == F.col("band")) & (F.shiftright(s, 7) > F.col("n"))))
-            .select("doc_id", "band", F.lit(True).alias("elsewhere")))
-    held = stored(held, "partners-elsewhere")
-    return (marked.join(held, ["doc_id", "band"], "left").where("common IS NULL OR elsewhere IS NULL")
+    larger = members.where("n > 2").select("signature", "doc_id", "n", band)
+
+    def enough(spare: Column) -> Column:
+        return (spare.bitwiseAND(F.lit(NO_BAND)) == F.col("band")) & (F.shiftright(spare, 7) > F.col("held"))
+
+    elsewhere = stored(larger.where(F.col("n") > COMMON).groupBy("doc_id", "band").agg(F.count("*").alias("held"))
+                       .join(full.select("doc_id", "spare"), "doc_id").where(F.exists("spare", enough))
+                       .select("doc_id", "band", F.lit(True).alias("elsewhere")), "partners-elsewhere")
+    return (larger.join(elsewhere, ["doc_id", "band"], "left").where((F.col("n") <= COMMON) | F.col("elsewhere").isNull())
             .select("signature", "doc_id"))
 
 
@@ -137,19 +140,19 @@ def keep_one_per_group(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Da
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Rows of (signature, doc_id) whose signature another document has too, with the group's lowest id.
+    """Rows of (signature, doc_id) whose signature another document has too, with the group's lowest id and size.
 
     Groups are reduced before the shuffle.  What is left of them is written before it meets the rows again,
     so that the join can be split where many documents share a signature.
     """
-    groups = stored(rows.groupBy("signature").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                    .where("low <> high").select("signature", "low"), "signature-groups")
+    groups = stored(rows.groupBy("signature").agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
+                    .where("n > 1"), "signature-groups")
     return rows.join(groups, "signature")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough, decided on the documents' whole shingle sets."""
-    size = sets.select("doc_id", "n_shingles", "parity")
+    size, names = sets.select("doc_id", "n_shingles", "parity"), full.select("doc_id", "names")
     near = (pairs.join(size.toDF("a", "n_a", "p_a"), "a").join(size.toDF("b", "n_b", "p_b"), "b")
             .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
 
@@ -172,33 +175,35 @@ def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return stored(near.join(full.toDF("a", "s_a"), "a").join(full.toDF("b", "s_b"), "b")
+    return stored(near.join(names.toDF("a", "s_a"), "a").join(names.toDF("b", "s_b"), "b")
                   .mapInArrow(verified, "a long, b long"), "similar-pairs")
 
 
-def _describe(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Per document: the size of its shingle set, a 128-bit name of the set, its parity sketch, and for each
-    size band how many signatures it shares at least with a similar document (times 128, plus the band)."""
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document: the size of its shingle set, a 128-bit name of the set and its parity sketch."""
     for batch in batches:
-        size, a, b, parity, spare = [], [], [], [], []
+        size, a, b, parity = [], [], [], []
         for names in shingle_sets(as_bytes(batch["text"])):
             size.append(len(names))
             a.append(np.add.reduce(names))
             b.append(np.add.reduce(mix(names ^ np.uint64(0x5851F42D4C957F2D))))
             parity.append(_parity(names))
-            spare.append([(_bundles(names, limit, 0)[1] - limit // 2) * 128 + band for band, limit in _limits(len(names), percent)])
         yield pa.record_batch([batch["doc_id"], pa.array(size, pa.int64()), signed(np.array(a, np.uint64)),
-                               signed(np.array(b, np.uint64)), pa.array(parity, pa.binary()),
-                               pa.array(spare, pa.list_(pa.int64()))],
-                              ["doc_id", "n_shingles", "set_a", "set_b", "parity", "spare"])
+                               signed(np.array(b, np.uint64)), pa.array(parity, pa.binary())],
+                              ["doc_id", "n_shingles", "set_a", "set_b", "parity"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Per document: its shingles, and for each size band how many signatures it shares at least with a
+    similar document (times 128, plus the band)."""
     for batch in batches:
         for i in range(0, batch.num_rows, 500):
             part = batch.slice(i, 500)
-            sets = [names.tobytes() for names in shingle_sets(as_bytes(part["text"]))]
-            yield pa.record_batch([part["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "names"])
+            sets = list(shingle_sets(as_bytes(part["text"])))
+            spare = [[(_bundles(names, limit, 0)[1] - limit // 2) * 128 + band for band, limit in _limits(len(names), percent)]
+                     for names in sets]
+            yield pa.record_batch([part["doc_id"], pa.array([names.tobytes() for names in sets], pa.binary()),
+                                   pa.array(spare, pa.list_(pa.int64()))], ["doc_id", "names", "spare"])
 
 
 def _parity(names: np.ndarray) -> bytes:

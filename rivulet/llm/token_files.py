@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.arrays import byte_groups
-from rivulet.llm.bpe import text_encoder
+from rivulet.llm.bpe import text_encoder, text_groups
 from rivulet.llm.components import stored
 
 BLOCK_IDS = 1 << 22
@@ -47,18 +46,17 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
         path = f"{folder}/{shard:06d}-{TaskContext.get().taskAttemptId()}"
         encode, files, n_docs, n_tokens = text_encoder(shared.value, job=folder), None, 0, 0
         width = 2 if max_id(shared.value) < 1 << 16 and end_id < 1 << 16 else 4
-        end = end_id.to_bytes(4, "little")
         for batch in batches:
             if files is None:
                 files = [_create(path + ending) for ending in (".bin", ".idx", ".doc")]
                 files[1].write(np.zeros(1, "<i8").tobytes())
             files[2].write(batch["doc_id"].to_numpy().astype("<i8").tobytes())
-            for group in byte_groups(batch["text"].to_pylist()):
-                ids = [encode(t or "") + end for t in group]
-                files[0].write(np.frombuffer(b"".join(ids), "<u4").astype(f"<u{width}").tobytes())
-                ends = n_tokens + np.cumsum([len(i) // 4 for i in ids], dtype="<i8")
-                files[1].write(ends.tobytes())
-                n_docs, n_tokens = n_docs + len(ids), int(ends[-1])
+            for group in text_groups(batch["text"]):
+                ids, bounds = encode(group)
+                files[0].write(np.insert(ids, bounds[1:], end_id).astype(f"<u{width}").tobytes())
+                ends = n_tokens + bounds[1:] + np.arange(1, len(group) + 1)
+                files[1].write(ends.astype("<i8").tobytes())
+                n_docs, n_tokens = n_docs + len(group), int(ends[-1])
         if files:
             for f in files:
                 f.close()
