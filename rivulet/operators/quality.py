@@ -30,12 +30,16 @@ def rowcount_mismatch(left: DataFrame, right: DataFrame, left_name: str = "left_
 def sum_mismatch(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
                  left_name: str = "left_sum", right_name: str = "right_sum",
                  rel_tol: float = 0.0) -> DataFrame:
-    """One row with both sums when both are non-NULL and differ beyond ``rel_tol``."""
-    a = left.agg(F.sum(left_col).cast("double").alias(left_name))
-    b = right.agg(F.sum(right_col).cast("double").alias(right_name))
+    """One row with both sums when both are non-NULL and differ beyond ``rel_tol``.
+
+    Values are added as decimals with six places, so the order of rows doesn't matter: equal tables always
+    agree, and a difference of one cent shows in any total.  NaN and infinite values count as NULL.
+    """
+    a, b = (df.agg(F.sum(F.col(c).try_cast("decimal(32,6)")).alias(name))
+            for df, c, name in ((left, left_col, left_name), (right, right_col, right_name)))
     diff = F.abs(F.col(left_name) - F.col(right_name))
     scale = F.greatest(F.abs(F.col(left_name)), F.abs(F.col(right_name)))
-    return a.crossJoin(b).where(diff > scale * rel_tol)
+    return a.crossJoin(b).where(diff > scale * rel_tol).select(F.col(left_name).cast("double"), F.col(right_name).cast("double"))
 
 
 def negative_totals(df: DataFrame, key: str, value: str, total_name: str = "total") -> DataFrame:

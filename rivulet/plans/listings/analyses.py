@@ -130,8 +130,8 @@ def host_portfolio(listings: DataFrame) -> DataFrame:
         F.sum("_rows").alias("row_count"))
     areas = (listings.select("host_id", F.upper("listing_neighbourhood").alias("_area"))
              .where(F.col("_area").isNotNull()).distinct()
-             .groupBy("host_id").agg(F.count("*").alias("area_count")))
-    out = per_host.join(areas, "host_id", "left")
+             .groupBy(F.col("host_id").alias("_host")).agg(F.count("*").alias("area_count")))
+    out = per_host.join(areas, F.col("host_id").eqNullSafe(F.col("_host")), "left")
     return out.select("host_id", F.col("listing_count").cast("bigint"),
                       F.when(F.col("listing_count") > 1, "multiple").otherwise("one")
                       .alias("number_of_listings_of_host"),

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.session import run_dir
-from rivulet.sinks.files import CSV_WRITE_OPTIONS, dated_prefix, land_dated_chunks, write_csv_chunks
+from rivulet.sinks.files import CSV_READ_BACK_OPTIONS, dated_prefix, land_dated_chunks, write_csv_chunks
 from rivulet.sources import read_table
-from rivulet.sources.files import CSV_READ_OPTIONS
 
 # Run time, object key and chunk size of the review landing.
 REVIEW_RUN_TIME = "2024-03-05 07:00:00"
@@ -20,7 +19,7 @@ def land_reviews(spark: SparkSession, reviews: DataFrame, root: str, run_time: s
                  key: str = REVIEW_KEY, max_rows: int = REVIEW_CHUNK_ROWS) -> DataFrame:
     """Gzip CSV chunks under ``Y/M/D/H/key/`` (unpadded); a rerun replaces the prefix. Read back."""
     target = land_dated_chunks(reviews, root, run_time, key, max_rows, gzip=True, replace=True)
-    landed = (spark.read.options(**CSV_READ_OPTIONS).option("nullValue", CSV_WRITE_OPTIONS["nullValue"])
+    landed = (spark.read.options(**CSV_READ_BACK_OPTIONS)
               .schema("id_review bigint, cid bigint, review_str string").csv(target))
     return landed.select(F.lit(dated_prefix(run_time, key) + "/").alias("prefix"), "*")
 
@@ -40,7 +39,7 @@ def review_split_headerless(spark: SparkSession, data_dir: str, delimiter: str =
     reviews = read_table(spark, data_dir, "movie_reviews").select("id_review", "cid", "review_str")
     path = f"{run_dir(spark, 'review_split')}/chunks"
     write_csv_chunks(reviews, path, max_rows, delimiter=delimiter, header=header)
-    options = {**CSV_READ_OPTIONS, "nullValue": CSV_WRITE_OPTIONS["nullValue"], "sep": delimiter, "header": str(header).lower()}
+    options = {**CSV_READ_BACK_OPTIONS, "sep": delimiter, "header": str(header).lower()}
     return spark.read.options(**options).schema(reviews.schema).csv(path)
 
 

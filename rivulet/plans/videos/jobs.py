@@ -13,7 +13,7 @@ from rivulet.session import run_dir
 from rivulet.sinks import files as sink_files
 from rivulet.sinks.tables import write_table
 from rivulet.sources import read_table
-from rivulet.sources.files import CSV_READ_OPTIONS, text_schema
+from rivulet.sources.files import text_schema
 
 # Run date and trailing window of the windowed ingest.
 INGEST_RUN_DATE = "2024-03-15"
@@ -90,7 +90,7 @@ def trending_csv_chunks(spark: SparkSession, data_dir: str, max_rows: int = 100)
     records = _records(spark, data_dir)
     path = f"{run_dir(spark, 'trending_csv_chunks')}/chunks"
     sink_files.write_csv_chunks(records, path, max_rows)
-    return (spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "\\N")
+    return (spark.read.options(**sink_files.CSV_READ_BACK_OPTIONS)
             .schema(text_schema(records.columns)).csv(path))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import trending_country
 from rivulet.plans.reviews import land_reviews
-from rivulet.sinks.files import land_partitioned, run_partitions, write_csv_chunks
+from rivulet.sinks.files import CSV_READ_BACK_OPTIONS, land_partitioned, run_partitions, write_csv_chunks
 from rivulet.sources.files import read_csv_by_header, read_csv_positional
 
 
@@ -120,3 +120,14 @@ def test_ingest_landed_objects_by_position(spark, scratch):
     assert set(got) == {"v1", "v3"}
     assert got["v1"].title == 'Hi, "there"' and got["v1"].country == "CA"
     assert got["v3"].country is None and got["v3"].categoryid is None
+
+
+def test_csv_keeps_null_empty_and_marker_like_texts_apart(spark, scratch):
+    rows = [(1, None), (2, ""), (3, "\\N"), (4, "NULL"), (5, '""'), (6, " "), (7, 'a "b", \n c')]
+    path = os.path.join(scratch, "texts")
+    write_csv_chunks(spark.createDataFrame(rows, "id int, t string"), path, 3)
+    back = spark.read.options(**CSV_READ_BACK_OPTIONS).schema("id int, t string").csv(path)
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    assert sorted(r.review_str or "-" for r in land_reviews(
+        spark, spark.createDataFrame([(1, 1, "\\N"), (2, 1, None)], "id_review long, cid long, review_str string"),
+        os.path.join(scratch, "reviews")).collect()) == ["-", "\\N"]
