@@ -1,12 +1,13 @@
 """Jaccard similarity join of documents on word shingles, with partition-and-enumerate signatures.
 
 Two sets whose Jaccard similarity is at least ``t`` differ in at most K = (a + b)(1 - t)/(1 + t)
-elements, a and b being their sizes.  The range of shingle names is cut into bundles of three parts.
+elements, a and b being their sizes.  The range of shingle names is cut into bundles of ``PARTS`` parts.
 Spoiling two parts of a bundle takes two differences, so of more than K/2 bundles one has at most one
-spoiled part: the other two hold the same elements in both sets.  The contents of every two parts of a
-bundle therefore serve as signatures, and documents are compared only where they share one.  K depends
-on the sizes, so signatures are made for a few size bands and a document takes part in every band that
-a partner of its could fall into.
+spoiled part: the others hold the same elements in both sets.  What a bundle holds without one of its
+parts, each left out in turn, therefore serves as signatures, and documents are compared only where they
+share one.  More parts a bundle make signatures more selective, but also more of them.  K depends on the
+sizes, so signatures are made for a few size bands and a document takes part in every band that a
+partner of its could fall into.
 
 Parts that are empty in both sets are equal too, but say nothing and give no signature.  A pair could
 be lost only if *both* its documents fill no more than K/2 bundles; such documents get further signatures
@@ -31,10 +32,10 @@ from rivulet.llm.components import components, split_hot_groups, stored, with_un
 
 SIMILARITY_PERCENT = 80
 #: Parts per bundle; signatures leave out one of them.
-PARTS = 3
+PARTS = 2
 RESHUFFLES = 4
 BLOCK_ROWS = 1024
-BAND_GROWTH = 1.5
+BAND_GROWTH = 1.35
 #: Signatures of more documents than this are common.
 COMMON = 256
 #: The last bits of a signature hold its size band, or this number if the band doesn't matter.
@@ -60,9 +61,6 @@ def _grouped(texts: DataFrame, percent: int) -> DataFrame:
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _signatures(batches, percent)
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _full_sets(batches, percent)
-
     sets = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, parity binary"),
                   "shingle-sets")
     # Aggregates are written before they meet the rows again: such joins can be split where a key is common.
@@ -76,16 +74,13 @@ def _grouped(texts: DataFrame, percent: int) -> DataFrame:
     copies = stored(classes.where("rep <> doc_id").select("doc_id"), "copies")
     members = stored(_shared(texts.join(copies, "doc_id", "left_anti").select("doc_id", "text")
                              .mapInArrow(signatures, "signature long, doc_id long")), "shared-signatures")
-    sharing = stored(members.select("doc_id").distinct(), "sharing-documents")
-    full = stored(texts.join(sharing, "doc_id").select("doc_id", "text")
-                  .mapInArrow(full_sets, "doc_id long, names binary, spare array<long>"), "full-sets")
 
     # Most groups hold one family of near copies: links to its first member settle them.
     stars = members.where("doc_id <> low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _similar(stars, sets, full, percent)
+    links = _similar(stars, sets, texts, percent)
     found = components(links)
     # What is left are groups whose members are not yet known to belong together.
-    mixed = (_without_common(members, full).join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    mixed = (_without_common(members, texts, percent).join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
              .select("signature", "doc_id", F.coalesce("component_id", "doc_id").alias("family")))
     spread = mixed.groupBy("signature").agg(F.min("family").alias("f"), F.max("family").alias("g"),
                                             F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
@@ -98,13 +93,13 @@ def _grouped(texts: DataFrame, percent: int) -> DataFrame:
         return _close_pairs(batches, percent)
 
     more = _similar(rest.mapInArrow(candidates, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"),
-                    sets, full, percent)
+                    sets, texts, percent)
     final = components(links.union(more)).withColumnRenamed("id", "rep")
     return (classes.join(final, "rep", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "rep").alias("component_id")))
 
 
-def _without_common(members: DataFrame, full: DataFrame) -> DataFrame:
+def _without_common(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Members of groups of three and more, for the first member of a group has met all others already.
 
     Groups of common signatures lose the documents that meet their partners elsewhere as well.
@@ -115,8 +110,13 @@ def _without_common(members: DataFrame, full: DataFrame) -> DataFrame:
     def enough(spare: Column) -> Column:
         return (spare.bitwiseAND(F.lit(NO_BAND)) == F.col("band")) & (F.shiftright(spare, 7) > F.col("held"))
 
-    elsewhere = stored(larger.where(F.col("n") > COMMON).groupBy("doc_id", "band").agg(F.count("*").alias("held"))
-                       .join(full.select("doc_id", "spare"), "doc_id").where(F.exists("spare", enough))
+    def spare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _spare(batches, percent)
+
+    held = stored(larger.where(F.col("n") > COMMON).groupBy("doc_id", "band").agg(F.count("*").alias("held")), "common-held")
+    asked = stored(held.select("doc_id").distinct(), "documents-with-common")
+    spares = texts.join(asked, "doc_id").select("doc_id", "text").mapInArrow(spare, "doc_id long, spare array<long>")
+    elsewhere = stored(held.join(spares, "doc_id").where(F.exists("spare", enough))
                        .select("doc_id", "band", F.lit(True).alias("elsewhere")), "partners-elsewhere")
     return (larger.join(elsewhere, ["doc_id", "band"], "left").where((F.col("n") <= COMMON) | F.col("elsewhere").isNull())
             .select("signature", "doc_id"))
@@ -150,9 +150,9 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.join(groups, "signature")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough, decided on the documents' whole shingle sets."""
-    size, names = sets.select("doc_id", "n_shingles", "parity"), full.select("doc_id", "names")
+    size = sets.select("doc_id", "n_shingles", "parity")
     near = (pairs.join(size.toDF("a", "n_a", "p_a"), "a").join(size.toDF("b", "n_b", "p_b"), "b")
             .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
 
@@ -164,6 +164,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     near = stored(near.mapInArrow(plausible, "a long, b long"), "candidate-pairs")
+    asked = stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+    names = stored(texts.join(asked, "doc_id").select("doc_id", "text").mapInArrow(_full_sets, "doc_id long, names binary"),
+                   "full-sets")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,17 +196,21 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n_shingles", "set_a", "set_b", "parity"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Per document: its shingles, and for each size band how many signatures it shares at least with a
-    similar document (times 128, plus the band)."""
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, 500):
             part = batch.slice(i, 500)
-            sets = list(shingle_sets(as_bytes(part["text"])))
-            spare = [[(_bundles(names, limit, 0)[1] - limit // 2) * 128 + band for band, limit in _limits(len(names), percent)]
-                     for names in sets]
-            yield pa.record_batch([part["doc_id"], pa.array([names.tobytes() for names in sets], pa.binary()),
-                                   pa.array(spare, pa.list_(pa.int64()))], ["doc_id", "names", "spare"])
+            sets = [names.tobytes() for names in shingle_sets(as_bytes(part["text"]))]
+            yield pa.record_batch([part["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "names"])
+
+
+def _spare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Per document and size band, how many signatures it shares at least with a similar document (times 128,
+    plus the band)."""
+    for batch in batches:
+        spare = [[(_bundles(names, limit, 0)[1] - limit // 2) * 128 + band for band, limit in _limits(len(names), percent)]
+                 for names in shingle_sets(as_bytes(batch["text"]))]
+        yield pa.record_batch([batch["doc_id"], pa.array(spare, pa.list_(pa.int64()))], ["doc_id", "spare"])
 
 
 def _parity(names: np.ndarray) -> bytes:
