@@ -29,8 +29,7 @@ def nearest_vectors(rows: DataFrame, is_query: str, k: int = 10, id_col: str = "
     Returns query_id, rank (from 1), vec_id and score, the distance; ties go to the smaller id, and a
     query is not its own neighbour.  Vectors that are NULL, zero, incomplete, not finite or of unusual
     length, and rows without an id, neither ask nor answer.  With fewer than ``k`` others all are
-    returned.  An id with several rows is listed once, at its smallest distance; its other rows can take
-    the places of further neighbours.
+    returned.  An id with several rows is listed once, at its smallest distance.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     index = stored(vectors.mapInArrow(_packed(INDEX_BLOCK), "vec_ids binary, vectors binary, codes binary, factors binary")
@@ -89,11 +88,18 @@ def _search(block: dict[str, pa.Buffer], k: int) -> pa.RecordBatch:
     base, scale = size ** 2 + asked ** 2, 2 * size * asked
     farthest, closest = base - scale * (inner - slack), base - scale * (inner + slack)
     farthest[ids[:, None] == query_ids[None, :]] = np.inf
-    enough = np.partition(farthest, min(k, len(ids)) - 1, axis=0)[min(k, len(ids)) - 1]
+    # An id with several rows counts once, at its nearest row.
+    by_id = np.argsort(ids, kind="stable")
+    begins = np.flatnonzero(np.diff(ids[by_id], prepend=ids[by_id[0]] - 1))
+    if len(begins) < len(ids):
+        farthest = np.minimum.reduceat(farthest[by_id], begins, axis=0)
+    last = min(k, len(begins)) - 1
+    enough = np.partition(farthest, last, axis=0)[last]
     out = []
     for j, query_id in enumerate(query_ids):
         at = np.flatnonzero((closest[:, j] <= enough[j] * (1 + 1e-6)) & (ids != query_id))
         score = np.sqrt(((x[at] - q[j]) ** 2).sum(axis=1))
-        best = np.lexsort((ids[at], score))[:k]
+        best = np.lexsort((ids[at], score))
+        best = best[np.sort(np.unique(ids[at][best], return_index=True)[1])][:k]
         out.append((np.full(len(best), query_id), ids[at][best], score[best]))
     return pa.record_batch([np.concatenate(c) for c in zip(*out)], ["query_id", "vec_id", "score"])

@@ -8,6 +8,8 @@ estimated as <code, rotated q> / factor.  The error shrinks with the root of the
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,7 @@ DEVIATIONS = 5.3
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(vec_id, vector) of the rows that have an id and a complete, finite vector of the usual length, not zero."""
     vectors = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    usual = vectors.agg(F.mode(F.when(F.size("vector") > 0, F.size("vector")))).first()[0] or 0
+    usual = vectors.agg(F.mode(F.when(F.size("vector") > 0, F.size("vector")), deterministic=True)).first()[0] or 0
 
     def finite(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -39,6 +41,7 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+@lru_cache(maxsize=4)
 def rotations(width: int, turns: int, seed: int = 5) -> np.ndarray:
     """``turns`` random rotations side by side: a matrix of ``width`` rows."""
     rng = np.random.default_rng(seed)

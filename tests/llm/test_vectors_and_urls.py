@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm.nearest import nearest_vectors
 from rivulet.llm.url_lists import judge_captures
@@ -50,6 +51,16 @@ def test_repeated_and_missing_vector_ids(spark, vectors):
     assert len({r.vec_id for r in found}) == len(found) and None not in {r.vec_id for r in found}
 
 
+def test_rows_of_one_id_take_one_place(spark):
+    rng = np.random.default_rng(3)
+    rows = [(0, [1.0] * 16), *((1, [1.0] * 15 + [1 + i / 100]) for i in range(14)),
+            *((i, [float(v) for v in rng.standard_normal(16)]) for i in range(2, 40))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("x"))
+    got = [r.vec_id for r in nearest_vectors(df.coalesce(1), "vec_id = 0").orderBy("rank").collect()]
+    x = np.array([v for _, v in rows[15:]])
+    assert got == [1, *(np.argsort(np.linalg.norm(x - 1, axis=1), kind="stable")[:9] + 2)]
+
+
 def test_lists_as_of_the_fetch(spark):
     captures = spark.createDataFrame([
         (1, "https://A.bad.example:80/x?q", "2024-01-15"), (2, "https://a.bad.example/", "2024-02-15"),
