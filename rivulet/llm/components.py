@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,17 @@ from rivulet.session import run_dir
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+#: Folders that :func:`stored` made, by the table that reads them.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def stored(df: DataFrame, label: str, last_use_of: Sequence[DataFrame] = ()) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back: later steps start from files
-    that survive the loss of an executor, so the shuffle files that led to them are dropped."""
+    that survive the loss of an executor, so the shuffle files that led to them are dropped.
+
+    Tables made here earlier that nothing but ``df`` reads any more can be named in ``last_use_of``;
+    their files are removed once ``df`` is written.
+    """
     spark = df.sparkSession
     path = run_dir(spark, label)
     before = spark.conf.get(DROP_SHUFFLES)
@@ -25,7 +34,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    for table in last_use_of:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
 
 
 def with_unique_ids(texts: DataFrame, work: Callable[[DataFrame], DataFrame],

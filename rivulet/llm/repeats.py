@@ -52,7 +52,8 @@ def _without_repeats(texts: DataFrame) -> DataFrame:
     ranked = (_with_copies(shared, ["anchor", "stretch"]).withColumn("copy", known | F.col("copy"))
               .withColumn("lead", F.shiftright("n", 8)).withColumn("n", F.when(known, F.col("n")).otherwise(F.col("n") % 256))
               .withColumn("right_side", F.col("sides") % 65536).withColumn("left_side", F.shiftright("sides", 16)))
-    ranked = stored(ranked.select("anchor", "doc_id", "start", "n", "lead", "copy", "right_side", "left_side"), "ranked-stretches")
+    ranked = stored(ranked.select("anchor", "doc_id", "start", "n", "lead", "copy", "right_side", "left_side"),
+                    "ranked-stretches", last_use_of=[shared])
     # First of their kind: strings that reach right (or left) of the anchor matter only where another
     # stretch agrees with this one for 50 bytes on that side.
     firsts = ranked.where("NOT copy")
@@ -68,8 +69,10 @@ def _without_repeats(texts: DataFrame) -> DataFrame:
     single = stored(texts.join(open_ends, "doc_id", "left").select("doc_id", "text", "stretches")
                     .mapInArrow(_positions, "name long, doc_id long, start int"), "single-strings")
     later = _with_copies(single, ["name"]).where("copy").select("doc_id", "start", F.lit(1).alias("n"))
-    repeated = (ranked.where("copy").select("doc_id", "start", "n").union(later)
-                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("stretches")))
+    # Written before the texts are shuffled once more, so that the tables above are gone by then.
+    repeated = stored(ranked.where("copy").select("doc_id", "start", "n").union(later)
+                      .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("stretches")),
+                      "repeated-stretches", last_use_of=[ranked, single])
     return (texts.join(repeated, "doc_id", "left").select("doc_id", "text", "stretches")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
