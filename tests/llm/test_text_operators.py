@@ -135,9 +135,9 @@ def test_repeats_equal_brute_force(docs, rows):
 
 
 def test_places_of_a_passage_are_not_gathered(spark, monkeypatch):
-    def planned(df, label, store=repeats.stored):
+    def planned(df, label, last_use_of=(), store=repeats.stored):
         assert "Window" not in df._jdf.queryExecution().toString()
-        return store(df, label)
+        return store(df, label, last_use_of)
 
     monkeypatch.setattr(repeats, "stored", planned)
     passage = " ".join(f"w{i}" for i in range(60))
