@@ -55,6 +55,13 @@ SELECT r.country, r.categoryid, r.category_title, count(DISTINCT r.video_id) AS
 FROM r LEFT JOIN tot ON r.country IS NOT DISTINCT FROM tot.country
 GROUP BY r.country, r.categoryid, r.category_title"""
 
+CHART_RUNS_SQL = f"""
+WITH d AS (SELECT country, video_id, tdate, max(views) AS views FROM ({_KEYED})
+           WHERE country IS NOT NULL AND tdate IS NOT NULL GROUP BY ALL),
+     n AS (SELECT *, tdate - CAST(row_number() OVER (PARTITION BY country, video_id ORDER BY tdate) AS INTEGER) AS run FROM d)
+SELECT country, video_id, min(tdate) AS first_date, max(tdate) AS last_date, count(*) AS days, max(views) AS peak_views
+FROM n GROUP BY country, video_id, run"""
+
 VIDEO_DAYS_SQL = f"""
 SELECT video_id, count(DISTINCT country) AS countries, count(DISTINCT tdate) AS trending_days,
        min(tdate) AS first_trending_date, max(tdate) AS last_trending_date, max(views) AS peak_views,

@@ -3,7 +3,7 @@
 Every stream keeps its progress in a checkpoint folder, so stopping and
 starting it again resumes after the last committed micro-batch: the file
 source remembers which files it has read, the Parquet sink commits each
-batch atomically, and ``foreachBatch`` folds are written to be idempotent
+batch atomically, and ``foreachBatch`` writes are idempotent
 (replaying a batch changes nothing).  ``availableNow`` processes what has
 landed and stops, which suits scheduled runs.
 """
@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rivulet.functions import as_midnight, relative_path, trending_country
+from rivulet.operators.history import history_backfill
 from rivulet.plans.listings import model as listings_model
 from rivulet.plans.trips import cleaning
-from rivulet.sinks.history_store import HistoryStore
+from rivulet.plans.videos.model import with_trending_keys
 from rivulet.sources.files import CSV_READ_OPTIONS, text_schema
+from rivulet.streaming.keyed import changed_chart_runs, latest_per_key, opened_versions
 
 
 def _run(query) -> None:
@@ -58,34 +60,40 @@ def stream_landed_trending(spark: SparkSession, landing_root: str, table: str, c
     _run(query)
 
 
-def fold_into_host_history(batch: DataFrame, store: HistoryStore) -> None:
-    """Fold a batch of listing rows into the stored host history, one scrape date at a time.
-
-    Dates are folded in ascending order; an equal or earlier date changes
-    nothing, so replaying a batch after a failure is harmless.
-    """
-    dates = [r[0] for r in batch.select("scraped_date").distinct().orderBy("scraped_date").collect() if r[0]]
-    for d in dates:
-        store.fold(batch.filter(F.col("scraped_date") == F.lit(d)), as_midnight("scraped_date"))
-
-
 def stream_host_history(spark: SparkSession, source_dir: str, schema: StructType | str,
-                        history_path: str, checkpoint: str) -> DataFrame:
-    """Fold newly landed listing files (in any sub-folder, e.g. one per scrape date) into the host history.
+                        versions_path: str, checkpoint: str) -> DataFrame:
+    """Add newly landed listing files (in any sub-folder, e.g. one per scrape date) to the host history.
 
-    Returns the history once every landed file is processed.
+    The stream appends the versions that open to ``versions_path``; a version ends where the host's next
+    one begins, so nothing stored is ever rewritten.  Returns the history once every landed file is processed.
     """
-    store = HistoryStore(spark, history_path, ["host_id"], listings_model.HOST_ATTRS)
-
-    def fold(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            fold_into_host_history(batch, store)
-        finally:
-            batch.unpersist()
-
-    query = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_dir)
-             .writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
-    return store.read()
+    rows = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_dir)
+            .withColumn("day", F.unix_date("scraped_date")))
+    versions = opened_versions(rows, "host_id", listings_model.HOST_ATTRS)
+    _run(versions.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start(versions_path))
+    opened = spark.read.schema(versions.schema).parquet(versions_path)
+    return history_backfill(opened, ["host_id"], as_midnight(F.date_from_unix_date("day")), listings_model.HOST_ATTRS)
+
+
+def stream_chart_runs(spark: SparkSession, source_dir: str, schema: StructType | str, table: str,
+                      checkpoint: str) -> DataFrame:
+    """Keep the runs of consecutive days that each video spends on a country's trending chart.
+
+    Every micro-batch writes the runs of the videos it changes to a partition of its own, which a repeated
+    batch replaces, so ``table`` belongs to this ``checkpoint``.  Late records lengthen runs or join
+    two.  Returns country, video_id, first_date, last_date, days and peak_views (NULL without any count).
+    """
+    records = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_dir)
+    changed = changed_chart_runs(with_trending_keys(records).withColumn("day", F.unix_date("tdate")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    _run(changed.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    stored = spark.read.schema(StructType([*changed.schema, StructField("batch", LongType())])).parquet(table)
+    first, last = F.col("first_day").cast("int"), F.col("last_day").cast("int")
+    return latest_per_key(stored, ["country", "video_id"]).select(
+        "country", "video_id", F.date_from_unix_date(first).alias("first_date"), F.date_from_unix_date(last).alias("last_date"),
+        (F.col("last_day") - F.col("first_day") + 1).alias("days"), "peak_views")

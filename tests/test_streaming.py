@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from rivulet.plans.videos.model import TRENDING_FIELDS
-from rivulet.streaming.files import stream_cleaned_trips, stream_landed_trending
+from rivulet.streaming.files import stream_chart_runs, stream_cleaned_trips, stream_host_history, stream_landed_trending
 
 TRIPS = ("VendorID bigint, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
          "passenger_count double, trip_distance double")
@@ -46,3 +46,36 @@ def test_trending_stream_reads_new_objects_once(spark, scratch):
     assert rows["v1"].country == "CA" and rows["v2"].country is None
     assert rows["v1"].file_path.startswith("youtube-trending/CA_youtube_trending_data/")
     assert rows["v1"].title == 'a, "b"'
+
+
+def test_chart_runs_grow_and_join(spark, scratch):
+    src, table, ck = (os.path.join(scratch, x) for x in ("src", "table", "ck"))
+    schema = "file_path string, video_id string, trending_date string, view_count string"
+
+    def land(*records):
+        rows = [(f"youtube-trending/{country}_x", video, f"2024-03-{day:02d}T00:00:00Z", views) for country, video, day, views in records]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        return {(r.country, r.video_id, r.first_date.day, r.last_date.day, r.days, r.peak_views)
+                for r in stream_chart_runs(spark, src, schema, table, ck).collect()}
+
+    big = (1 << 53) + 1
+    assert land(("CA", "a", 1, "5"), ("CA", "a", 2, None), ("CA", "a", 4, str(big)), ("GB", "a", 1, None), ("", "a", 1, "1")) == {
+        ("CA", "a", 1, 2, 2, 5), ("CA", "a", 4, 4, 1, big), ("GB", "a", 1, 1, 1, None)}
+    joined = {("CA", "a", 1, 4, 4, big), ("GB", "a", 1, 1, 1, None)}
+    assert land(("CA", "a", 3, "7")) == joined
+    assert land(("CA", "a", 3, "7"), ("CA", "a", 1, "5")) == joined
+
+
+def test_host_history_opens_versions_on_later_days_only(spark, scratch):
+    src, versions, ck = (os.path.join(scratch, x) for x in ("src", "versions", "ck"))
+    schema = ("host_id bigint, host_name string, host_since string, host_is_superhost string, host_neighbourhood string, "
+              "scraped_date date")
+
+    def land(*rows):
+        rows = [(host, name, None, "t", None, dt.date(2021, 1, day)) for host, name, day in rows]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        return sorted((r.host_id, r.host_name, r.valid_from.day, r.valid_to and r.valid_to.day)
+                      for r in stream_host_history(spark, src, schema, versions, ck).collect())
+
+    assert land((1, "b", 5), (1, "a", 5), (1, None, 5), (2, "x", 5)) == [(1, "a", 5, None), (2, "x", 5, None)]
+    assert land((1, "z", 5), (1, "z", 4), (2, "x", 7)) == [(1, "a", 5, None), (2, "x", 5, 7), (2, "x", 7, None)]
