@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import ratio_percent, safe_divide
+from rivulet.operators.medians import exact_medians
 from rivulet.functions import month_start, nan_to_null
 from rivulet.plans.listings.marts import activity
 from rivulet.plans.listings.model import AGE_BANDS, current
@@ -143,18 +144,16 @@ def host_portfolio(listings: DataFrame) -> DataFrame:
 def price_outliers(listings: DataFrame, factor: float = 10.0) -> DataFrame:
     """Listing rows whose price is missing, not positive, or ``factor`` times the area-month median.
 
-    The median is exact per (area, month) over positive prices (its state is
-    a value-to-count map); the per-group medians, a table of areas x months
-    in which a missing area is a group of its own, are joined back to the rows.
+    The median is exact per (area, month) over positive prices; the per-group
+    medians, a table of areas x months in which a missing area is a group of
+    its own, are joined back to the rows.
     """
     month = month_start("scraped_date")
     price = nan_to_null("price")
     rows = listings.select("listing_id", "scraped_date", "listing_neighbourhood", price.alias("price"),
                            month.alias("_month"))
-    medians = (rows.where(F.col("price") > 0).groupBy("listing_neighbourhood", "_month")
-               .agg(F.median("price").alias("area_month_median"))
-               .select(F.col("listing_neighbourhood").alias("_area"), F.col("_month").alias("_m"),
-                       "area_month_median"))
+    medians = (exact_medians(rows.where(F.col("price") > 0), ["listing_neighbourhood", "_month"], "price")
+               .toDF("_area", "_m", "area_month_median"))
     same_group = (F.col("listing_neighbourhood").eqNullSafe(F.col("_area"))) & (F.col("_month") == F.col("_m"))
     keyed = rows.join(medians, same_group, "left")
     ratio = F.try_divide(F.col("price"), F.col("area_month_median"))

@@ -26,6 +26,7 @@ from rivulet.operators.aggregates import (
     ratio_percent,
     safe_divide,
 )
+from rivulet.operators.medians import exact_medians
 
 MART_METRICS = (
     "active_listing_rate", "min_active_listing_price", "max_active_listing_price",
@@ -70,8 +71,8 @@ def kpi_mart(fact: DataFrame, keys: Sequence[str], global_median: bool = False)
     m = combine_on_keys([listings, hosts, price_figures(price_counts(a, g), g)], g)
     overall = None
     if global_median:
-        counted = a.groupBy("active_price").agg(F.count(F.lit(1)).alias("_rows"))
-        overall = counted.agg(F.percentile("active_price", 0.5, F.col("_rows")).alias("_overall_median"))
+        # One row even if no listing has a price.
+        overall = exact_medians(a, [], "active_price").agg(F.max("median").alias("_overall_median"))
     return kpis(m, keys, overall)
 
 

@@ -60,6 +60,11 @@ def trip_route_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.route_times(_trips(spark, data_dir))
 
 
+def trip_fleet_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most trips under way at once in every hour, per colour, to size the fleet."""
+    return reports.fleet_peak(_trips(spark, data_dir))
+
+
 def trip_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile duration per pick-up zone (yellow)."""
     cleaned = cleaning.clean(read_table(spark, data_dir, "yellow_trips"), "yellow")

@@ -109,3 +109,16 @@ SELECT PULocationID, DOLocationID, CAST(h AS INTEGER) AS pickup_hour, count(*) A
        quantile_cont(duration_minute, 0.5) AS median_duration_minute, quantile_cont(duration_minute, 0.9) AS p90_duration_minute,
        quantile_cont(trip_distance_km, 0.5) AS median_distance_km
 FROM c GROUP BY ALL"""
+
+TRIP_FLEET_PEAK_SQL = f"""
+WITH t AS (SELECT 'yellow' AS colour, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM ({CLEAN_YELLOW_TRIPS_SQL})
+           UNION ALL SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime FROM ({CLEAN_GREEN_TRIPS_SQL})),
+s AS (SELECT *, unnest(generate_series(date_trunc('hour', p), d - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM t),
+i AS (SELECT DISTINCT colour, h, greatest(p, h) AS instant FROM s),
+n AS (SELECT i.colour, i.h, i.instant, count(*) AS trips FROM i JOIN s ON s.colour = i.colour AND s.h = i.h AND s.p <= i.instant AND i.instant < s.d
+      GROUP BY ALL),
+peak AS (SELECT colour, h, trips, instant FROM n QUALIFY row_number() OVER (PARTITION BY colour, h ORDER BY trips DESC, instant) = 1),
+busy AS (SELECT colour, h, sum(epoch_us(least(d, h + INTERVAL 1 HOUR)) - epoch_us(greatest(p, h))) / 6e7 AS minutes FROM s GROUP BY ALL),
+hours AS (SELECT colour, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM s GROUP BY colour)
+SELECT colour, h AS hour_start, coalesce(trips, 0) AS peak_trips, coalesce(instant, h) AS peak_from, coalesce(minutes, 0) AS busy_minutes
+FROM hours LEFT JOIN peak USING (colour, h) LEFT JOIN busy USING (colour, h)"""

@@ -133,3 +133,46 @@ def route_times(trips: dict[str, DataFrame], years: Sequence[int] = DEFAULT_YEAR
         F.sum("n").alias("trips"), quantile("duration_minute", 0.5).alias("median_duration_minute"),
         quantile("duration_minute", 0.9).alias("p90_duration_minute"),
         quantile("trip_distance_km", 0.5).alias("median_distance_km"))
+
+
+def fleet_peak(trips: dict[str, DataFrame], years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Per colour and clock hour: the most cleaned trips under way at one instant, and their minutes.
+
+    A trip is under way from its pick-up until just before its drop-off.  Trips are cut at full hours, so
+    every hour is counted on its own; trips that begin or end at one instant are added up before the hour's
+    instants are put in order.  Hours without trips between a colour's first and last are listed with 0.
+    """
+    slices = None
+    for colour, df in trips.items():
+        pickup, dropoff = (F.col(c) for c in time_columns(colour))
+        c = clean(df, colour, years).select(
+            F.lit(colour).alias("colour"), pickup.alias("begin"), dropoff.alias("end"),
+            F.explode(F.sequence(_hours(pickup, 0), _hours(dropoff, -1))).alias("hour"))
+        slices = c if slices is None else slices.unionByName(c)
+    start, next_start = _at_hour(F.col("hour")), _at_hour(F.col("hour") + 1)
+    slices = slices.withColumns({"begin": F.greatest("begin", start), "end": F.least("end", next_start)})
+    busy = F.timestamp_diff("MICROSECOND", F.col("begin"), F.col("end"))
+    changes = (slices.select("colour", "hour", busy.alias("busy"), F.explode(F.array(
+        F.struct(F.col("begin").alias("instant"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("instant"), F.lit(-1).alias("change")))).alias("e"))
+        .groupBy("colour", "hour", "e.instant")
+        .agg(F.sum("e.change").alias("change"), F.sum(F.when(F.col("e.change") > 0, F.col("busy"))).alias("busy")))
+    hour = Window.partitionBy("colour", "hour")
+    under_way = changes.withColumn("trips", F.sum("change").over(hour.orderBy("instant")))
+    peaks = (under_way.withColumn("most", F.max("trips").over(hour)).groupBy("colour", "hour")
+             .agg(F.max("trips").alias("peak_trips"), F.min(F.when(F.col("trips") == F.col("most"), F.col("instant"))).alias("peak_from"),
+                  (F.sum("busy") / 60_000_000).alias("busy_minutes")))
+    hours = slices.groupBy("colour").agg(F.explode(F.sequence(F.min("hour"), F.max("hour"))).alias("hour"))
+    return hours.join(peaks, ["colour", "hour"], "left").select(
+        "colour", start.alias("hour_start"), F.coalesce("peak_trips", F.lit(0)).cast("bigint").alias("peak_trips"),
+        F.coalesce("peak_from", start).alias("peak_from"), F.coalesce("busy_minutes", F.lit(0.0)).alias("busy_minutes"))
+
+
+def _hours(time: Column, microseconds: int) -> Column:
+    """Full hours from 1970 to a wall-clock time that is moved by some microseconds."""
+    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), time)
+    return F.floor((since + microseconds) / 3_600_000_000).cast("int")
+
+
+def _at_hour(hours: Column) -> Column:
+    return F.timestamp_add("HOUR", hours, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
