@@ -100,3 +100,35 @@ SELECT *, violations = 0 AS passed FROM v"""
 
 # The documents' columns, taken by name.
 CATEGORY_DOCUMENTS_SQL = "SELECT file_path, body->>'$.etag' AS etag, body->>'$.kind' AS kind FROM video_categories"
+
+CATEGORY_ITEM_DETAILS_SQL = """
+SELECT regexp_extract(regexp_extract(file_path, '[^/]*$'), '^([A-Z]{2})', 1) AS country,
+       json_extract_string(item, '$.id') AS categoryid, json_extract_string(item, '$.snippet.title') AS category_title,
+       CAST(json_extract_string(item, '$.snippet.assignable') AS BOOLEAN) AS assignable,
+       json_extract_string(item, '$.snippet.channelId') AS channel_id
+FROM (SELECT file_path, unnest(json_extract(body, '$.items[*]')) AS item FROM video_categories)"""
+
+COUNTRY_SPREAD_SQL = f"""
+WITH f AS (SELECT country, video_id, min(tdate) AS day FROM ({_KEYED}) WHERE country IS NOT NULL AND tdate IS NOT NULL GROUP BY ALL),
+c AS (SELECT country, count(*) AS n FROM f GROUP BY country),
+s AS (SELECT a.country AS country_a, b.country AS country_b, count(*) AS shared_videos, count(*) FILTER (a.day < b.day) AS a_first,
+             count(*) FILTER (a.day > b.day) AS b_first, count(*) FILTER (a.day = b.day) AS same_day, median(b.day - a.day) AS median_lead_days
+      FROM f a JOIN f b ON a.video_id = b.video_id AND a.country < b.country GROUP BY ALL)
+SELECT a.country AS country_a, b.country AS country_b, coalesce(shared_videos, 0) AS shared_videos,
+       coalesce(shared_videos, 0) * 100.0 / (a.n + b.n - coalesce(shared_videos, 0)) AS shared_percent,
+       coalesce(a_first, 0) AS a_first, coalesce(b_first, 0) AS b_first, coalesce(same_day, 0) AS same_day, median_lead_days
+FROM c a JOIN c b ON a.country < b.country LEFT JOIN s ON s.country_a = a.country AND s.country_b = b.country"""
+
+RISING_WORDS_SQL = rf"""
+WITH r AS (SELECT country, CAST(date_trunc('week', tdate) AS DATE) AS week, video_id, title FROM ({_KEYED})
+           WHERE country IS NOT NULL AND tdate IS NOT NULL),
+t AS (SELECT country, week, count(DISTINCT video_id) AS total FROM r GROUP BY ALL),
+w AS (SELECT country, week, word, count(DISTINCT video_id) AS videos
+      FROM (SELECT country, week, video_id, lower(unnest(regexp_extract_all(title, '[\p{{L}}\p{{M}}\p{{Nd}}]+'))) AS word FROM r)
+      WHERE regexp_matches(word, '[\p{{L}}\p{{Nd}}]') GROUP BY ALL),
+g AS (SELECT w.*, t.total, p.total AS total_before, w.videos * p.total - coalesce(v.videos, 0) * t.total AS growth
+      FROM w JOIN t USING (country, week) JOIN t p ON p.country = w.country AND p.week = w.week - 7
+      LEFT JOIN w v ON v.country = w.country AND v.week = w.week - 7 AND v.word = w.word)
+SELECT country, week, word, videos, videos * 100.0 / total AS share_percent, growth * 100.0 / (total * total_before) AS rise,
+       CAST(rank() OVER (PARTITION BY country, week ORDER BY growth DESC) AS INTEGER) AS rise_rank
+FROM g WHERE growth > 0 QUALIFY rise_rank <= 10"""
