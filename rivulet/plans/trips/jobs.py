@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans.trips import cleaning, model, reports
 from rivulet.session import run_dir
+from rivulet.sinks.tables import write_table
 from rivulet.sources import read_table
 
 COLOURS = ("yellow", "green")
@@ -65,6 +66,13 @@ def trip_fleet_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fleet_peak(_trips(spark, data_dir))
 
 
+def trip_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training table for travel-time models, written and read back: nothing in it was unknown at the pick-up."""
+    path = f"{run_dir(spark, 'trip_training_features')}/features"
+    write_table(reports.training_features(_trips(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
 def trip_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile duration per pick-up zone (yellow)."""
     cleaned = cleaning.clean(read_table(spark, data_dir, "yellow_trips"), "yellow")

@@ -122,3 +122,16 @@ busy AS (SELECT colour, h, sum(epoch_us(least(d, h + INTERVAL 1 HOUR)) - epoch_u
 hours AS (SELECT colour, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM s GROUP BY colour)
 SELECT colour, h AS hour_start, coalesce(trips, 0) AS peak_trips, coalesce(instant, h) AS peak_from, coalesce(minutes, 0) AS busy_minutes
 FROM hours LEFT JOIN peak USING (colour, h) LEFT JOIN busy USING (colour, h)"""
+
+TRIP_TRAINING_FEATURES_SQL = f"""
+WITH t AS (SELECT 'yellow' AS colour, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, PULocationID, DOLocationID, trip_distance_km, duration_minute
+           FROM ({CLEAN_YELLOW_TRIPS_SQL})
+           UNION ALL SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance_km, duration_minute
+           FROM ({CLEAN_GREEN_TRIPS_SQL})),
+n AS (SELECT row_number() OVER () AS i, * FROM t),
+r AS (SELECT n.i, count(*) AS trips, avg(t.duration_minute) AS mean FROM n JOIN t ON t.PULocationID = n.PULocationID AND t.DOLocationID = n.DOLocationID
+      AND t.d < n.p AND t.d >= n.p - INTERVAL 7 DAY GROUP BY n.i),
+z AS (SELECT n.i, count(*) AS trips FROM n JOIN t ON t.DOLocationID = n.PULocationID AND t.d < n.p AND t.d >= n.p - INTERVAL 1 HOUR GROUP BY n.i)
+SELECT colour, p AS pickup_datetime, PULocationID, DOLocationID, trip_distance_km, duration_minute, coalesce(r.trips, 0) AS route_trips_7d,
+       r.mean AS route_avg_minute_7d, coalesce(z.trips, 0) AS zone_arrivals_1h
+FROM n LEFT JOIN r USING (i) LEFT JOIN z USING (i)"""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.recent import microseconds, with_recent_sums
 from rivulet.plans.trips.cleaning import (
     DEFAULT_YEARS,
     RULES,
@@ -17,6 +18,9 @@ from rivulet.plans.trips.cleaning import (
     with_measures,
 )
 
+#: An hour in microseconds.
+HOUR = 3_600_000_000
+
 
 def input_profile(trips: dict[str, DataFrame]) -> DataFrame:
     """Per colour: rows (repeats counted), pick-up range and total miles."""
@@ -168,11 +172,34 @@ def fleet_peak(trips: dict[str, DataFrame], years: Sequence[int] = DEFAULT_YEARS
         F.coalesce("peak_from", start).alias("peak_from"), F.coalesce("busy_minutes", F.lit(0.0)).alias("busy_minutes"))
 
 
-def _hours(time: Column, microseconds: int) -> Column:
+def _hours(time: Column, moved: int) -> Column:
     """Full hours from 1970 to a wall-clock time that is moved by some microseconds."""
-    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), time)
-    return F.floor((since + microseconds) / 3_600_000_000).cast("int")
+    return F.floor((microseconds(time) + moved) / HOUR).cast("int")
 
 
 def _at_hour(hours: Column) -> Column:
     return F.timestamp_add("HOUR", hours, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def training_features(trips: dict[str, DataFrame], years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Every cleaned trip with its duration and what was known at its pick-up about its route and zone.
+
+    Only trips of any colour that had ended by then count: those of the same route within seven
+    days, and those that reached the pick-up zone within an hour.
+    """
+    out = None
+    for colour, df in trips.items():
+        pickup, dropoff = time_columns(colour)
+        c = clean(df, colour, years).select(
+            F.lit(colour).alias("colour"), F.col(pickup).alias("pickup_datetime"), F.col("PULocationID").cast("bigint").alias("PULocationID"),
+            F.col("DOLocationID").cast("bigint").alias("DOLocationID"), "trip_distance_km", "duration_minute",
+            microseconds(pickup).alias("at"), microseconds(dropoff).alias("ended"))
+        out = c if out is None else out.unionByName(c)
+    ended = out.select("PULocationID", "DOLocationID", F.col("ended").alias("at"), F.lit(1).cast("bigint").alias("route_trips_7d"),
+                       F.round(F.col("duration_minute") * 60).cast("bigint").alias("seconds"))
+    arrived = ended.select(F.col("DOLocationID").alias("PULocationID"), "at", F.col("route_trips_7d").alias("zone_arrivals_1h"))
+    known = with_recent_sums(out.drop("ended"), ended, ["PULocationID", "DOLocationID"], "at", 7 * 24 * HOUR, ["route_trips_7d", "seconds"])
+    known = with_recent_sums(known, arrived, ["PULocationID"], "at", HOUR, ["zone_arrivals_1h"])
+    mean = F.try_divide(F.col("seconds") / 60.0, F.col("route_trips_7d"))
+    return known.select("colour", "pickup_datetime", "PULocationID", "DOLocationID", "trip_distance_km", "duration_minute",
+                        "route_trips_7d", mean.alias("route_avg_minute_7d"), "zone_arrivals_1h")
