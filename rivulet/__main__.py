@@ -20,6 +20,7 @@ GROUPS = {
     "trips": "rivulet.plans.trips.jobs",
     "videos": "rivulet.plans.videos.jobs",
     "trending": "rivulet.plans.videos.history",
+    "reports": "rivulet.plans.videos.reports",
     "reviews": "rivulet.plans.reviews",
 }
 

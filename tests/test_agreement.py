@@ -14,6 +14,7 @@ from rivulet.plans.trips import reference_sql as tsql
 from rivulet.plans.videos import history as trending
 from rivulet.plans.videos import jobs as videos
 from rivulet.plans.videos import reference_sql as vsql
+from rivulet.plans.videos import reports
 
 CASES = [
     (listings.host_snapshot, lsql.HOST_HISTORY_SQL),
@@ -63,6 +64,11 @@ CASES = [
     (refreshes.marts_after_refresh, lsql.AREA_KPIS_AFTER_LOOKBACK_REFRESH_SQL),
     (restatements.area_report_restatements, lsql.AREA_REPORT_RESTATEMENTS_SQL),
     (trips.trip_route_times, tsql.TRIP_ROUTE_TIMES_SQL),
+    (trips.trip_fleet_peak, tsql.TRIP_FLEET_PEAK_SQL),
+    (trips.trip_training_features, tsql.TRIP_TRAINING_FEATURES_SQL),
+    (reports.trending_country_spread, vsql.COUNTRY_SPREAD_SQL),
+    (reports.trending_rising_words, vsql.RISING_WORDS_SQL),
+    (reports.category_item_details, vsql.CATEGORY_ITEM_DETAILS_SQL),
     (trips.trip_input_counts, tsql.TRIP_INPUT_PROFILE_SQL),
     (trending.trending_data_tests, vsql.TRENDING_DATA_TESTS_SQL),
     (trending.trending_history_daily_runs, vsql.TRENDING_HISTORY_SQL),
