@@ -20,6 +20,7 @@ from rivulet.llm.rotation_codes import encode, error_bound, estimate, matrix, ro
 TURNS = 4
 INDEX_BLOCK = 4096
 QUERY_BLOCK = 512
+PLACES_PER_CORE = 4
 
 
 def nearest_vectors(rows: DataFrame, is_query: str, k: int = 10, id_col: str = "vec_id",
@@ -39,10 +40,12 @@ def nearest_vectors(rows: DataFrame, is_query: str, k: int = 10, id_col: str = "
     queries = (asking.repartition(max(1, -(-asking.count() // QUERY_BLOCK)))
                .mapInArrow(_packed(QUERY_BLOCK), "vec_ids binary, vectors binary, codes binary, factors binary")
                .select(F.col("vec_ids").alias("query_ids"), F.col("vectors").alias("query_vectors")))
-    # Every block of the index has a place, and the queries are sent to all places.
-    placed = index.withColumn("place", F.pmod(F.xxhash64("block"), F.lit(blocks)))
-    everywhere = queries.withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    met = placed.join(everywhere, "place")
+    # Every block of the index has a place, and the queries are sent to all places: a few for each core, however
+    # many blocks there are.  Spark takes the repeated queries for as small as one copy and would broadcast them.
+    places = min(blocks, PLACES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    placed = index.withColumn("place", F.pmod(F.xxhash64("block"), F.lit(places)))
+    everywhere = queries.withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(places - 1).cast("long"))))
+    met = placed.join(everywhere.hint("merge"), "place")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -86,3 +86,9 @@ def test_listed_paths_keep_their_case(spark):
                          changes.selectExpr("*", "timestamp'2024-01-01' AS changed_at"))
     assert {r.url: r.pattern for r in got.collect()} == {
         "http://site.example/Ads/1": "site.example/Ads", "http://site.example/ads/1": None}
+
+
+def test_queries_sent_to_every_index_block_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0, 2.0]) for i in range(20)], "vec_id long, embedding array<double>")
+    plan = nearest_vectors(rows, "vec_id % 5 = 0", 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
