@@ -105,19 +105,23 @@ def history_step(history: DataFrame | None, batch: DataFrame, keys: Sequence[str
         return incoming.select(*keys, *attrs, *carry, scd_id(keys).alias("scd_id"), "updated_at",
                                F.col("updated_at").alias("valid_from"),
                                F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    open_rows = (history.filter(F.col("valid_to").isNull())
-                 .select(*keys, F.col("updated_at").alias("_open_at")))
-    probe = incoming.join(open_rows, list(keys), "left")
-    opening = probe.filter(F.col("_open_at").isNull() | (F.col("updated_at") > F.col("_open_at")))
-    closing = (opening.filter(F.col("_open_at").isNotNull())
-               .select(*keys, F.col("_open_at").alias("updated_at"), F.col("updated_at").alias("_close_at")))
-    kept = (history.join(closing, [*keys, "updated_at"], "left")
-            .withColumn("valid_to", F.coalesce("_close_at", "valid_to"))
-            .select(*out_cols))
-    new_rows = opening.select(*keys, *attrs, *carry, scd_id(keys).alias("scd_id"), "updated_at",
-                              F.col("updated_at").alias("valid_from"),
-                              F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    return kept.unionByName(new_rows)
+    # One sort-merge join meets every open version with its key's incoming row.  Both sides have a row per
+    # key, so neither is broadcast: run day by day, that would pass the whole table through the driver.
+    stored = history.select(F.struct(*out_cols).alias("_old"))
+    arriving = incoming.select(F.struct(*incoming.columns).alias("_new"))
+    same = F.col("_old.valid_to").isNull()
+    for k in keys:
+        same = same & (F.col(f"_old.{k}") == F.col(f"_new.{k}"))
+    met = stored.join(arriving.hint("merge"), same, "full")
+    later = F.col("_new.updated_at") > F.col("_old.updated_at")
+    kept = F.when(F.col("_old").isNotNull(), F.struct(
+        *[F.when(later, F.col("_new.updated_at")).otherwise(F.col("_old.valid_to")).alias(c) if c == "valid_to"
+          else F.col(f"_old.{c}").alias(c) for c in out_cols]))
+    opened = F.when(F.col("_new").isNotNull() & (F.col("_old.updated_at").isNull() | later), F.struct(
+        *[F.col(f"_new.{c}").alias(c) for c in (*keys, *attrs, *carry)],
+        scd_id([f"_new.{k}" for k in keys], "_new.updated_at").alias("scd_id"), F.col("_new.updated_at").alias("updated_at"),
+        F.col("_new.updated_at").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to")))
+    return met.select(F.inline(F.array_compact(F.array(kept, opened)))).select(*out_cols)
 
 
 def backdate_first_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -70,3 +70,11 @@ def test_backdating_only_first_day_first_version(spark):
     got = {(r.k, r.a): r.valid_from for r in h.collect()}
     far = dt.datetime(1111, 1, 1)
     assert got == {(1, "a"): far, (1, "b"): ts(1, 15), (2, "c"): ts(2), (1, "d"): ts(3)}
+
+
+def test_a_fold_broadcasts_neither_history_nor_batch(spark):
+    first, second = (spark.createDataFrame([(1, "x", "y", ts(d))], "k bigint, a string, b string, at timestamp_ntz") for d in (1, 2))
+    step = history_step(history_step(None, first, ["k"], "at", ["a", "b"]), second, ["k"], "at", ["a", "b"])
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1 and "Broadcast" not in plan
+    assert sorted((r.valid_from, r.valid_to) for r in step.collect()) == [(ts(1), ts(2)), (ts(2), None)]
