@@ -20,32 +20,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 NO_VIEWS = -(1 << 63)
 
 
-def opened_versions(rows: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
-    """The rows of a stream (key, text ``attrs``, int ``day``) that open a version of their key.
-
-    A day opens a version if it is later than all days of the key in earlier batches; of several rows
-    the smallest by ``attrs`` counts, NULLs last.  The state is the key's latest day.
-    """
-    names = [key, *attrs, "day"]
-
-    def first_per_day(frame: pd.DataFrame) -> pd.DataFrame:
-        return frame.sort_values(["day", *attrs], na_position="last").drop_duplicates("day") if len(frame) > 1 else frame
-
-    def fold(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = state.get[0] if state.exists else None
-        found = None
-        for frame in frames:
-            frame = frame[names] if known is None else frame.loc[frame["day"] > known, names]
-            found = first_per_day(frame if found is None else pd.concat([found, frame]))
-        if len(found):
-            state.update((int(found["day"].max()),))
-            yield found
-
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*names).schema)
-    return (rows.select(*names).where("day IS NOT NULL").groupBy(key)
-            .applyInPandasWithState(fold, fields, "day int", "append", GroupStateTimeout.NoTimeout))
-
-
 def changed_chart_runs(rows: DataFrame) -> DataFrame:
     """All runs of consecutive days of each (country, video_id) whose runs a micro-batch changes.
 

@@ -79,3 +79,14 @@ def test_host_history_opens_versions_on_later_days_only(spark, scratch):
 
     assert land((1, "b", 5), (1, "a", 5), (1, None, 5), (2, "x", 5)) == [(1, "a", 5, None), (2, "x", 5, None)]
     assert land((1, "z", 5), (1, "z", 4), (2, "x", 7)) == [(1, "a", 5, None), (2, "x", 5, 7), (2, "x", 7, None)]
+
+
+def test_host_history_keeps_no_state_per_host(spark, scratch):
+    src, versions, ck = (os.path.join(scratch, x) for x in ("src", "versions", "ck"))
+    schema = ("host_id bigint, host_name string, host_since string, host_is_superhost string, host_neighbourhood string, "
+              "scraped_date date")
+    for day in (1, 2):
+        spark.createDataFrame([(1, "a", None, "t", None, dt.date(2021, 1, day))], schema).write.mode("append").parquet(src)
+        history = stream_host_history(spark, src, schema, versions, ck)
+    assert history.count() == 2 and not os.path.exists(os.path.join(ck, "state"))
+    assert sorted(n for n in os.listdir(versions) if "=" in n) == ["batch=0", "batch=1"]
