@@ -59,10 +59,11 @@ def pick_version_rows(df: DataFrame, keys: Sequence[str], updated_at: str,
 
     Identical rows collapse.  ``carry`` columns ride along with the chosen row.
     """
-    payload = F.struct(*[F.col(c) for c in (*attrs, *carry)])
-    picked = (df.groupBy(*keys, updated_at)
-              .agg(F.min(F.struct(_nulls_last_key(attrs).alias("k"), payload.alias("p"))).alias("_m")))
-    return picked.select(*keys, *[F.col(f"_m.p.{c}").alias(c) for c in (*attrs, *carry)], updated_at)
+    # The values are read back from the ordering struct, so that the shuffle carries each of them once.
+    smallest = F.min(F.struct(_nulls_last_key(attrs).alias("_k"), *carry)).alias("_m")
+    return df.groupBy(*keys, updated_at).agg(smallest).select(
+        *keys, *[F.col(f"_m._k._v{i}").alias(c) for i, c in enumerate(attrs)], *[F.col(f"_m.{c}").alias(c) for c in carry],
+        updated_at)
 
 
 def history_backfill(df: DataFrame, keys: Sequence[str], updated_at: Column | str,
@@ -76,13 +77,9 @@ def history_backfill(df: DataFrame, keys: Sequence[str], updated_at: Column | st
     src = df.withColumn("updated_at", F.col(updated_at) if isinstance(updated_at, str) else updated_at)
     versions = pick_version_rows(src, keys, "updated_at", attrs, carry)
     w = Window.partitionBy(*keys).orderBy("updated_at")
-    return versions.select(
-        *keys, *attrs, *carry,
-        scd_id(keys).alias("scd_id"),
-        F.col("updated_at"),
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
-    )
+    # The ids come after the window: a digest can't be compressed and would double what is shuffled.
+    return versions.withColumn("valid_to", F.lead("updated_at").over(w)).select(
+        *keys, *attrs, *carry, scd_id(keys).alias("scd_id"), "updated_at", F.col("updated_at").alias("valid_from"), "valid_to")
 
 
 def history_step(history: DataFrame | None, batch: DataFrame, keys: Sequence[str],
@@ -107,7 +104,9 @@ def history_step(history: DataFrame | None, batch: DataFrame, keys: Sequence[str
                                F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     # One sort-merge join meets every open version with its key's incoming row.  Both sides have a row per
     # key, so neither is broadcast: run day by day, that would pass the whole table through the driver.
-    stored = history.select(F.struct(*out_cols).alias("_old"))
+    # The ids are derived again afterwards rather than shuffled.
+    fields = [c for c in out_cols if c != "scd_id"]
+    stored = history.select(F.struct(*fields).alias("_old"))
     arriving = incoming.select(F.struct(*incoming.columns).alias("_new"))
     same = F.col("_old.valid_to").isNull()
     for k in keys:
@@ -116,12 +115,12 @@ def history_step(history: DataFrame | None, batch: DataFrame, keys: Sequence[str
     later = F.col("_new.updated_at") > F.col("_old.updated_at")
     kept = F.when(F.col("_old").isNotNull(), F.struct(
         *[F.when(later, F.col("_new.updated_at")).otherwise(F.col("_old.valid_to")).alias(c) if c == "valid_to"
-          else F.col(f"_old.{c}").alias(c) for c in out_cols]))
+          else F.col(f"_old.{c}").alias(c) for c in fields]))
     opened = F.when(F.col("_new").isNotNull() & (F.col("_old.updated_at").isNull() | later), F.struct(
-        *[F.col(f"_new.{c}").alias(c) for c in (*keys, *attrs, *carry)],
-        scd_id([f"_new.{k}" for k in keys], "_new.updated_at").alias("scd_id"), F.col("_new.updated_at").alias("updated_at"),
+        *[F.col(f"_new.{c}").alias(c) for c in (*keys, *attrs, *carry, "updated_at")],
         F.col("_new.updated_at").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to")))
-    return met.select(F.inline(F.array_compact(F.array(kept, opened)))).select(*out_cols)
+    stepped = met.select(F.inline(F.array_compact(F.array(kept, opened))))
+    return stepped.withColumn("scd_id", scd_id(keys)).select(*out_cols)
 
 
 def backdate_first_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,16 +130,18 @@ def backdate_first_versions(history: DataFrame, keys: Sequence[str]) -> DataFram
     each key's earliest version starting on that date gets
     ``valid_from = 1111-01-01``.  Other versions keep ``valid_from =
     updated_at`` and ``valid_to`` is untouched, so versions never overlap.
-    The table minimum is a one-row aggregate attached by broadcast.
+    The table minimum is a one-row aggregate attached by broadcast.  No key
+    has a version before that date, so only the versions of that one day are
+    gathered by key; all others stay where they are.
     """
     first_day = history.agg(F.min(F.to_date("valid_from")).alias("_first_day"))
-    w = Window.partitionBy(*keys)
-    marked = (history.crossJoin(F.broadcast(first_day))
-              .withColumn("_key_first", F.min("valid_from").over(w)))
-    backdate = ((F.to_date("valid_from") == F.col("_first_day"))
-                & (F.col("valid_from") == F.col("_key_first")))
-    return (marked.withColumn("valid_from", F.when(backdate, ts_far_past()).otherwise(F.col("updated_at")))
-            .drop("_first_day", "_key_first"))
+    on_first = F.coalesce(F.to_date("valid_from") == F.col("_first_day"), F.lit(False))
+    marked = history.crossJoin(F.broadcast(first_day)).withColumn("_on_first", on_first).drop("_first_day")
+    earliest = F.min("valid_from").over(Window.partitionBy(*keys))
+    first = marked.where("_on_first").withColumn("_key_first", earliest).withColumn(
+        "valid_from", F.when(F.col("valid_from") == F.col("_key_first"), ts_far_past()).otherwise(F.col("updated_at")))
+    later = marked.where("NOT _on_first").withColumn("valid_from", F.col("updated_at"))
+    return later.drop("_on_first").unionByName(first.drop("_on_first", "_key_first"))
 
 
 def merge_equal_versions(history: DataFrame, keys: Sequence[str], attrs: Sequence[str]) -> DataFrame:

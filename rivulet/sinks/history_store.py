@@ -13,6 +13,9 @@ partitions (existing rows kept, repeats collapsed on key and
 ``updated_at``), then rewrites the open part.  If a fold stops between the
 two writes, running it again computes the same closes from the unchanged
 open part and the merge absorbs them, so nothing is doubled or lost.
+
+A version's ``scd_id`` is a digest of its key and time.  It is derived when
+the history is read rather than stored, since it would be most of the bytes.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.storagelevel import StorageLevel
 
-from rivulet.operators.history import HISTORY_COLUMNS, history_step
+from rivulet.operators.history import HISTORY_COLUMNS, history_step, scd_id
 from rivulet.sinks.tables import path_exists, replace_table, write_table
 
 
@@ -37,6 +40,7 @@ class HistoryStore:
         self.path = path.rstrip("/")
         self.keys, self.attrs, self.carry = list(keys), list(attrs), list(carry)
         self.columns = [*self.keys, *self.attrs, *self.carry, *HISTORY_COLUMNS]
+        self.stored = [c for c in self.columns if c != "scd_id"]
 
     @property
     def open_path(self) -> str:
@@ -46,10 +50,13 @@ class HistoryStore:
     def closed_path(self) -> str:
         return f"{self.path}/closed"
 
+    def _with_ids(self, versions: DataFrame) -> DataFrame:
+        return versions.withColumn("scd_id", scd_id(self.keys)).select(*self.columns)
+
     def open_versions(self) -> DataFrame | None:
         if not path_exists(self.spark, self.open_path):
             return None
-        return self.spark.read.parquet(self.open_path).select(*self.columns)
+        return self._with_ids(self.spark.read.parquet(self.open_path).select(*self.stored))
 
     def read(self) -> DataFrame:
         """The whole history: open and closed versions."""
@@ -57,17 +64,17 @@ class HistoryStore:
         if opened is None:
             raise FileNotFoundError(self.path)
         closed = self._closed_versions(opened)
-        return opened if closed is None else opened.unionByName(closed.select(*self.columns))
+        return opened if closed is None else opened.unionByName(self._with_ids(closed))
 
     def _closed_versions(self, opened: DataFrame) -> DataFrame | None:
         if not path_exists(self.spark, self.closed_path):
             return None
-        schema = StructType([*opened.schema.fields, StructField("closed_on", DateType())])
+        schema = StructType([*opened.select(*self.stored).schema.fields, StructField("closed_on", DateType())])
         return self.spark.read.schema(schema).parquet(self.closed_path)
 
     def replace(self, history: DataFrame) -> None:
         """Store a whole history in place of the present one; a stopped replacement is repaired by a rerun."""
-        rows = history.select(*self.columns).persist(StorageLevel.DISK_ONLY)
+        rows = history.select(*self.stored).persist(StorageLevel.DISK_ONLY)
         closed = rows.where(F.col("valid_to").isNotNull()).withColumn("closed_on", F.to_date("valid_to"))
         write_table(closed.hint("rebalance", F.col("closed_on")), self.closed_path, ["closed_on"])
         write_table(rows.where(F.col("valid_to").isNull()), self.open_path)
@@ -76,9 +83,9 @@ class HistoryStore:
     def fold(self, batch: DataFrame, updated_at: Column | str) -> None:
         """Fold one batch (see :func:`rivulet.operators.history.history_step`)."""
         current = self.open_versions()
-        stepped = history_step(current, batch, self.keys, updated_at, self.attrs, self.carry)
+        stepped = history_step(current, batch, self.keys, updated_at, self.attrs, self.carry).select(*self.stored)
         if current is None:
-            replace_table(self.spark, stepped.select(*self.columns), self.open_path)
+            replace_table(self.spark, stepped, self.open_path)
             return
         stepped = stepped.checkpoint(eager=True)
         newly_closed = stepped.where(F.col("valid_to").isNotNull())
@@ -86,17 +93,17 @@ class HistoryStore:
         if days:
             self._merge_closed(newly_closed, days)
         # ``stepped`` no longer reads the open part (checkpointed above), so it can be overwritten.
-        write_table(stepped.where(F.col("valid_to").isNull()).select(*self.columns), self.open_path)
+        write_table(stepped.where(F.col("valid_to").isNull()), self.open_path)
 
     def _merge_closed(self, newly_closed: DataFrame, days: list) -> None:
-        rows = newly_closed.select(*self.columns)
+        rows = newly_closed.select(*self.stored)
         stored = self._closed_versions(self.open_versions())
         reads_target = stored is not None
         if reads_target:
-            rows = stored.where(F.col("closed_on").isin(days)).select(*self.columns).unionByName(rows)
-        payload = F.struct(*[F.col(c) for c in self.columns if c not in (*self.keys, "updated_at")])
+            rows = stored.where(F.col("closed_on").isin(days)).select(*self.stored).unionByName(rows)
+        payload = F.struct(*[F.col(c) for c in self.stored if c not in (*self.keys, "updated_at")])
         merged = (rows.groupBy(*self.keys, "updated_at").agg(F.max(payload).alias("_p"))
-                  .select(*self.keys, "updated_at", "_p.*").select(*self.columns)
+                  .select(*self.keys, "updated_at", "_p.*").select(*self.stored)
                   .withColumn("closed_on", F.to_date("valid_to")))
         if reads_target:
             merged = merged.checkpoint(eager=True)

@@ -78,3 +78,22 @@ def test_a_fold_broadcasts_neither_history_nor_batch(spark):
     plan = step._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") == 1 and "Broadcast" not in plan
     assert sorted((r.valid_from, r.valid_to) for r in step.collect()) == [(ts(1), ts(2)), (ts(2), None)]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_backdating_gathers_only_the_versions_of_the_first_day(spark):
+    df = spark.createDataFrame([(k, f"v{k}", "b", ts(d)) for k in range(20) for d in range(1, 6)], SCHEMA)
+    dim = backdate_first_versions(history_backfill(df, ["k"], "at", ["a", "b"]).checkpoint(), ["k"])
+    gathered = plan_of(dim).partition("Exchange hashpartitioning(k")[2]
+    assert "BroadcastNestedLoopJoin BuildRight, Cross, coalesce((cast(valid_from" in gathered.partition("Scan")[0]
+    assert sum(r.valid_from == dt.datetime(1111, 1, 1) for r in dim.collect()) == 20
+
+
+def test_version_ids_are_derived_after_the_shuffles(spark):
+    df = spark.createDataFrame([(1, "x", "y", ts(1))], SCHEMA)
+    history = history_backfill(df, ["k"], "at", ["a", "b"])
+    before, _, shuffled = plan_of(history).partition("Exchange")
+    assert "md5" in before and "md5" not in shuffled

@@ -44,3 +44,11 @@ def test_fold_stopped_between_writes_recovers(spark, scratch):
     for d in (6, 7):
         store.fold(df.where(F.col("at") == F.lit(ts(d))), "at")
     assert rows(store.read()) == rows(history_backfill(df, ["k"], "at", ["a"]))
+
+
+def test_digests_are_derived_on_reading_and_not_stored(spark, scratch):
+    store = HistoryStore(spark, os.path.join(scratch, "h"), ["k"], ["a"])
+    history = history_backfill(data(spark), ["k"], "at", ["a"])
+    store.replace(history)
+    assert "scd_id" not in spark.read.parquet(store.open_path).columns + spark.read.parquet(store.closed_path).columns
+    assert rows(store.read()) == rows(history)
