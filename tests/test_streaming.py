@@ -3,8 +3,16 @@
 import datetime as dt
 import os
 
+from pyspark.sql.streaming import DataStreamWriter
+
 from rivulet.plans.videos.model import TRENDING_FIELDS
-from rivulet.streaming.files import stream_chart_runs, stream_cleaned_trips, stream_host_history, stream_landed_trending
+from rivulet.streaming.files import (
+    LOOKUP_TASKS,
+    stream_chart_runs,
+    stream_cleaned_trips,
+    stream_host_history,
+    stream_landed_trending,
+)
 
 TRIPS = ("VendorID bigint, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
          "passenger_count double, trip_distance double")
@@ -90,3 +98,21 @@ def test_host_history_keeps_no_state_per_host(spark, scratch):
         history = stream_host_history(spark, src, schema, versions, ck)
     assert history.count() == 2 and not os.path.exists(os.path.join(ck, "state"))
     assert sorted(n for n in os.listdir(versions) if "=" in n) == ["batch=0", "batch=1"]
+
+
+def test_a_stream_looks_up_many_files_in_few_tasks(spark, scratch, monkeypatch):
+    started, start = [], DataStreamWriter.start
+
+    def noted(writer, *args):
+        started.append(start(writer, *args))
+        return started[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", noted)
+    before = spark.conf.get(LOOKUP_TASKS)
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    spark.createDataFrame([trip(i, 1) for i in range(60)], TRIPS).repartition(60).write.parquet(src)
+    stream_cleaned_trips(spark, src, TRIPS, "green", out, ck)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(str(started[0].runId)) for s in status.getJobInfo(job).stageIds]
+    assert max(status.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(out).count() == 60 and spark.conf.get(LOOKUP_TASKS) == before
